@@ -200,8 +200,8 @@ def parse_expiry_date(raw: F.Column) -> F.Column:
     iso = t.rlike(r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?\z")
     us = t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
     return (
-        F.when(iso, F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
-        .when(us, F.try_to_date(t, F.lit("MM/dd/yyyy")))
+        F.when(iso, F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+        .when(us, F.try_to_date(t, "MM/dd/yyyy"))
     )
 
 

@@ -245,7 +245,12 @@ def term_skill_scores(docs: DataFrame, dictionary: DataFrame | None, group_cols:
     and the number of occurrences is sum(tf), so the mean needs only the
     per-token aggregates.
     """
-    stats = with_document_count(term_statistics(docs, dictionary, group_cols), group_cols)
+    return scores_from_statistics(term_statistics(docs, dictionary, group_cols), group_cols)
+
+
+def scores_from_statistics(stats: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """(group..., term, score) from per-token statistics with their marker rows."""
+    stats = with_document_count(stats, group_cols)
     w = idf(F.col("n_docs"), F.col("df"))
     return stats.groupBy(*group_cols, clean_term("token").alias("term")).agg(
         (F.sum(w * F.col("s2")) / F.sum("s1")).alias("score")
@@ -287,3 +292,14 @@ def mean_term_score(weights: DataFrame) -> DataFrame:
 
 def skill_documents(postings: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     return documents(postings, keep=tuple(keep))
+
+
+def dictionary_bucket_collisions(dictionary: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Buckets holding two or more dictionary terms under the legacy hashing."""
+    terms = dictionary.select("term").filter(F.col("term").isNotNull()).distinct()
+    return (
+        terms.groupBy(legacy_bucket("term", num_buckets).cast("int").alias("bucket"))
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .withColumn("n_terms", F.size("terms").cast("int"))
+        .filter(F.col("n_terms") >= 2)
+    )
