@@ -16,6 +16,11 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def strip_ws(col) -> Column:
+    """Remove surrounding white space (any of space, tab, LF, VT, FF, CR)."""
+    return F.regexp_replace(_c(col), r"^\s+|\s+\z", "")
+
+
 def category_text(categories="occupationalCategory") -> Column:
     """Occupation codes, nulls skipped, joined by single spaces ("" for null)."""
     return F.concat_ws(" ", _c(categories))
@@ -42,13 +47,13 @@ def is_document(categories="occupationalCategory", skills="skills", code: str =
 
 def employer(organization="hiringOrganization") -> Column:
     """Employer name trimmed and lower-cased; null when missing or empty."""
-    name = F.lower(F.trim(_c(organization).getField("name")))
+    name = F.lower(strip_ws(_c(organization).getField("name")))
     return F.when(name != "", name)
 
 
 def region(location="jobLocation") -> Column:
     """State of the posting: addressRegion trimmed and upper-cased; null if empty."""
-    r = F.upper(F.trim(_c(location).getField("address").getField("addressRegion")))
+    r = F.upper(strip_ws(_c(location).getField("address").getField("addressRegion")))
     return F.when(r != "", r)
 
 
@@ -63,12 +68,12 @@ def annual_pay(salary="baseSalary", currency="salaryCurrency") -> Column:
     Needs currency USD and a positive minimum; the pay period (YEAR, MONTH,
     WEEK, HOUR or HOURLY, any case and padding) gives the yearly multiplier.
     """
-    unit = F.upper(F.trim(_c(salary).getField("unitText")))
+    unit = F.upper(strip_ws(_c(salary).getField("unitText")))
     factor = F.lit(None).cast("double")
     for name, mult in reversed(list(ANNUAL_PAY_FACTORS.items())):
         factor = F.when(unit == name, F.lit(float(mult))).otherwise(factor)
     minimum = _c(salary).getField("minValue")
-    ok = (F.upper(F.trim(_c(currency))) == "USD") & (minimum > 0)
+    ok = (F.upper(strip_ws(_c(currency))) == "USD") & (minimum > 0)
     return F.when(ok, minimum * factor)
 
 
@@ -78,7 +83,7 @@ def first_category(categories="occupationalCategory") -> Column:
 
 def major_group(categories="occupationalCategory") -> Column:
     """First two characters of the first non-null occupation code, trimmed."""
-    first = F.trim(first_category(categories))
+    first = strip_ws(first_category(categories))
     return F.when(first.isNotNull(), F.substring(first, 1, 2))
 
 

@@ -26,6 +26,18 @@ def skills_sentence(skills="skills") -> Column:
     return F.concat_ws(" ", _c(skills))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Higher-order functions evaluate their lambdas row by row outside
+    whole-stage codegen, so an array computed in an outer projection and read
+    inside a lambda could be recomputed for every element once the optimizer
+    merges the projections.  Binding it through a one-element ``transform``
+    fixes it as a value.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def tokenize(sentence="sentence") -> Column:
     """Lower-cased tokens split at every single white-space character.
 
@@ -33,13 +45,15 @@ def tokenize(sentence="sentence") -> Column:
     only white space gives ``[]``.  White space is ``[ \\t\\n\\x0B\\f\\r]``; a
     no-break space does not split.
     """
-    s = _c(sentence)
-    stripped = F.regexp_replace(F.lower(s), r"\s+\z", "")
-    return (
-        F.when(s == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, r"\s", -1))
+    return _tokenize(_c(sentence))
+
+
+def _tokenize(s: Column) -> Column:
+    stripped_tokens = let(
+        F.regexp_replace(F.lower(s), r"\s+\z", ""),
+        lambda stripped: F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, r"\s", -1)),
     )
+    return F.when(s == "", F.array(F.lit(""))).otherwise(stripped_tokens)
 
 
 def clean_term(token="token") -> Column:
@@ -57,43 +71,33 @@ def legacy_bucket(token="token", num_buckets: int = NUM_BUCKETS) -> Column:
     return F.pmod(F.hash(_c(token)), F.lit(num_buckets))
 
 
-def sorted_run_starts(sorted_values: Column, size: Column) -> Column:
-    """0-based positions where a new value starts in an already sorted array."""
-    return F.when(size == 0, F.array().cast("array<int>")).otherwise(
-        F.filter(
-            F.sequence(F.lit(0), size - 1),
-            lambda i: (i == 0) | (F.get(sorted_values, i) != F.get(sorted_values, i - 1)),
-        )
-    )
-
+def value_counts(values: Column, value_name: str, count_name: str) -> Column:
+    """``array<struct<value, count>>`` of the distinct values of an array.
 
-def run_lengths(sorted_values: Column, starts: Column, size: Column, value_name: str, count_name: str) -> Column:
-    """``array<struct<value, count>>`` of the distinct values of a sorted array.
-
-    Together with ``sorted_run_starts`` this counts a row's values in
-    O(n log n) inside the row, so per-document term frequencies need no
-    document key and no shuffle.
+    The array is sorted once and the runs of equal values are measured by
+    their start positions, so a row's values are counted in O(n log n)
+    inside the row: per-document term frequencies need no document key and
+    no shuffle.
     """
-    return F.transform(
-        starts,
-        lambda st, j: F.struct(
-            F.get(sorted_values, st).alias(value_name),
-            (F.coalesce(F.get(starts, j + 1), size) - st).cast("long").alias(count_name),
-        ),
-    )
-
+    def runs(s: Column) -> Column:
+        n = F.size(s)
+        starts = F.filter(
+            F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+            lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1))),
+        )
+        return let(
+            starts,
+            lambda st: F.transform(
+                st,
+                lambda p, j: F.struct(
+                    F.get(s, p).alias(value_name),
+                    (F.coalesce(F.get(st, j + 1), n) - p).cast("long").alias(count_name),
+                ),
+            ),
+        )
+    return let(F.sort_array(values), runs)
 
-def with_value_counts(df, array_col: str, out_col: str, value_name: str, count_name: str, prefix: str = "_vc"):
-    """Add ``out_col``: the distinct values of ``array_col`` with their counts.
 
-    The sorted copy and the run starts are separate projections so Spark keeps
-    each as a column instead of recomputing the sort inside the lambdas.
-    """
-    s, n, st = f"{prefix}_sorted", f"{prefix}_n", f"{prefix}_starts"
-    return (
-        df.withColumn(s, F.sort_array(F.col(array_col)))
-        .withColumn(n, F.size(F.col(s)))
-        .withColumn(st, sorted_run_starts(F.col(s), F.col(n)))
-        .withColumn(out_col, run_lengths(F.col(s), F.col(st), F.col(n), value_name, count_name))
-        .drop(s, n, st)
-    )
+def with_value_counts(df, array_col: str, out_col: str, value_name: str, count_name: str):
+    """Add ``out_col``: the distinct values of ``array_col`` with their counts."""
+    return df.withColumn(out_col, value_counts(F.col(array_col), value_name, count_name))

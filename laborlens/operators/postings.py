@@ -23,9 +23,7 @@ POSTING_COLUMNS = [f.name for f in POSTINGS_SCHEMA.fields]
 _WS_ONLY = r"^\s*\z"
 
 
-def strip_ws(col) -> F.Column:
-    """Remove surrounding white space (any of ``[ \\t\\n\\x0B\\f\\r]``)."""
-    return F.regexp_replace(col, r"^\s+|\s+\z", "")
+strip_ws = P.strip_ws
 
 
 def drop_posting_fields(postings: DataFrame, fields: Iterable[str] = UNUSED_POSTING_FIELDS) -> DataFrame:

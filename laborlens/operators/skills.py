@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions import postings as P
@@ -20,7 +20,8 @@ from laborlens.operators.dictionary import dictionary_terms
 from laborlens.operators.postings import documents, first_rows, latest_posting_versions
 from laborlens.operators.stats import join_null_safe, least_squares, lower_median, with_scalar
 
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def cleaned_terms(sentence="sentence") -> F.Column:
@@ -36,7 +37,7 @@ def document_mentions(docs: DataFrame, dictionary: DataFrame, keep: Sequence[str
     """
     terms = cleaned_terms("sentence")
     if marker:
-        terms = F.concat(F.array(_NULL_STR), terms)
+        terms = F.concat(F.array(_null_str()), terms)
     cells = docs.select(*keep, F.explode(terms).alias("term"))
     d = dictionary_terms(dictionary, with_family).withColumnRenamed("term", "_dict_term")
     if marker:

@@ -37,13 +37,15 @@ from laborlens.functions.text import (
     NUM_BUCKETS,
     clean_term,
     legacy_bucket,
+    let,
     tokenize,
-    with_value_counts,
+    value_counts,
 )
 from laborlens.operators.dictionary import dictionary_terms
 from laborlens.operators.postings import documents
 
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def idf(n_docs: Column, doc_freq: Column) -> Column:
@@ -78,21 +80,57 @@ def legacy_token_buckets(postings: DataFrame, num_buckets: int = NUM_BUCKETS) ->
 
 # ---------------------------------------------------------------- hashed (64-bucket) features
 
-def _with_bucket_counts(docs: DataFrame, num_buckets: int) -> DataFrame:
-    """Add ``tokens`` and ``bucket_tf``: the document's (bucket, tf) pairs."""
-    d = with_tokens(docs)
-    d = d.withColumn("_buckets", F.transform("tokens", lambda t: legacy_bucket(t, num_buckets)))
-    return with_value_counts(d, "_buckets", "bucket_tf", "bucket", "tf").drop("_buckets")
+def bucket_counts(tokens: Column, num_buckets: int = NUM_BUCKETS) -> Column:
+    """A document's (bucket, tf) pairs: its token counts per legacy hash bucket."""
+    return value_counts(F.transform(tokens, lambda t: legacy_bucket(t, num_buckets)), "bucket", "tf")
 
 
 def hashed_term_counts(postings: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Raw term-frequency vectors: one row per document and bucket it uses."""
-    d = _with_bucket_counts(documents(postings, keep=("id",)), num_buckets)
-    return d.select("id", F.inline("bucket_tf")).select(
+    docs = documents(postings, keep=("id",))
+    return docs.select("id", F.inline(bucket_counts(tokenize("sentence"), num_buckets))).select(
         "id", F.col("bucket").cast("int").alias("bucket"), F.col("tf").cast("long").alias("tf")
     )
 
 
+def _positions(tokens: Column, num_buckets: int, make) -> Column:
+    """``make(token, pos, tf(d, bucket number pos))`` for each token at pos < num_buckets.
+
+    The document's tokens, bucket counts and their lookup map are each bound
+    once (see ``let``), so the per-token lookups cost O(1) each.
+    """
+    return let(
+        bucket_counts(tokens, num_buckets),
+        lambda counts: let(
+            F.map_from_entries(counts),
+            lambda by_bucket: F.transform(
+                F.slice(tokens, 1, num_buckets),
+                lambda t, i: make(t, i, F.coalesce(F.try_element_at(by_bucket, i), F.lit(0)).cast("long")),
+            ),
+        ),
+    )
+
+
+def _cell(kind: int, term: Column, pos: Column, w: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"), term.alias("term"), pos.cast("int").alias("pos"), w.cast("long").alias("w")
+    )
+
+
+def _document_cells(tokens: Column, num_buckets: int, with_positions: bool) -> Column:
+    """All cells of one document (see ``_bucket_cells``)."""
+    def cells(toks: Column) -> Column:
+        counts = bucket_counts(toks, num_buckets)
+        parts = [
+            F.array(_cell(0, _null_str(), F.lit(-1), F.lit(0))),
+            F.transform(counts, lambda e: _cell(1, _null_str(), e.getField("bucket"), F.lit(0))),
+        ]
+        if with_positions:
+            parts.append(_positions(toks, num_buckets, lambda t, i, tf: _cell(2, clean_term(t), i, tf)))
+        return F.concat(*parts)
+    return let(tokens, cells)
+
+
 def _bucket_cells(docs: DataFrame, num_buckets: int, dictionary: DataFrame | None, with_positions: bool) -> DataFrame:
     """Cells of the positional ranking, aggregated by (kind, term, pos).
 
@@ -101,26 +139,7 @@ def _bucket_cells(docs: DataFrame, num_buckets: int, dictionary: DataFrame | Non
     kind 2: one cell per token at position < num_buckets: its cleaned term,
             its position and tf(d, bucket number = position).
     """
-    d = _with_bucket_counts(docs, num_buckets)
-    d = d.withColumn("_bucket_map", F.map_from_entries("bucket_tf"))
-
-    def cell(kind, term, pos, w):
-        return F.struct(
-            F.lit(kind).alias("kind"), term.alias("term"), pos.cast("int").alias("pos"), w.cast("long").alias("w")
-        )
-
-    parts = [
-        F.array(cell(0, _NULL_STR, F.lit(-1), F.lit(0))),
-        F.transform("bucket_tf", lambda e: cell(1, _NULL_STR, e.getField("bucket"), F.lit(0))),
-    ]
-    if with_positions:
-        parts.append(
-            F.transform(
-                F.slice("tokens", 1, num_buckets),
-                lambda t, i: cell(2, clean_term(t), i, F.coalesce(F.try_element_at(F.col("_bucket_map"), i), F.lit(0))),
-            )
-        )
-    cells = d.select(F.inline(F.concat(*parts)))
+    cells = docs.select(F.inline(_document_cells(tokenize("sentence"), num_buckets, with_positions)))
     if dictionary is not None and with_positions:
         hits = dictionary_terms(dictionary).select(F.col("term").alias("_dict_term"), F.lit(True).alias("_hit"))
         cells = (
@@ -160,17 +179,15 @@ def bucket_weights(postings: DataFrame, num_buckets: int = NUM_BUCKETS, idf_tabl
 def positional_token_weights(postings: DataFrame, num_buckets: int = NUM_BUCKETS, idf_table: DataFrame | None = None) -> DataFrame:
     """Each token at pos < 64 with the weight of the bucket numbered by its position."""
     table = idf_table if idf_table is not None else bucket_idf(postings, num_buckets)
-    d = _with_bucket_counts(documents(postings, keep=("id",)), num_buckets)
-    d = d.withColumn("_bucket_map", F.map_from_entries("bucket_tf"))
-    toks = d.select(
+    docs = documents(postings, keep=("id",))
+    toks = docs.select(
         "id",
         F.inline(
-            F.transform(
-                F.slice("tokens", 1, num_buckets),
-                lambda t, i: F.struct(
-                    i.cast("int").alias("pos"),
-                    t.alias("token"),
-                    F.coalesce(F.try_element_at(F.col("_bucket_map"), i), F.lit(0)).cast("long").alias("tf"),
+            let(
+                tokenize("sentence"),
+                lambda t: _positions(
+                    t, num_buckets,
+                    lambda tok, i, tf: F.struct(i.cast("int").alias("pos"), tok.alias("token"), tf.alias("tf")),
                 ),
             )
         ),
@@ -202,7 +219,7 @@ def positional_skill_scores(docs: DataFrame, dictionary: DataFrame | None, num_b
 def term_scores_unfiltered(postings: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Mean positional weight of every cleaned token, before the dictionary filter."""
     docs = documents(postings, keep=())
-    return positional_skill_scores(docs, None, num_buckets).select("term", "score", "occurrences").orderBy("score", "term")
+    return positional_skill_scores(docs, None, num_buckets).select("term", "score", "occurrences").orderBy(*score_order())
 
 
 # ---------------------------------------------------------------- per-token (unhashed) features
@@ -213,10 +230,9 @@ def term_statistics(docs: DataFrame, dictionary: DataFrame | None, group_cols: S
     With a dictionary, only tokens whose cleaned form is a dictionary term are
     kept -- before the shuffle -- while every document still counts in N.
     """
-    d = with_tokens(docs)
-    d = with_value_counts(d, "tokens", "token_tf", "token", "tf")
-    marker = F.array(F.struct(_NULL_STR.alias("token"), F.lit(0).cast("long").alias("tf")))
-    cells = d.select(*group_cols, F.inline(F.concat(marker, F.col("token_tf"))))
+    marker = F.array(F.struct(_null_str().alias("token"), F.lit(0).cast("long").alias("tf")))
+    counts = value_counts(tokenize("sentence"), "token", "tf")
+    cells = docs.select(*group_cols, F.inline(F.concat(marker, counts)))
     if dictionary is not None:
         hits = dictionary_terms(dictionary).select(F.col("term").alias("_dict_term"), F.lit(True).alias("_hit"))
         cells = (
@@ -264,25 +280,36 @@ def term_idf(postings: DataFrame) -> DataFrame:
 
 def term_idf_of(docs: DataFrame) -> DataFrame:
     d = with_tokens(docs)
-    marker = F.array(_NULL_STR)
+    marker = F.array(_null_str())
     cells = d.select(F.explode(F.concat(marker, F.array_distinct("tokens"))).alias("token"))
     stats = cells.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     return with_document_count(stats).select("token", "df", idf(F.col("n_docs"), F.col("df")).alias("idf"), "n_docs")
 
 
+# Decimal places at which two scores count as tied when ordering.  Scores that
+# are mathematically equal can differ in the last bits depending on summation
+# order; rounding the sort key makes such ties fall back to term order.
+TIE_DECIMALS = 9
+
+
+def score_order(ascending: bool = True) -> list[Column]:
+    """Sort keys of a ranking: score (ties within 1e-9 are ties), then term."""
+    key = F.round("score", TIE_DECIMALS)
+    return [key.asc() if ascending else key.desc(), F.col("term").asc()]
+
+
 def rank_within(scores: DataFrame, group_cols: Sequence[str], rank_col: str = "rank") -> DataFrame:
     """1-based rank of each term within its group, by score then term.
 
     A group holds at most one row per dictionary term, so the window is small.
     """
-    w = Window.partitionBy(*group_cols).orderBy("score", "term")
+    w = Window.partitionBy(*group_cols).orderBy(*score_order())
     return scores.withColumn(rank_col, F.row_number().over(w))
 
 
 def sort_scores(scores: DataFrame, ascending: bool = True) -> DataFrame:
     """(score, term) lowest first (or highest first), ties by term."""
-    order = [F.col("score").asc(), F.col("term").asc()] if ascending else [F.col("score").desc(), F.col("term").asc()]
-    return scores.select("score", "term").orderBy(*order)
+    return scores.select("score", "term").orderBy(*score_order(ascending))
 
 
 def mean_term_score(weights: DataFrame) -> DataFrame:

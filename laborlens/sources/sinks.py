@@ -23,7 +23,7 @@ def write_scores(ranking: DataFrame, path: str) -> None:
     A ranking has at most one row per dictionary term, so the global sort is
     small; Spark writes sorted partitions to part files in order.
     """
-    lines = score_lines(ranking.orderBy("score", "term"))
+    lines = score_lines(ranking.orderBy(F.round("score", 9), "term"))
     lines.write.mode("errorifexists").text(path)
 
 

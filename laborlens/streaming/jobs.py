@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laborlens.operators import market
 from laborlens.operators.postings import documents, late_postings
 from laborlens.operators.skills import document_mentions
-from laborlens.operators.tfidf import scores_from_statistics, sort_scores, term_statistics
+from laborlens.operators.tfidf import score_order, scores_from_statistics, sort_scores, term_statistics
 from laborlens.plans.feeds import latest_per_id
 from laborlens.plans.tables import read_if_exists
 from laborlens.schema import FEED_LINE_SCHEMA, LINE_SCHEMA, POSTINGS_SCHEMA
@@ -143,7 +143,7 @@ def current_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = _latest_batch(spark, f"{out_dir}/rankings")
     if latest is None:
         return spark.createDataFrame([], "score double, term string")
-    return latest.select("score", "term").orderBy("score", "term")
+    return latest.select("score", "term").orderBy(*score_order())
 
 
 def stream_rank_skills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
