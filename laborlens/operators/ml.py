@@ -43,11 +43,16 @@ def in_training_split(id_col: F.Column, share: float = TRAIN_SHARE, seed: int =
     return F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(10_000)) < int(share * 10_000)
 
 
-def classifier_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def classifier_pipeline(num_features: int = 1 << 18, reg_param: float = 0.3) -> Pipeline:
+    """Binary hashed term presence, IDF-weighted, into a regularized logistic model.
+
+    Presence (not counts) and strong L2 regularization generalize best on
+    held-out ids: skill lists repeat phrases, and titles are short.
+    """
     return Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features, binary=True),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg_param),
     ])
 
 
