@@ -79,11 +79,26 @@ def _commits(spark: SparkSession, target: str) -> DataFrame | None:
 
 def committed_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
     """The target table as of its last committed month (None before the first)."""
+    last = _last_commit(spark, target)
+    return spark.read.parquet(last["snapshot"]) if last is not None else None
+
+
+def _apply_month(postings: DataFrame, target: str, month: str, current: DataFrame | None) -> DataFrame:
+    """Write the snapshot after ``month`` to a fresh folder, then record the commit."""
+    spark = postings.sparkSession
+    batch = postings.filter(F.col("feedMonth") == month).select(*POSTING_COLUMNS)
+    merged = latest_per_id(batch if current is None else current.unionByName(batch))
+    snapshot = fresh_path(f"{target}/snapshots/feedMonth={month}")
+    merged.write.mode("errorifexists").parquet(snapshot)
+    spark.createDataFrame([(month, snapshot)], "feedMonth string, snapshot string").write.mode("append").parquet(
+        f"{target}/_commits"
+    )
+    return spark.read.parquet(snapshot)
+
+
+def _last_commit(spark: SparkSession, target: str):
     commits = _commits(spark, target)
-    if commits is None:
-        return None
-    last = commits.orderBy(F.col("feedMonth").desc()).first()
-    return spark.read.parquet(last["snapshot"]) if last else None
+    return None if commits is None else commits.orderBy(F.col("feedMonth").desc()).first()
 
 
 def merge_month(postings: DataFrame, target: str, month: str) -> bool:
@@ -94,26 +109,29 @@ def merge_month(postings: DataFrame, target: str, month: str) -> bool:
     resumes at the first uncommitted month.
     """
     spark = postings.sparkSession
-    commits = _commits(spark, target)
-    if commits is not None and commits.filter(F.col("feedMonth") >= month).limit(1).count() > 0:
+    last = _last_commit(spark, target)
+    if last is not None and last["feedMonth"] >= month:
         return False
-    current = committed_snapshot(spark, target)
-    batch = postings.filter(F.col("feedMonth") == month).select(*POSTING_COLUMNS)
-    merged = latest_per_id(batch if current is None else current.unionByName(batch))
-    snapshot = fresh_path(f"{target}/snapshots/feedMonth={month}")
-    merged.write.mode("errorifexists").parquet(snapshot)
-    spark.createDataFrame([(month, snapshot)], "feedMonth string, snapshot string").write.mode("append").parquet(
-        f"{target}/_commits"
-    )
+    current = spark.read.parquet(last["snapshot"]) if last is not None else None
+    _apply_month(postings, target, month, current)
     return True
 
 
 def merge_posting_feed_into(postings: DataFrame, target: str) -> DataFrame:
-    """Apply every feed month, in ascending order, to the target; return the table."""
+    """Apply every uncommitted feed month, in ascending order; return the table.
+
+    The month list is a small driver-side list (one entry per month); each
+    month is one distributed merge of the previous snapshot with that month.
+    """
+    spark = postings.sparkSession
     months = [r["feedMonth"] for r in postings.select("feedMonth").distinct().orderBy("feedMonth").collect()]
+    last = _last_commit(spark, target)
+    done = last["feedMonth"] if last is not None else None
+    current = spark.read.parquet(last["snapshot"]) if last is not None else None
     for month in months:
-        merge_month(postings, target, month)
-    return committed_snapshot(postings.sparkSession, target)
+        if done is None or month > done:
+            current = _apply_month(postings, target, month, current)
+    return current if current is not None else spark.createDataFrame([], postings.select(*POSTING_COLUMNS).schema)
 
 
 def merge_posting_feed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

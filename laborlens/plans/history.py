@@ -18,14 +18,17 @@ def processed_months(spark: SparkSession, history: str) -> set[str]:
     return set() if done is None else {r["feedMonth"] for r in done.select("feedMonth").distinct().collect()}
 
 
-def process_month(postings: DataFrame, dictionary: DataFrame, history: str, month: str) -> None:
-    """Rank one month and replace that month's partition of the history table.
+def process_months(postings: DataFrame, dictionary: DataFrame, history: str, months: list[str]) -> None:
+    """Rank the given months and replace their partitions of the history table.
 
-    Dynamic partition overwrite touches only the month's folder, so running a
-    month again replaces its rows and leaves every other month unchanged.
+    Dynamic partition overwrite touches only those months' folders, so running
+    a month again replaces its rows and leaves every other month unchanged.
+    The months are recorded as processed only after their rows are written.
     """
+    if not months:
+        return
     spark = postings.sparkSession
-    ranking = rank_skills_by_month_frame(postings.filter(F.col("feedMonth") == month), dictionary)
+    ranking = rank_skills_by_month_frame(postings.filter(F.col("feedMonth").isin(months)), dictionary)
     (
         ranking.select("term", "score", "rank", "feedMonth")
         .write.mode("overwrite")
@@ -33,14 +36,24 @@ def process_month(postings: DataFrame, dictionary: DataFrame, history: str, mont
         .partitionBy("feedMonth")
         .parquet(f"{history}/rankings")
     )
-    spark.createDataFrame([(month,)], "feedMonth string").write.mode("append").parquet(f"{history}/_months")
+    spark.createDataFrame([(m,) for m in months], "feedMonth string").write.mode("append").parquet(f"{history}/_months")
 
 
-def next_month(postings: DataFrame, history: str) -> str | None:
-    """The first feed month present in postings and missing from the history."""
+def process_month(postings: DataFrame, dictionary: DataFrame, history: str, month: str) -> None:
+    """One run of the monthly update: rank ``month`` and replace its partition."""
+    process_months(postings, dictionary, history, [month])
+
+
+def missing_months(postings: DataFrame, history: str) -> list[str]:
+    """Feed months present in postings and missing from the history, in order."""
     done = processed_months(postings.sparkSession, history)
     months = sorted(r["feedMonth"] for r in postings.select("feedMonth").distinct().collect())
-    return next((m for m in months if m not in done), None)
+    return [m for m in months if m not in done]
+
+
+def next_month(postings: DataFrame, history: str) -> str | None:
+    """The first feed month present in postings and missing from the history."""
+    return next(iter(missing_months(postings, history)), None)
 
 
 def update_history(postings: DataFrame, dictionary: DataFrame, history: str) -> str | None:
@@ -59,9 +72,14 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
 
 
 def rank_skills_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
-    """Bring the history up to date, one month per run, and return it."""
+    """Bring the history up to date and return it.
+
+    Regular runs add the one month that just closed (``update_history``).
+    When several months are missing -- a first load or a long stop -- they are
+    ranked together in one scan; each month's rows are the same as if it had
+    been run alone, since every month is ranked on its own documents.
+    """
     path = history or job_dir(spark, "rank_skills_history")
     postings, dictionary = read_postings(spark, tables_dir), read_skill_terms(spark, tables_dir)
-    while update_history(postings, dictionary, path) is not None:
-        pass
+    process_months(postings, dictionary, path, missing_months(postings, path))
     return read_history(spark, path)

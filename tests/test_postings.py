@@ -85,9 +85,8 @@ def test_history_equals_monthly_ranking(spark, tables_root, scratch):
     history.process_month(postings, dictionary, path, first)
     table = history.rank_skills_history(spark, tables, path)
     expected = rank_skills_by_month_frame(postings, dictionary)
-    key = lambda r: (r.feedMonth, r.term)
     assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-    assert table.count() == len({key(r) for r in table.collect()})
+    assert table.count() == len({(r.feedMonth, r.term) for r in table.collect()})
 
 
 def test_field_profile_counts(odd):
