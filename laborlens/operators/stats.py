@@ -10,22 +10,31 @@ from pyspark.sql import functions as F
 from laborlens.workspace import ensure_checkpoint_dir
 
 
-def with_scalar(small: DataFrame, scalar: DataFrame, name: str) -> DataFrame:
-    """Attach the single value of a one-row DataFrame to every row of ``small``.
+# Buckets used to spread a one-row value over a large frame (see with_scalar).
+SCALAR_SPREAD = 256
 
-    Only for small frames (a few thousand rows, e.g. one row per dictionary
-    term): the rows meet in one window partition instead of a join.
+
+def with_scalar(rows: DataFrame, scalar: DataFrame, name: str, spread: int = SCALAR_SPREAD) -> DataFrame:
+    """Attach the single value of a one-row DataFrame to every row of ``rows``.
+
+    Without a join: the value's row is copied into ``spread`` buckets, every
+    other row is hashed into one of them, and a window per bucket hands the
+    value over.  Each bucket holds about 1/spread of the rows, so no task
+    gathers the whole frame, however large it is.
     """
     value_col = scalar.columns[0]
-    tagged = small.withColumn("_is_scalar", F.lit(False)).unionByName(
-        scalar.select(F.col(value_col).alias(name)).withColumn("_is_scalar", F.lit(True)),
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(spread)) if rows.columns else F.lit(0)
+    tagged = rows.withColumn("_is_scalar", F.lit(False)).withColumn("_b", bucket).unionByName(
+        scalar.select(F.col(value_col).alias(name))
+        .withColumn("_is_scalar", F.lit(True))
+        .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))),
         allowMissingColumns=True,
     )
-    w = Window.partitionBy()
+    w = Window.partitionBy("_b")
     return (
         tagged.withColumn(name, F.max(F.when(F.col("_is_scalar"), F.col(name))).over(w))
         .filter(~F.col("_is_scalar"))
-        .drop("_is_scalar")
+        .drop("_is_scalar", "_b")
     )
 
 

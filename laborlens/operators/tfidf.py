@@ -48,6 +48,10 @@ def _null_str() -> Column:
     return F.lit(None).cast("string")
 
 
+# Window partitions over which a vocabulary-sized table shares the document count.
+SPREAD_BUCKETS = 256
+
+
 def idf(n_docs: Column, doc_freq: Column) -> Column:
     """Smoothed inverse document frequency ``ln((N + 1) / (df + 1))``."""
     return F.log((n_docs + 1).cast("double") / (doc_freq + 1).cast("double"))
@@ -247,11 +251,24 @@ def term_statistics(docs: DataFrame, dictionary: DataFrame | None, group_cols: S
     )
 
 
-def with_document_count(stats: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Attach N (the marker row's df) to every token row of its group."""
-    w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    n_docs = F.max(F.when(F.col("token").isNull(), F.col("df"))).over(w)
-    return stats.withColumn("n_docs", F.coalesce(n_docs, F.lit(0))).filter(F.col("token").isNotNull())
+def with_document_count(stats: DataFrame, group_cols: Sequence[str] = (), spread: int = 1) -> DataFrame:
+    """Attach N (the marker row's df) to every token row of its group.
+
+    With ``spread > 1`` the token rows are hashed into that many buckets and
+    the marker row is copied into each, so a vocabulary-sized table is never
+    gathered into one window partition.
+    """
+    keys = list(group_cols)
+    if spread > 1:
+        token_bucket = F.array(F.pmod(F.xxhash64("token"), F.lit(spread)))
+        every_bucket = F.sequence(F.lit(0), F.lit(spread - 1))
+        stats = stats.withColumn(
+            "_b", F.explode(F.when(F.col("token").isNull(), every_bucket).otherwise(token_bucket))
+        )
+        keys.append("_b")
+    n_docs = F.max(F.when(F.col("token").isNull(), F.col("df"))).over(Window.partitionBy(*keys))
+    out = stats.withColumn("n_docs", F.coalesce(n_docs, F.lit(0))).filter(F.col("token").isNotNull())
+    return out.drop("_b") if spread > 1 else out
 
 
 def term_skill_scores(docs: DataFrame, dictionary: DataFrame | None, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -283,7 +300,10 @@ def term_idf_of(docs: DataFrame) -> DataFrame:
     marker = F.array(_null_str())
     cells = d.select(F.explode(F.concat(marker, F.array_distinct("tokens"))).alias("token"))
     stats = cells.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    return with_document_count(stats).select("token", "df", idf(F.col("n_docs"), F.col("df")).alias("idf"), "n_docs")
+    # The whole vocabulary: spread N over many window partitions.
+    return with_document_count(stats, spread=SPREAD_BUCKETS).select(
+        "token", "df", idf(F.col("n_docs"), F.col("df")).alias("idf"), "n_docs"
+    )
 
 
 # Decimal places at which two scores count as tied when ordering.  Scores that

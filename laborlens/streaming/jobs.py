@@ -12,7 +12,7 @@ from laborlens.operators.postings import documents, late_postings
 from laborlens.operators.skills import document_mentions
 from laborlens.operators.tfidf import score_order, scores_from_statistics, sort_scores, term_statistics
 from laborlens.plans.feeds import latest_per_id
-from laborlens.plans.tables import read_if_exists
+from laborlens.plans.tables import fresh_path, read_if_exists
 from laborlens.schema import FEED_LINE_SCHEMA, LINE_SCHEMA, POSTINGS_SCHEMA
 from laborlens.sources import feed
 from laborlens.sources.tables import read_skill_terms, stream_table
@@ -88,17 +88,64 @@ def stream_ingest_posting_feed(spark: SparkSession, tables_dir: str, out_dir: st
 
 # ---------------------------------------------------------------- latest postings
 
-def latest_postings_stream(postings: DataFrame, out_dir: str) -> None:
-    """Upsert each batch's latest record per id into the ``updates`` table."""
-    run_until_caught_up(
-        postings.writeStream.foreachBatch(_batch_writer(f"{out_dir}/updates", latest_per_id)),
-        f"{out_dir}/_checkpoint",
+# Fold the update batches into a new base snapshot every this many batches, so
+# reading the table never scans an ever-growing log.
+COMPACT_EVERY = 50
+
+
+def _latest_base(spark: SparkSession, out_dir: str):
+    """(base DataFrame or None, last batch folded into it, or -1)."""
+    bases = read_if_exists(spark, f"{out_dir}/_bases")
+    last = None if bases is None else bases.orderBy(F.col("batch").desc()).first()
+    if last is None:
+        return None, -1
+    return spark.read.parquet(last["path"]), last["batch"]
+
+
+def latest_postings_table(spark: SparkSession, out_dir: str, up_to_batch: int | None = None) -> DataFrame:
+    """The target table: per id the greatest (capturedAt, feedMonth) seen so far.
+
+    Reads the latest compacted base plus the update batches written after it.
+    """
+    base, base_batch = _latest_base(spark, out_dir)
+    updates = read_if_exists(spark, f"{out_dir}/updates")
+    parts = []
+    if updates is not None:
+        newer = updates.filter(F.col("batch") > base_batch)
+        if up_to_batch is not None:
+            newer = newer.filter(F.col("batch") <= up_to_batch)
+        parts.append(newer.drop("batch"))
+    if base is not None:
+        parts.append(base)
+    if not parts:
+        return spark.createDataFrame([], POSTINGS_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_id(rows)
+
+
+def compact_latest(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Write the table as of ``batch_id`` as a new base, then record it."""
+    snapshot = fresh_path(f"{out_dir}/base")
+    latest_postings_table(spark, out_dir, up_to_batch=batch_id).write.mode("errorifexists").parquet(snapshot)
+    spark.createDataFrame([(batch_id, snapshot)], "batch long, path string").write.mode("append").parquet(
+        f"{out_dir}/_bases"
     )
 
 
-def latest_postings_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The target table: per id the greatest (capturedAt, feedMonth) over all batches."""
-    return latest_per_id(spark.read.parquet(f"{out_dir}/updates").drop("batch"))
+def latest_postings_stream(postings: DataFrame, out_dir: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Upsert each batch's latest record per id into the target table.
+
+    A batch writes only its own winners (idempotent on replay); every
+    ``compact_every`` batches the table is folded into a new base snapshot.
+    """
+    write_updates = _batch_writer(f"{out_dir}/updates", latest_per_id)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_updates(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest(batch.sparkSession, out_dir, batch_id)
+
+    run_until_caught_up(postings.writeStream.foreachBatch(upsert), f"{out_dir}/_checkpoint")
 
 
 def stream_latest_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

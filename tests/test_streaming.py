@@ -63,7 +63,8 @@ def test_latest_postings_stream(spark, postings, months, scratch):
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     # arrival order reversed: older records come last and must not win
     _split_by_month(postings, src, list(reversed(months)))
-    jobs.latest_postings_stream(_stream(spark, src, POSTINGS_SCHEMA), out)
+    jobs.latest_postings_stream(_stream(spark, src, POSTINGS_SCHEMA), out, compact_every=4)
+    assert spark.read.parquet(os.path.join(out, "_bases")).count() == len(months) // 4
     got = {r.id: (r.capturedAt, r.feedMonth) for r in jobs.latest_postings_table(spark, out).collect()}
     expected = {r.id: (r.capturedAt, r.feedMonth) for r in latest_per_id(postings).collect()}
     assert got == expected
