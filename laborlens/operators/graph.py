@@ -11,7 +11,8 @@ from laborlens.workspace import ensure_checkpoint_dir
 def group_reposted_postings(postings: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Each id with the least id of its component and the component's size.
 
-    Ids are linked when rows of both carry the same non-null url.  Labels start
+    Ids are linked when rows of both carry the same non-null url.  Only ids
+    sharing a url with another id take part in the rounds.  Labels start
     as the id itself and each round takes the least label over every url the
     id shares (id -> url -> id), until no label changes.  Every round is
     checkpointed to the shared checkpoint folder, which cuts the lineage and
@@ -20,8 +21,12 @@ def group_reposted_postings(postings: DataFrame, max_rounds: int = 1000) -> Data
     """
     spark = postings.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = postings.filter(F.col("url").isNotNull()).select("id", "url").distinct().checkpoint(eager=True)
-    labels = postings.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
+    pairs = postings.filter(F.col("url").isNotNull()).select("id", "url").distinct()
+    # Only urls carried by two or more ids link anything; every other id is a
+    # group of its own and never enters the rounds.
+    shared = pairs.groupBy("url").agg(F.count(F.lit(1)).alias("_ids")).filter(F.col("_ids") >= 2).select("url")
+    edges = pairs.join(shared, "url", "left_semi").checkpoint(eager=True)
+    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     for _ in range(max_rounds):
         url_label = edges.join(labels, "id").groupBy("url").agg(F.min("label").alias("_ul"))
         via_url = edges.join(url_label, "url").groupBy("id").agg(F.min("_ul").alias("_nl"))
@@ -38,5 +43,10 @@ def group_reposted_postings(postings: DataFrame, max_rounds: int = 1000) -> Data
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    linked = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "label")
+    everyone = postings.select("id").distinct()
+    return everyone.join(linked, "id", "left").select(
+        "id",
+        F.coalesce(F.col("label"), F.col("id")).alias("group_id"),
+        F.coalesce(F.col("group_size"), F.lit(1)).cast("long").alias("group_size"),
+    )

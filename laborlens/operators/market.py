@@ -242,3 +242,30 @@ def report_from_metrics(metrics: DataFrame) -> DataFrame:
 def labor_market_report(graduation_lines: DataFrame, employment_lines: DataFrame) -> DataFrame:
     """Projected computing graduates, job count and openings (four rows)."""
     return report_from_metrics(project_labor_metrics(graduation_lines, employment_lines))
+
+
+# ---------------------------------------------------------------- single steps as DataFrame operators
+
+def select_fields(lines: DataFrame, sep: str, positions: dict[str, int]) -> DataFrame:
+    """Split each line at every ``sep`` (no quote handling) and pick fields by position.
+
+    ``positions`` maps output names to 0-based field numbers; a missing field
+    is null.  Example: ``select_fields(lines, "\\t", {"industry": 0, "education": 2, "employment": 3})``.
+    """
+    f = split_fields("value", sep)
+    return lines.select("value", *[field(f, i).alias(name) for name, i in positions.items()])
+
+
+def parse_counts(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Replace ``col`` (or add ``out``) with its head count parsed as a 32-bit integer (null if bad)."""
+    return df.withColumn(out or col, parse_count(F.col(col)))
+
+
+def filter_industry(df: DataFrame, codes=COMPUTING_INDUSTRIES, col: str = "industry") -> DataFrame:
+    """Rows whose industry code is one of ``codes`` (exact text match)."""
+    return df.filter(F.col(col).isin(*codes))
+
+
+def exclude_education(df: DataFrame, levels=GRADUATE_EDUCATION, col: str = "education") -> DataFrame:
+    """Rows whose education is known and none of ``levels`` (exact, case-sensitive)."""
+    return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*levels))

@@ -350,3 +350,8 @@ def dictionary_bucket_collisions(dictionary: DataFrame, num_buckets: int = NUM_B
         .withColumn("n_terms", F.size("terms").cast("int"))
         .filter(F.col("n_terms") >= 2)
     )
+
+
+def strip_punctuation(df: DataFrame, col: str = "token", out: str = "term") -> DataFrame:
+    """Add ``out``: ``col`` with the characters ( , : ; . ) deleted anywhere."""
+    return df.withColumn(out, clean_term(col))

@@ -52,9 +52,14 @@ def ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ingest_posting_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse the raw feed under the declared schema, quarantine bad lines, return rows."""
+    """Parse the raw feed under the declared schema, quarantine bad lines, return rows.
+
+    Writes ``lines`` (rows and quarantined lines, by outcome) and ``summary``
+    (lines, parsed, quarantined, blank and repaired per feed file).
+    """
     out = out_dir or job_dir(spark, "ingest_posting_feed")
     write_parsed_feed(read_feed_lines(spark, tables_dir), out)
+    ingest_summary(spark, out).write.mode("errorifexists").parquet(f"{out}/summary")
     return parsed_rows(spark, out)
 
 

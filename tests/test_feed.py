@@ -53,5 +53,6 @@ def test_ingest_job_writes_rows_and_quarantine(spark, tables_root, scratch):
     rows = feeds.ingest_posting_feed(spark, os.path.join(tables_root, "sf0.001"), out)
     lines = spark.read.parquet(os.path.join(tables_root, "sf0.001", "posting_feed.parquet"))
     assert rows.count() + feeds.quarantine(spark, out).count() == lines.count()
-    summary = feeds.ingest_summary(spark, out).collect()
+    summary = spark.read.parquet(os.path.join(out, "summary")).collect()
     assert sum(r.parsed for r in summary) == rows.count()
+    assert sum(r.lines for r in summary) == lines.count()

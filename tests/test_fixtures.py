@@ -119,3 +119,11 @@ def test_empty_inputs_report_zero(spark):
     empty = spark.createDataFrame([], "value string")
     rows = market.labor_market_report(empty, empty).collect()
     assert [r.value for r in rows] == [0.0, 0.0, 0.0, 0.0]
+
+
+def test_single_step_operators_compose_to_the_total(spark):
+    lines = _lines(spark, EMPLOYMENT_LINES)
+    fields = market.select_fields(lines, "\t", {"industry": 0, "education": 2, "employment": 3})
+    parsed = market.parse_counts(fields, "employment")
+    kept = market.exclude_education(market.filter_industry(parsed))
+    assert kept.agg({"employment": "sum"}).first()[0] == 1550
