@@ -1,6 +1,6 @@
 """Skill text: sentences, tokens, cleaned terms and legacy hash buckets.
 
-Tokens follow the word splitter of the original skill ranking: lower-case the
+Tokens follow the word splitter of the legacy skill ranking: lower-case the
 sentence, then split at every single white-space character, so leading and
 inner empty tokens stay (and take a position) while trailing ones go.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Characters the skill ranking deletes from a token before matching it.
 CLEAN_CHARS = "(,:;.)"
 
-# Number of hash buckets of the original ranking's term-frequency vectors.
+# Number of hash buckets of the legacy ranking's term-frequency vectors.
 NUM_BUCKETS = 64
 
 
@@ -62,7 +62,7 @@ def clean_term(token="token") -> Column:
 
 
 def legacy_bucket(token="token", num_buckets: int = NUM_BUCKETS) -> Column:
-    """Bucket of a token under the legacy hashing of the original ranking.
+    """Bucket of a token under the legacy hashing of the positional ranking.
 
     Spark's ``hash`` is Murmur3 x86-32 with seed 42 over the UTF-8 bytes, mixing
     each trailing byte as its own sign-extended block -- the variant the old

@@ -16,7 +16,7 @@ then exploded into small cells that are summed by token, term or bucket.  So:
 
 Two scorings of dictionary skills are offered:
 
-* ``positional`` -- what the original ranking computes: the token at position
+* ``positional`` -- what the legacy ranking computes: the token at position
   ``i < 64`` gets the weight ``tf(d, i) * idf(i)`` of hash bucket *number*
   ``i`` (not of its own bucket);
 * ``term`` -- true per-token TF-IDF, ``tf(d, t) * idf(t)`` for the raw token.

@@ -33,7 +33,7 @@ def preview_postings(spark: SparkSession, tables_dir: str, n: int = 20, show: bo
 def export_skill_sentences(spark: SparkSession, tables_dir: str, out_path: str | None = None, show: bool = True) -> DataFrame:
     """The sentence export: slim the postings, preview them, write ``[sentence]`` lines.
 
-    The output is one text file (the sink's contract); everything before the
+    The output is one text file (as the export requires); everything before the
     write stays parallel.  Returns the exported sentences.
     """
     slim = ops.drop_posting_fields(read_postings(spark, tables_dir))

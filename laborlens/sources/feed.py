@@ -100,7 +100,9 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     white space) and ``repaired`` (a list given as one string, or a quoted
     integer count).
     """
-    v = lines.withColumn("_v", F.expr("try_parse_json(value)"))
+    from laborlens.operators.postings import spread_rows
+
+    v = spread_rows(lines).withColumn("_v", F.expr("try_parse_json(value)"))
     is_object = F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{")
     repaired = (
         (_vtype("$.occupationalCategory") == "STRING")

@@ -20,9 +20,9 @@ from laborlens.schema import (
     SKILL_TERMS_SCHEMA,
 )
 
-# The keyword list of the original skill ranking (68 terms, in its own order).
+# The keyword list of the legacy skill ranking (68 terms, in its own order).
 # Two entries look like typos of "bootstrap" and "mvc" but are kept as given.
-REFERENCE_SKILL_TERMS = (
+LEGACY_SKILL_TERMS = (
     "java", "c++", "c", "c#", "html", "css", "python", "javascript", "ruby",
     "objective-c", "php", "swift", "sql", "perl", "groovy", "scala", "go", "databases", "algorithms", "algorithm", "artificial", "intelligence",
     "robotics", "network", "networking", "security", "cryptography", "hadoop", "mapreduce", "spark", "apache", "graphics", "parallel", "distributed",
@@ -75,7 +75,7 @@ def read_skill_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "skill_terms", SKILL_TERMS_SCHEMA)
 
 
-def skill_dictionary(spark: SparkSession, terms: Iterable[str] = REFERENCE_SKILL_TERMS, family: str | None = None) -> DataFrame:
+def skill_dictionary(spark: SparkSession, terms: Iterable[str] = LEGACY_SKILL_TERMS, family: str | None = None) -> DataFrame:
     """A dictionary DataFrame built from a list of keywords given by the caller."""
     rows = [(t, family) for t in dict.fromkeys(terms)]
     return spark.createDataFrame(rows, SKILL_TERMS_SCHEMA)

@@ -74,10 +74,10 @@ def differences(spark_rows, ref_rows, limit: int = 5) -> list[str]:
     b = sorted((normalize(tuple(r)) for r in ref_rows), key=_sort_key)
     out = []
     if len(a) != len(b):
-        out.append(f"row counts differ: spark {len(a)} vs reference {len(b)}")
+        out.append(f"row counts differ: spark {len(a)} vs SQL {len(b)}")
     for x, y in zip(a, b):
         if not close(x, y):
-            out.append(f"spark {x!r}\n   ref {y!r}")
+            out.append(f"spark {x!r}\n   sql {y!r}")
             if len(out) >= limit:
                 break
     return out

@@ -15,7 +15,9 @@ SCALES = ("sf0.01", "odd")
 # Jobs that keep "any one" of several rows tying on (id, capturedAt,
 # feedMonth); the odd tables hold such ties, so only tables without them give
 # one exact answer.  tests/test_postings.py checks the rule itself.
-TIE_DEPENDENT = {"latest_posting_versions", "openings_by_region", "openings_by_skill"}
+TIE_DEPENDENT = {
+    "latest_posting_versions", "openings_by_region", "openings_by_skill", "merge_posting_feed", "stream_latest_postings",
+}
 
 
 @pytest.mark.parametrize("scale", SCALES)
