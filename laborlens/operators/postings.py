@@ -56,8 +56,12 @@ def spread_rows(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect) keeps the input as is
+        return df
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def documents(postings: DataFrame, keep: Iterable[str] = ("id",), code: str = P.COMPUTING_CODE, doc_key: bool = False) -> DataFrame:

@@ -27,8 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make DataFrame.checkpoint() use the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server manages checkpoint storage
+        return root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
 
 
