@@ -71,15 +71,22 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
     return table.select("feedMonth", "term", "score", F.col("rank").cast("int").alias("rank"))
 
 
-def rank_skills_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
+def rank_skills_history(spark: SparkSession, tables_dir: str, history: str | None = None, backfill: bool = False) -> DataFrame:
     """Bring the history up to date and return it.
 
-    Regular runs add the one month that just closed (``update_history``).
-    When several months are missing -- a first load or a long stop -- they are
-    ranked together in one scan; each month's rows are the same as if it had
-    been run alone, since every month is ranked on its own documents.
+    Each missing month is one run that ranks that month alone and replaces its
+    partition, oldest first, so a stop at any point resumes at the first month
+    still missing.  ``backfill=True`` ranks all missing months in one scan
+    instead (same rows per month), for a first load of a long history.  On
+    large tables, store postings partitioned by feedMonth so that a monthly run
+    reads only its own month.
     """
     path = history or job_dir(spark, "rank_skills_history")
     postings, dictionary = read_postings(spark, tables_dir), read_skill_terms(spark, tables_dir)
-    process_months(postings, dictionary, path, missing_months(postings, path))
+    missing = missing_months(postings, path)
+    if backfill:
+        process_months(postings, dictionary, path, missing)
+    else:
+        for month in missing:
+            process_month(postings, dictionary, path, month)
     return read_history(spark, path)
