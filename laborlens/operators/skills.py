@@ -287,3 +287,23 @@ def openings_by_skill(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.coalesce(F.sum("numberOfOpenings"), F.lit(0)).cast("long").alias("openings"),
         F.count_if(F.col("numberOfOpenings").isNull()).alias("unknown"),
     )
+
+
+def skill_pay_premium(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Median annual pay of documents mentioning each term against all documents with pay.
+
+    premium = median_annual / all_median_annual: above 1 for skills whose
+    postings offer more than the typical computing posting.  Both medians are
+    exact lower medians computed without gathering a group in one task.
+    """
+    docs = documents(salary_documents(postings), keep=("annual",))
+    m = document_mentions(docs, dictionary, keep=("annual",))
+    per_term = m.groupBy("term").agg(F.count(F.lit(1)).alias("postings")).join(
+        lower_median(m, ["term"], "annual", "median_annual"), "term"
+    )
+    overall = lower_median(docs.withColumn("_all", F.lit(1)), ["_all"], "annual", "all_median_annual")
+    out = with_scalar(per_term, overall.select("all_median_annual"), "all_median_annual")
+    return out.select(
+        "term", "postings", "median_annual", "all_median_annual",
+        (F.col("median_annual") / F.col("all_median_annual")).alias("premium"),
+    )

@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "skill_demand_trend": skills.skill_demand_trend,
     "salary_by_skill": skills.salary_by_skill,
     "openings_by_skill": skills.openings_by_skill,
+    "skill_pay_premium": skills.skill_pay_premium,
     # approximate
     "approx_distinct_postings_by_month": skills.approx_distinct_postings_by_month,
     "approx_skill_posting_counts": skills.approx_skill_posting_counts,

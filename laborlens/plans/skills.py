@@ -110,3 +110,7 @@ def term_scores_unfiltered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dictionary_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf.dictionary_bucket_collisions(read_skill_terms(spark, tables_dir))
+
+
+def skill_pay_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.skill_pay_premium(*_inputs(spark, tables_dir))

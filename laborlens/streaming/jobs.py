@@ -204,30 +204,54 @@ def stream_rank_skills(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- weekly skill counts
 
 def weekly_skill_counts_stream(postings: DataFrame, dictionary: DataFrame, out_dir: str,
-                               delay: str = LATE_RECORD_DELAY) -> None:
+                               delay: str = LATE_RECORD_DELAY, compact_every: int = COMPACT_EVERY) -> None:
     """Per Monday-starting week of capture and term, documents mentioning it.
 
     Event time is capturedAt; windows start on Mondays (the epoch was a
     Thursday, hence the 4-day offset) and their state is kept ``delay``
     behind the newest capture, so late deliveries still count in their week.
+    Each batch writes the windows it updated; every ``compact_every`` batches
+    the table is folded into a new base snapshot.
     """
     docs = documents(postings.withWatermark("capturedAt", delay), keep=("capturedAt",))
     mentions = document_mentions(docs, dictionary, keep=("capturedAt",))
     counts = mentions.groupBy(F.window("capturedAt", "7 days", "7 days", "4 days"), "term").agg(
         F.count(F.lit(1)).alias("postings")
     ).select(F.col("window.start").alias("week_start"), "term", "postings")
-    run_until_caught_up(
-        counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/updates", lambda b: b)),
-        f"{out_dir}/_checkpoint",
-    )
+    write_updates = _batch_writer(f"{out_dir}/updates", lambda b: b)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_updates(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _compact_counts(batch.sparkSession, out_dir, batch_id)
 
-def weekly_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest count per (week_start, term) over all update batches."""
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{out_dir}/_checkpoint")
+
+
+def weekly_counts_table(spark: SparkSession, out_dir: str, up_to_batch: int | None = None) -> DataFrame:
+    """Latest count per (week_start, term): the base snapshot, then newer update batches."""
+    base, base_batch = _latest_base(spark, out_dir)
     updates = read_if_exists(spark, f"{out_dir}/updates")
-    if updates is None:
+    parts = []
+    if updates is not None:
+        newer = updates.filter(F.col("batch") > base_batch)
+        if up_to_batch is not None:
+            newer = newer.filter(F.col("batch") <= up_to_batch)
+        parts.append(newer)
+    if base is not None:
+        parts.append(base.withColumn("batch", F.lit(base_batch).cast("long")))
+    if not parts:
         return spark.createDataFrame([], "week_start timestamp, term string, postings long")
-    return updates.groupBy("week_start", "term").agg(F.max_by("postings", "batch").alias("postings"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return rows.groupBy("week_start", "term").agg(F.max_by("postings", "batch").alias("postings"))
+
+
+def _compact_counts(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    snapshot = fresh_path(f"{out_dir}/base")
+    weekly_counts_table(spark, out_dir, up_to_batch=batch_id).write.mode("errorifexists").parquet(snapshot)
+    spark.createDataFrame([(batch_id, snapshot)], "batch long, path string").write.mode("append").parquet(
+        f"{out_dir}/_bases"
+    )
 
 
 def stream_weekly_skill_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

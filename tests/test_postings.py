@@ -11,6 +11,7 @@ from laborlens.operators import graph, postings as ops
 from laborlens.plans import feeds, history
 from laborlens.plans.ranking import rank_skills_by_month_frame
 from laborlens.sources.tables import read_postings, read_skill_terms
+from tests.compare import differences
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +86,7 @@ def test_history_equals_monthly_ranking(spark, tables_root, scratch):
     history.process_month(postings, dictionary, path, first)
     table = history.rank_skills_history(spark, tables, path)
     expected = rank_skills_by_month_frame(postings, dictionary)
-    assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert not differences(table.collect(), expected.collect())
     assert table.count() == len({(r.feedMonth, r.term) for r in table.collect()})
 
 

@@ -82,7 +82,8 @@ def test_weekly_counts_stream_keeps_late_rows(spark, tables, postings, months, s
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     dictionary = read_skill_terms(spark, tables)
     _split_by_month(postings, src, months)
-    jobs.weekly_skill_counts_stream(_stream(spark, src, POSTINGS_SCHEMA), dictionary, out)
+    jobs.weekly_skill_counts_stream(_stream(spark, src, POSTINGS_SCHEMA), dictionary, out, compact_every=5)
+    assert spark.read.parquet(os.path.join(out, "_bases")).count() == len(months) // 5
     got = jobs.weekly_counts_table(spark, out).collect()
     from laborlens.functions.postings import week_start
     from laborlens.operators.postings import documents
