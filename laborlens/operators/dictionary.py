@@ -14,10 +14,21 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_TERMS = 200_000
 
 
+# Size checks already made in this process, by the plan of the checked frame.
+_SMALL_ENOUGH: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The row count is checked once per plan (say, one dictionary file) and
+    remembered, so jobs that build many plans over the same dictionary, such
+    as a month-by-month history, do not count it again every time.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL_ENOUGH:
+        _SMALL_ENOUGH[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL_ENOUGH[key] else df
 
 
 def dictionary_terms(dictionary: DataFrame, with_family: bool = False) -> DataFrame:
