@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laborlens.schema import (
     FEED_LINE_SCHEMA,
@@ -98,6 +97,3 @@ def drop_columns_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
     present = [n for n in names if n in df.columns]
     return df.drop(*present) if present else df
 
-
-def with_literal(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
