@@ -140,5 +140,6 @@ def merge_posting_feed_into(postings: DataFrame, target: str) -> DataFrame:
 
 
 def merge_posting_feed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert postings month by month into a table keyed by id; return the table."""
     path = target or f"{job_dir(spark, 'merge_posting_feed')}/target"
     return merge_posting_feed_into(read_postings(spark, tables_dir), path)

@@ -11,14 +11,17 @@ from laborlens.workspace import job_dir
 
 
 def computing_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computing postings (occupation code containing 15-11) that list skills."""
     return ops.computing_postings(read_postings(spark, tables_dir))
 
 
 def skill_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id and skills sentence of each computing posting."""
     return ops.skill_sentences(read_postings(spark, tables_dir))
 
 
 def drop_posting_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings without the 17 fields the skill jobs never read."""
     return ops.drop_posting_fields(read_postings(spark, tables_dir))
 
 
@@ -46,44 +49,55 @@ def export_skill_sentences(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def distinct_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct whole posting rows with their number of copies."""
     return ops.distinct_postings(read_postings(spark, tables_dir))
 
 
 def latest_posting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest capture of each posting id, with versions and first capture."""
     return ops.latest_posting_versions(read_postings(spark, tables_dir))
 
 
 def group_reposted_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting ids grouped with every id linked to them through shared urls."""
     return graph.group_reposted_postings(read_postings(spark, tables_dir))
 
 
 def late_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered in a feed month after the month they were captured."""
     return ops.late_postings(read_postings(spark, tables_dir))
 
 
 def posting_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, empties and distinct values of every posting field."""
     return ops.posting_field_profile(read_postings(spark, tables_dir))
 
 
 def normalize_occupation_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupation code elements normalized to NN-NNNN.NN, bad ones flagged."""
     return ops.normalize_occupation_codes(read_postings(spark, tables_dir))
 
 
 def parse_expiry_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expiry date of every posting, its status and the days it stays open."""
     return ops.parse_expiry_dates(read_postings(spark, tables_dir))
 
 
 def postings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct ids, computing postings, late rows and repeats per feed month."""
     return ops.postings_by_month(read_postings(spark, tables_dir))
 
 
 def employer_posting_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct ids, computing rows and first/last capture per employer."""
     return ops.employer_posting_counts(read_postings(spark, tables_dir))
 
 
 def openings_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Openings of computing postings per state, each id once at its latest capture."""
     return ops.openings_by_region(read_postings(spark, tables_dir))
 
 
 def salary_summary_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual pay summary (count, mean, min, max, median) per occupation group."""
     return skills.salary_summary_by_occupation(read_postings(spark, tables_dir))

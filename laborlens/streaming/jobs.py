@@ -81,6 +81,7 @@ def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_ingest_posting_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed lines parsed as a stream into rows and quarantine, exactly once."""
     out = out_dir or job_dir(spark, "stream_ingest_posting_feed")
     ingest_feed_stream(stream_table(spark, tables_dir, "posting_feed", FEED_LINE_SCHEMA), out)
     return ingested_rows(spark, out)
@@ -149,6 +150,7 @@ def latest_postings_stream(postings: DataFrame, out_dir: str, compact_every: int
 
 
 def stream_latest_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest version of each posting id maintained from a stream."""
     out = out_dir or job_dir(spark, "stream_latest_postings")
     latest_postings_stream(stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), out)
     return latest_postings_table(spark, out)
@@ -163,6 +165,7 @@ def late_arrivals_stream(postings: DataFrame, out_dir: str) -> None:
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts for late-delivered records, appended as batches arrive."""
     out = out_dir or job_dir(spark, "stream_late_arrivals")
     late_arrivals_stream(stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), out)
     return spark.read.parquet(f"{out}/alerts")
@@ -194,6 +197,7 @@ def current_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_rank_skills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-token TF-IDF skill ranking kept current as postings stream in."""
     out = out_dir or job_dir(spark, "stream_rank_skills")
     rank_skills_stream(
         stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), read_skill_terms(spark, tables_dir), out
@@ -255,6 +259,7 @@ def _compact_counts(spark: SparkSession, out_dir: str, batch_id: int) -> None:
 
 
 def stream_weekly_skill_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Skill mentions per Monday-starting capture week, late records included."""
     out = out_dir or job_dir(spark, "stream_weekly_skill_counts")
     weekly_skill_counts_stream(
         stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), read_skill_terms(spark, tables_dir), out
@@ -293,6 +298,7 @@ def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_labor_market_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Supply and demand report kept current as lines stream in."""
     out = out_dir or job_dir(spark, "stream_labor_market_report")
     labor_report_stream(
         stream_table(spark, tables_dir, "graduation_lines", LINE_SCHEMA),
