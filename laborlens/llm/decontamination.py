@@ -35,19 +35,22 @@ def walks(recall: float = RECALL) -> int:
 
 
 def walk_keys(hashes: np.ndarray, starts: np.ndarray, walk: int, sizes: list[int]) -> dict[int, np.ndarray]:
-    """For each window size, a key for the window at each start, from the sampled steps of one walk."""
-    rng = np.random.default_rng(walk)
-    steps = {size: set(rng.choice(2 * size, SAMPLED, replace=False).tolist()) for size in sizes}
+    """For each window size, a key for the window at each start, from the sampled steps of one walk.
+
+    A walk that leaves its window before the last of them has the key 0.
+    """
+    # A walk reads a word in every other step, so these steps are spread over three quarters of a window.
+    steps = {size: set((np.arange(SAMPLED) * size // 2 + np.random.default_rng([walk, size]).integers(0, size // 2, SAMPLED)).tolist())
+             for size in sizes}
     tosses = np.concatenate([(mix(hashes + np.uint64(walk + 1)) >> np.uint64(32)).astype(np.uint32), np.zeros(64, np.uint32)])
     seen = np.concatenate([hashes, np.zeros(64, np.uint64)])
     at, keys = starts.astype(np.int32), {size: np.zeros(len(starts), np.uint64) for size in sizes}
     for step in range(1 + max(max(s) for s in steps.values())):
         for size in sizes:
             if step in steps[size]:
-                symbol = np.where(at < starts + size, seen[at], np.uint64(0))
-                keys[size] = keys[size] * np.uint64(0x9E3779B97F4A7C15) + symbol
+                keys[size] = np.where(at < starts + size, mix(keys[size] + seen[at]), np.uint64(0))
         at += ((tosses[at] >> np.uint32(step)) & np.uint32(1)).astype(np.int32)
-    return {size: mix(k) for size, k in keys.items()}
+    return keys
 
 
 @dataclass
@@ -75,9 +78,9 @@ class ItemIndex:
             offset = np.tile(np.arange(STRIDE), len(own) // STRIDE)
             for walk in range(walks()):
                 keys = walk_keys(joined, begins[own] + offset, walk, [size])[size]
-                order = np.argsort(keys)
+                order = np.argsort(keys)[np.count_nonzero(keys == 0) :]
                 present = np.zeros(1 << max(12, (len(keys) * 100).bit_length()), bool)
-                present[keys & np.uint64(len(present) - 1)] = True
+                present[keys[order] & np.uint64(len(present) - 1)] = True
                 tables[walk, size] = present, keys[order], own[order], offset[order]
         return cls(ids, items, tables)
 
@@ -109,6 +112,9 @@ class ItemIndex:
             most = int(EDITS * len(wanted))
             begin = max(0, place * STRIDE - most)
             part = hashes[starts[text] + begin : min(starts[text + 1], starts[text] + place * STRIDE + STRIDE + len(wanted) + most)].tolist()
+            different = set(wanted)
+            if len(different.intersection(part)) < len(different) - most:
+                continue  # more words are missing than there may be edits
             edits, end = best_match(wanted, part)
             if edits <= most:
                 _, size = best_match(wanted[::-1], part[:end][::-1])
