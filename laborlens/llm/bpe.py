@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ REMEMBERED = 300_000  # words whose tokens a worker keeps
 #: White space as Unicode defines it.  No token crosses it, nor the edge of a digit.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = re.compile(f"[{SPACE}]+")
+PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # no apostrophe, which can begin a token with letters
 HARD = re.compile(f"[{SPACE}0-9]")
 
 
@@ -43,18 +45,44 @@ class WordEncoder:
         self.names = [""] * (max(names.values(), default=-1) + 1)
         for name, i in names.items():
             self.names[i] = name
+        self.last = np.array([name.endswith("</w>") for name in self.names])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [SPLIT.split(t) if re.search("[\x1c-\x1f]", t) else t.split() for t in texts]
+        split = [self.split(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for ws in split for w in ws}.difference(self.known))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(got.ids, np.int32).tobytes()
+        self.learn({w for ws in split for w in ws}.difference(self.known))
         return [np.frombuffer(b"".join([self.known[w] for w in ws]), np.int32) for ws in split]
 
+    @staticmethod
+    def split(text: str) -> list[str]:
+        """What stands between white space, in lower case where that is sure to be the tokenizer's own."""
+        if "<|" not in text and "\u03a3" not in text:  # control tokens; a letter whose lower case depends on its place
+            text = text.lower()
+        return SPLIT.split(text) if re.search("[\x1c-\x1f]", text) else text.split()
+
+    def learn(self, new: set[str]) -> None:
+        """Remember the tokens of new words.
+
+        Most are letters with punctuation behind, which the tokenizer takes apart: those letters are encoded many
+        at a time, and where each word's tokens end shows by their mark for the end of a word.
+        """
+        parts = {word: (core, word[len(core) :]) for word in new if (core := word.rstrip(PUNCTUATION)).isalpha()}
+        letters = list({core for core, _ in parts.values()}.difference(self.known))
+        rest = list(new.difference(parts) | {tail for _, tail in parts.values()}.difference(self.known))
+        for at in range(0, len(letters), 256):
+            run = letters[at : at + 256]
+            ids = np.array(self.tokenizer.encode(" ".join(run), add_special_tokens=False).ids, np.int32)
+            ends = (np.flatnonzero(self.last[ids]) + 1) * 4
+            if len(ends) != len(run):
+                rest += run
+                continue
+            raw = ids.tobytes()
+            self.known.update(zip(run, [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)], strict=True))
+        for word, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(got.ids, np.int32).tobytes()
+        self.known.update({word: self.known[core] + self.known[tail] for word, (core, tail) in parts.items()})
+
     def join(self, left: tuple[str, np.ndarray], right: tuple[str, np.ndarray]) -> tuple[str, np.ndarray]:
         """The text and tokens of two neighbouring pieces as one."""
         (before, left_ids), (after, right_ids) = left, right
@@ -138,8 +166,8 @@ def decode_tokens(tokenizer: str):
         ids = rows.values.to_numpy(zero_copy_only=False)
         if own.tokenizer.decoder is not None:
             return pa.array([own.tokenizer.decode(ids[a:b], skip_special_tokens=False) for a, b in zip(ends, ends[1:], strict=False)])
-        name = own.names.__getitem__
-        return pa.array([" ".join(map(name, ids[a:b].tolist())) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
+        names = pa.array(own.names).take(pa.array(ids))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), names), " ")
 
     return decode
 
