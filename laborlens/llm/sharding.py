@@ -48,12 +48,13 @@ def assign_shards(rows: DataFrame, key: str, shards: Sequence[str], size: int =
     Rows with equal keys share a shard.  Rows whose key is null are spread by their other values
     of simple types, so that many of them do not meet in one shard.
     """
+    rows = rows.drop("shard")
     simple = [F.col(f"`{f.name}`") for f in rows.schema if f.dataType.typeName() not in ("map", "variant")]
     slot = F.pmod(F.when(F.col(key).isNull(), F.xxhash64(*simple)).otherwise(F.xxhash64(key)), F.lit(size))
     names = F.array(*[F.lit(name) for name in shards])
     table = rows.sparkSession.createDataFrame(list(enumerate(fill_table(shards, size))), "_slot long, _shard int")
     # The table has `size` rows whatever the input holds, which bounds the broadcast.
-    placed = rows.drop("shard").withColumn("_slot", slot).join(F.broadcast(table), "_slot")
+    placed = rows.withColumn("_slot", slot).join(F.broadcast(table), "_slot")
     return placed.withColumn("shard", F.get(names, F.col("_shard"))).drop("_slot", "_shard")
 
 
