@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laborlens.workspace import ensure_checkpoint_dir
+
 #: Host, path and verdict.  A rule fits the host and its subdomains, on paths that begin with its path.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -45,6 +47,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 def path_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (with host and path) and the columns ``parent`` and ``template`` of their path."""
+    ensure_checkpoint_dir(pages.sparkSession)
     parts = F.filter(F.split("path", "/"), lambda part: part != "")
     pages = pages.withColumns({"_parts": parts, "parent": F.lit(""), "template": F.lit("")})
     for depth in range(DEPTH):
@@ -54,7 +57,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         pages = pages.join(places, ["host", "template"]).withColumns({
             "parent": F.when(part.isNull(), F.col("parent")).otherwise(F.col("template")),
             "template": F.when(part.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), step)),
-        }).drop("_varies")
+        }).drop("_varies").checkpoint()  # the next step reads this one twice
     deeper = F.size("_parts") > DEPTH
     return pages.withColumns({
         "parent": F.when(deeper, F.col("template")).otherwise(F.col("parent")),
