@@ -61,17 +61,24 @@ def search_block(query_ids, queries, ids, vectors, turn, k):
             break  # every later vector is shorter still
         part = slice(at, at + STEP)
         bound = q_turned[live, :head] @ v_turned[part, :head].T + np.outer(q_rest[live], v_rest[part])
-        q, v = np.nonzero(bound + slack[live, None] >= least[live, None])
-        q, v = live[q], v + at
-        keep = query_ids[q] != ids[v]
-        q, v = q[keep], v[keep]
-        if whole and len(q) * 8 > len(live) * STEP:
-            score = (queries @ vectors[part].T)[q, v - at].astype(np.int64)
+        likely = bound + slack[live, None] >= least[live, None]
+        if whole and np.count_nonzero(likely) * 8 > likely.size:
+            scores = queries[live] @ vectors[part].T
+            least_here = least[live]
+            if scores.shape[1] > k + 1:  # one of the k + 1 best can be the query itself
+                least_here = np.maximum(least_here, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
+            q, v = np.nonzero(likely & (scores >= least_here[:, None]))
+            score = scores[q, v].astype(np.int64)
+            q, v = live[q], v + at
         else:
+            q, v = np.nonzero(likely)
+            q, v = live[q], v + at
             kind = np.float64 if whole else np.int64
             score = np.concatenate([np.zeros(0, kind), *(
                 np.einsum("ij,ij->i", queries[q[i:i + 65536]].astype(kind), vectors[v[i:i + 65536]].astype(kind))
                 for i in range(0, len(q), 65536))]).astype(np.int64)
+        keep = (query_ids[q] != ids[v]) & (score >= least[q])
+        q, v, score = q[keep], v[keep], score[keep]
         q, v, score = (np.concatenate(x) for x in zip(found, (q, ids[v], score)))
         best = np.lexsort((v, -score, q))
         q, v, score = q[best], v[best], score[best]
