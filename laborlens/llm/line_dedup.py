@@ -7,9 +7,12 @@ by those segments, for every length they may have, and what is found is confirme
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laborlens.functions.text import let
+from laborlens.workspace import ensure_checkpoint_dir
+
 EDITS = 2  # characters
 LEAST_CHARS = 20  # shorter lines are compared exactly: two edits could make any other of them
 
@@ -21,77 +24,100 @@ def segment(length: Column, i: int) -> tuple[Column, Column]:
     return short * i + F.greatest(F.lit(i) - first_longer, F.lit(0)) + 1, short + (F.lit(i) >= first_longer).cast("int")
 
 
-def segment_keys(line: Column) -> Column:
-    """A key for each of the line's segments."""
-    length = F.char_length(line)
-    return F.array(*[F.xxhash64(F.lit(i), length, F.substring(line, *segment(length, i))) for i in range(EDITS + 1)])
+def line_keys(line: Column, length: Column) -> Column:
+    """Keys by which a line meets those of its length or up to EDITS less: an array of key and moved.
 
+    There is one key for each of the line's own segments.  Those marked as moved are of the substrings that could be a
+    segment of another line: segment i moves by no more than the edits before it and those after it allow.
+    """
 
-def probe_keys(line: Column) -> Column:
-    """Keys that a line's substrings would have as segments of lines as long as it or up to EDITS shorter.
+    def key(i: int, length: Column, move: int) -> Column:
+        start, size = segment(length, i)
+        return F.xxhash64(F.lit(i), length, F.substring(line, start + move, size))
 
-    Segment i can only have moved by what the edits before it and those after it allow.
-    """
-    keys = []
+    keys = [F.struct(key(i, length, 0).alias("key"), F.lit(False).alias("moved")) for i in range(EDITS + 1)]
     for shorter in range(EDITS + 1):
-        length = F.char_length(line) - shorter
         for i in range(EDITS + 1):
-            start, size = segment(length, i)
             after = EDITS - i
             for move in range(max(-i, shorter - after), min(i, shorter + after) + 1):
-                if shorter or move >= 0:  # of two lines of one length, one finds the other
-                    keys.append(F.xxhash64(F.lit(i), length, F.substring(line, start + move, size)))
+                if shorter or move > 0:  # of two lines of one length, one finds the other
+                    keys.append(F.struct(key(i, length - shorter, move).alias("key"), F.lit(True).alias("moved")))
     return F.array(*keys)
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Lines of ``documents`` (doc_id, text) that go, as rows of doc_id and places (line numbers from 0).
+def lines_at(text: Column, places: Column) -> Column:
+    """A row for each of these lines of a text (numbered from 0), trimmed: place and line."""
+    return F.inline(let(F.split(text, "\n"), lambda lines: F.transform(places, lambda place: F.struct(
+        place.alias("place"), F.trim(F.get(lines, place)).alias("line")))))
 
-    A line goes if an equal line, or one within EDITS characters, stands before it: in a document with a
-    smaller doc_id or further up in its own.  White space around lines does not count.
-    """
-    own = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    split = own.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = split.select("doc_id", "place", F.trim("line").alias("line")).filter("line <> ''")
-    long = F.char_length("line") >= LEAST_CHARS
-    keyed = lines.select(
-        F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), F.struct("doc_id", "place").alias("at"),
-        F.when(long, segment_keys(F.col("line"))).alias("segments"), F.when(long, probe_keys(F.col("line"))).alias("probes"))
-    distinct = keyed.groupBy("h1", "h2").agg(
-        F.min("at").alias("at"), F.first("segments").alias("segments"), F.first("probes").alias("probes"))
-
-    held = distinct.select(F.explode("segments").alias("key"), F.col("at").alias("a"))
-    asked = distinct.select(F.explode("probes").alias("key"), F.col("at").alias("b"))
-    pairs = held.join(asked, "key").filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    # The texts of the lines found, each fetched once from its document.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().groupBy("at.doc_id").agg(
-        F.collect_set("at.place").alias("places"))
-    texts = own.join(wanted, "doc_id").select("doc_id", "places", F.split("text", "\n").alias("lines")).select(
-        "doc_id", F.explode("places").alias("place"), "lines").select(
-        F.struct("doc_id", "place").alias("at"), F.trim(F.get("lines", F.col("place"))).alias("line"))
-    near = (
-        pairs.join(texts.select(F.col("at").alias("a"), F.col("line").alias("earlier")), "a")
-        .join(texts.select(F.col("at").alias("b"), F.col("line").alias("later")), "b")
-        .filter(F.levenshtein("earlier", "later", EDITS) >= 0)
-        .select(F.col("b").alias("at")).distinct()
+
+def first_lines(documents: DataFrame) -> DataFrame:
+    """For each doc_id, the places of the lines that no equal line stands before."""
+    split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return (
+        split.select("doc_id", "place", F.trim("line").alias("line")).filter("line <> ''")
+        .groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
+        .agg(F.min(F.struct("doc_id", "place")).alias("at"))
+        .groupBy("at.doc_id").agg(F.collect_list("at.place").alias("places"))
     )
-    firsts = distinct.select("h1", "h2", F.col("at").alias("first")).join(near.withColumn("near", F.lit(True)), F.col("first") == F.col("at"), "left")
-    repeats = keyed.select("h1", "h2", "at").join(firsts.select("h1", "h2", "first", "near"), ["h1", "h2"])
-    return repeats.filter("near or at <> first").groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.place")).alias("places"))
+
+
+def nearly_repeated_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Of those lines, by doc_id, the places of the ones with another before them within EDITS characters."""
+    lines = documents.join(firsts, "doc_id").select("doc_id", lines_at(F.col("text"), F.col("places"))).withColumn(
+        "length", F.char_length("line")).filter(F.col("length") >= LEAST_CHARS)
+    keys = lines.select("doc_id", "place", F.inline(line_keys(F.col("line"), F.col("length"))))
+
+    # Only the keys that lines share need the lines' text.
+    same, line = Window.partitionBy("key"), F.xxhash64("doc_id", "place")
+    shared = keys.withColumns({
+        "several": F.min(line).over(same) != F.max(line).over(same), "meets": ~F.min("moved").over(same)}).filter("several and meets")
+    # Gathered by line, and never empty: the condition keeps this one step in every use, so that Spark runs it once.
+    shared = shared.groupBy("doc_id", "place").agg(F.collect_list(F.struct("key", "moved")).alias("keys")).filter(F.size("keys") > 0)
+    wanted = shared.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    texts = documents.join(wanted, "doc_id").select("doc_id", lines_at(F.col("text"), F.col("places")))
+    found = shared.join(texts, ["doc_id", "place"]).select("doc_id", "place", "line", F.inline("keys"))
+
+    # A semi-join looks for one earlier line and so keeps hot keys from growing into pairs.
+    x, y = found.alias("x"), found.alias("y")
+    before = F.struct("y.doc_id", "y.place") < F.struct("x.doc_id", "x.place")
+    near = F.levenshtein("x.line", "y.line", EDITS) >= 0
+    later = x.join(y, (F.col("x.key") == F.col("y.key")) & ~(F.col("x.moved") & F.col("y.moved")) & before & near, "left_semi")
+    return later.groupBy("doc_id").agg(F.collect_set("place").alias("near"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without their repeated lines, and how many each lost (``removed_lines``) and kept (``kept_lines``).
 
-    Blank lines stay and count as neither.  Null and empty texts, and documents without doc_id, stay as they are.
+    A line goes if an equal line, or one within EDITS characters, stands before it: in a document with a
+    smaller doc_id or further up in its own.  Spaces around lines do not count.  Blank lines stay and
+    count as neither.  Null and empty texts, and documents without doc_id, stay as they are.
     """
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("places", i))
-    return documents.join(repeated_lines(documents), "doc_id", "left").withColumns({
-        "text": F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "removed_lines": F.coalesce(F.size("places"), F.lit(0)),
-    }).withColumn("kept_lines", F.size(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""))).drop("places")
+    ensure_checkpoint_dir(documents.sparkSession)
+    # All joins by doc_id are one query, so that Spark can shuffle the texts once for all of them.
+    known = documents.filter(F.col("doc_id").isNotNull())
+    firsts = first_lines(known.select("doc_id", "text")).checkpoint()
+    near = nearly_repeated_lines(known.select("doc_id", "text"), firsts)
+
+    none = F.array().cast("array<int>")
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    filled = let(lines, lambda own: F.filter(F.sequence(F.lit(0), F.size(own) - 1), lambda i: F.trim(F.get(own, i)) != ""))
+    repeats = F.array_union(F.array_except("filled", F.coalesce("places", none)), F.coalesce("near", none))
+    kept = let(lines, lambda own: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("gone")), lambda i: F.get(own, i)), "\n"))
+    unknown = documents.filter(F.col("doc_id").isNull()).withColumns({"filled": filled, "gone": none})
+    return (
+        known.join(firsts, "doc_id", "left").join(near, "doc_id", "left")
+        .withColumn("filled", filled)
+        .withColumn("gone", repeats).drop("places", "near")
+        .unionByName(unknown)
+        .withColumns({
+            "text": F.when(F.size("gone") > 0, kept).otherwise(F.col("text")),
+            "removed_lines": F.size("gone"),
+            "kept_lines": F.size("filled") - F.size("gone"),
+        })
+        .select(*documents.columns, "removed_lines", "kept_lines")
+    )
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
