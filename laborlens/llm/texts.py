@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +50,7 @@ def byte_codes() -> tuple[np.ndarray, np.ndarray]:
     return codes, rng.integers(2**62, 2**63, 1, dtype=np.uint64) | np.uint64(1)
 
 
-@cache
+@lru_cache(1)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     base = byte_codes()[1]
@@ -79,7 +79,7 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
     end = np.flatnonzero(ends) + 1
-    up, down = powers(1 << int(len(data)).bit_length())
+    up, down = powers(max(1 << 21, 1 << int(len(data)).bit_length()))
     hashes = np.add.reduceat(coded * up[: len(data)], first) * down[first] if len(first) else np.zeros(0, np.uint64)
     return mix(hashes), first, end, np.searchsorted(first, starts)
 
