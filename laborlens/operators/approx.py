@@ -14,6 +14,8 @@ from laborlens.operators.stats import with_scalar
 # Relative standard deviation asked of the distinct-count sketches.  1% means
 # 2^14 registers (about 16 KB) per group and keeps small counts near exact.
 DISTINCT_RSD = 0.01
+# Distinct ids per term are sketched with 2^14 buckets.
+SKETCH_LOG_SIZE = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,32 +27,17 @@ def approx_distinct_postings_by_month(postings: DataFrame, rsd: float = DISTINCT
     )
 
 
-# Sketch estimates at or below this are replaced by an exact count: a sketch
-# without a sparse mode can be off by a few ids on small sets, while exact
-# counting of small sets is cheap.
-SMALL_EXACT_LIMIT = 200
+def approx_skill_posting_counts(postings: DataFrame, dictionary: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct ids per term and their share of all ids, which are counted exactly.
 
-
-def approx_skill_posting_counts(postings: DataFrame, dictionary: DataFrame, rsd: float = DISTINCT_RSD,
-                                small_exact_limit: int = SMALL_EXACT_LIMIT) -> DataFrame:
-    """Estimated distinct ids per term; small counts and the share's denominator are exact.
-
-    Each term gets a HyperLogLog++ sketch (a few KB, whatever its size); terms
-    whose estimate is small are then counted exactly over their own rows only.
+    The sketches keep small sets as they are, so small counts are exact too.
     """
     docs = documents(postings, keep=("id",))
     mentions = document_mentions(docs, dictionary, keep=("id",))
-    est = mentions.groupBy("term").agg(F.approx_count_distinct("id", rsd).cast("double").alias("_est"))
-    # At most one row per dictionary term, whose size was checked.
-    small = F.broadcast(est.filter(F.col("_est") <= small_exact_limit).select("term"))
-    exact = mentions.join(small, "term", "left_semi").groupBy("term").agg(
-        F.count_distinct("id").cast("double").alias("_exact")
-    )
-    merged = est.join(exact, "term", "left").select(
-        "term", F.coalesce("_exact", "_est").alias("est_distinct_ids")
-    )
+    est = mentions.groupBy("term").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log_size)).cast("double").alias("est_distinct_ids"))
     exact_ids = docs.select("id").distinct().agg(F.count(F.lit(1)).alias("n"))
-    return with_scalar(merged, exact_ids, "_ids").select(
+    return with_scalar(est, exact_ids, "_ids").select(
         "term", "est_distinct_ids", (F.col("est_distinct_ids") / F.col("_ids")).alias("est_share")
     )
 

@@ -1,8 +1,6 @@
 """The keyword dictionary as a join side.
 
-The dictionary is a short keyword list, but it is still data: before it is
-broadcast its size is checked, and a list over the bound is joined by a
-regular shuffle join instead.
+Spark broadcasts it where its size allows and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -10,27 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary that is broadcast to every task (rows).
-MAX_BROADCAST_TERMS = 200_000
-
-
-# Size checks already made in this process, by the plan of the checked frame.
-_SMALL_ENOUGH: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The row count is checked once per plan (say, one dictionary file) and
-    remembered, so jobs that build many plans over the same dictionary, such
-    as a month-by-month history, do not count it again every time.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL_ENOUGH:
-        _SMALL_ENOUGH[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL_ENOUGH[key] else df
-
-
 def dictionary_terms(dictionary: DataFrame, with_family: bool = False) -> DataFrame:
     """Distinct lower-case terms (and their family) ready to join on ``term``."""
     cols = [F.col("term")] + ([F.col("family")] if with_family and "family" in dictionary.columns else [])
@@ -39,7 +16,7 @@ def dictionary_terms(dictionary: DataFrame, with_family: bool = False) -> DataFr
         terms = terms.distinct()
     elif "family" not in dictionary.columns:
         terms = terms.withColumn("family", F.lit(None).cast("string"))
-    return bounded_broadcast(terms)
+    return terms
 
 
 def filter_dictionary(df: DataFrame, dictionary: DataFrame, term_col: str = "term") -> DataFrame:

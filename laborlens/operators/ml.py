@@ -51,7 +51,7 @@ def classifier_pipeline(num_features: int = 1 << 18, reg_param: float = 0.3) ->
     """
     return Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features, binary=True),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg_param),
     ])
 
@@ -87,16 +87,17 @@ def cluster_postings_by_skills(postings: DataFrame, dictionary: DataFrame, k: in
 
     Each document's vector holds the counts of the dictionary terms it
     mentions (cleaned tokens), weighted by IDF and scaled to unit length, so
-    clusters group postings with similar skill mixes.
+    clusters group postings with similar skill mixes.  Documents without any
+    dictionary term share the vector of zeros.
     """
     docs = documents(postings, keep=("id",), doc_key=True).withColumn(
         "_terms", F.transform(tokenize("sentence"), clean_term)
     )
-    cells = docs.select("doc_key", "id", F.explode("_terms").alias("term"))
-    hits = cells.join(dictionary_terms(dictionary), "term")
-    bags = hits.groupBy("doc_key", "id").agg(F.collect_list("term").alias("skills_found"))
+    cells = docs.select("doc_key", "id", F.explode_outer("_terms").alias("term"))
+    terms = dictionary_terms(dictionary).withColumn("_found", F.col("term"))
+    bags = cells.join(terms, "term", "left").groupBy("doc_key", "id").agg(F.collect_list("_found").alias("skills_found"))
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="skills_found", outputCol="tf"),
+        CountVectorizer(inputCol="skills_found", outputCol="tf", vocabSize=max(1, dictionary.count())),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),

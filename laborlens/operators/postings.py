@@ -45,25 +45,6 @@ def computing_postings(postings: DataFrame, code: str = P.COMPUTING_CODE) -> Dat
     return postings.filter(P.is_document("occupationalCategory", "skills", code))
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions than cores.
-
-    A few large files that cannot be split (one row group each) give a scan
-    of few partitions; the per-row tokenizing and counting after it would then
-    run in few tasks.  A round-robin repartition fixes that.  Inputs with at
-    least one partition per core (any large input) are returned unchanged,
-    and so are streams.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (Spark Connect) keeps the input as is
-        return df
-    return df if partitions >= cores else df.repartition(cores)
-
-
 def documents(postings: DataFrame, keep: Iterable[str] = ("id",), code: str = P.COMPUTING_CODE, doc_key: bool = False) -> DataFrame:
     """One row per TF-IDF document: ``keep`` columns and the skills ``sentence``.
 
@@ -75,7 +56,7 @@ def documents(postings: DataFrame, keep: Iterable[str] = ("id",), code: str = P.
     docs = computing_postings(postings, code).select(*keep, skills_sentence("skills").alias("sentence"))
     if doc_key:
         docs = docs.withColumn("doc_key", F.monotonically_increasing_id())
-    return spread_rows(docs)
+    return docs
 
 
 def skill_sentences(postings: DataFrame, code: str = P.COMPUTING_CODE) -> DataFrame:

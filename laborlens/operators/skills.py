@@ -170,7 +170,7 @@ def skill_pair_cooccurrence(postings: DataFrame, dictionary: DataFrame) -> DataF
     pairs = with_scalar(pairs, n_docs, "_n")
     return pairs.select(
         "term_a", "term_b", "together",
-        (F.col("together") * F.col("_n") / (F.col("pa") * F.col("pb"))).alias("lift"),
+        (F.col("together").cast("double") * F.col("_n") / (F.col("pa").cast("double") * F.col("pb"))).alias("lift"),
     )
 
 

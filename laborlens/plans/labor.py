@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlens.operators import market
-from laborlens.sources.tables import read_line_table
+from laborlens.sources.tables import read_line_table, read_lines
 
 
 def _grads(spark, tables_dir):
@@ -21,6 +21,11 @@ def labor_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.labor_market_report(_grads(spark, tables_dir), _jobs(spark, tables_dir))
 
 
+def labor_market_report_from_files(spark: SparkSession, graduation_files: str, employment_files: str) -> DataFrame:
+    """The same report from plain text files, each input given as a path or a glob."""
+    return market.labor_market_report(read_lines(spark, graduation_files), read_lines(spark, employment_files))
+
+
 def project_labor_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth and openings applied to the graduates count and the jobs total."""
     return market.project_labor_metrics(_grads(spark, tables_dir), _jobs(spark, tables_dir))

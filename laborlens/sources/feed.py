@@ -2,6 +2,8 @@
 
 Each line is parsed once into a VARIANT (``try_parse_json``: a malformed line
 gives null, never an error) and the declared fields are read from it by type.
+The line is parsed as the first of two elements of an array, because the parser
+ignores whatever follows a complete value.
 A field whose JSON value has another type becomes null on its own, with three
 repairs seen in real feeds: a single string where a list is declared becomes
 a one-element list, and a quoted integer count becomes that integer.  Lines
@@ -21,11 +23,11 @@ _NUMBER_RE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 
 
 def _vtype(path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '{path}', 'variant'))")
+    return F.expr(f"schema_of_variant(variant_get(_v, '{path.replace('$', '$[0]', 1)}', 'variant'))")
 
 
 def _vget(path: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', '{sql_type}')")
+    return F.expr(f"try_variant_get(_v, '{path.replace('$', '$[0]', 1)}', '{sql_type}')")
 
 
 def _string(path: str) -> Column:
@@ -49,7 +51,7 @@ def _long(path: str) -> Column:
 
 def _string_list(path: str) -> Column:
     t = _vtype(path)
-    return F.when(t.startswith("ARRAY"), _vget(path, "array<string>")).when(
+    return F.when(t.isin("ARRAY<STRING>", "ARRAY<VOID>"), _vget(path, "array<string>")).when(
         t == "STRING", F.array(_vget(path, "string"))
     )
 
@@ -92,6 +94,20 @@ def feed_month(file: Column) -> Column:
     return F.when(m != "", m)
 
 
+def _parse_json(lines: DataFrame) -> DataFrame:
+    """Add ``_v``, the parsed line; of a repeated key, the last value counts.
+
+    Spark takes the setting for repeated keys when the expression is built, so it is put back at once.
+    """
+    conf, key = lines.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return lines.withColumn("_v", F.expr("try_parse_json('[' || value || ',0]')"))
+    finally:
+        conf.set(key, before)
+
+
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Every feed line with its parsed fields and flags.
 
@@ -100,10 +116,9 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     white space) and ``repaired`` (a list given as one string, or a quoted
     integer count).
     """
-    from laborlens.operators.postings import spread_rows
-
-    v = spread_rows(lines).withColumn("_v", F.expr("try_parse_json(value)"))
-    is_object = F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{")
+    v = _parse_json(lines)
+    alone = F.expr("try_variant_get(_v, '$[1]', 'int') = 0 and variant_get(_v, '$[2]', 'variant') is null")
+    is_object = F.coalesce(_vtype("$").startswith("OBJECT") & alone, F.lit(False))
     repaired = (
         (_vtype("$.occupationalCategory") == "STRING")
         | (_vtype("$.skills") == "STRING")

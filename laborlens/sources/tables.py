@@ -83,14 +83,12 @@ def skill_dictionary(spark: SparkSession, terms: Iterable[str] = LEGACY_SKILL_TE
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table folder read as a stream of Parquet files.
 
-    ``tables_dir`` may hold several tables; only files of the named table are
-    picked up, whether the table is one file ``<name>.parquet`` or a folder of
-    part files with that name.
+    The table may be one file ``<name>.parquet`` or a folder of part files with that name.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.option("recursiveFileLookup", "true").parquet(table_path(tables_dir, name))
 
 
 def drop_columns_if_present(df: DataFrame, names: Iterable[str]) -> DataFrame:

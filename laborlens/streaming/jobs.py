@@ -80,10 +80,11 @@ def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return table.filter(F.col("outcome") == "quarantined").select("file", "value")
 
 
-def stream_ingest_posting_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_posting_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed lines parsed as a stream into rows and quarantine, exactly once."""
     out = out_dir or job_dir(spark, "stream_ingest_posting_feed")
-    ingest_feed_stream(stream_table(spark, tables_dir, "posting_feed", FEED_LINE_SCHEMA), out)
+    ingest_feed_stream(stream_table(spark, tables_dir, "posting_feed", FEED_LINE_SCHEMA, max_files_per_trigger), out)
     return ingested_rows(spark, out)
 
 
@@ -149,10 +150,11 @@ def latest_postings_stream(postings: DataFrame, out_dir: str, compact_every: int
     run_until_caught_up(postings.writeStream.foreachBatch(upsert), f"{out_dir}/_checkpoint")
 
 
-def stream_latest_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest version of each posting id maintained from a stream."""
     out = out_dir or job_dir(spark, "stream_latest_postings")
-    latest_postings_stream(stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), out)
+    latest_postings_stream(stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger), out)
     return latest_postings_table(spark, out)
 
 
@@ -164,10 +166,11 @@ def late_arrivals_stream(postings: DataFrame, out_dir: str) -> None:
     run_until_caught_up(writer, f"{out_dir}/_checkpoint")
 
 
-def stream_late_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for late-delivered records, appended as batches arrive."""
     out = out_dir or job_dir(spark, "stream_late_arrivals")
-    late_arrivals_stream(stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), out)
+    late_arrivals_stream(stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger), out)
     return spark.read.parquet(f"{out}/alerts")
 
 
@@ -196,11 +199,12 @@ def current_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("score", "term").orderBy(*score_order())
 
 
-def stream_rank_skills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rank_skills(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-token TF-IDF skill ranking kept current as postings stream in."""
     out = out_dir or job_dir(spark, "stream_rank_skills")
     rank_skills_stream(
-        stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), read_skill_terms(spark, tables_dir), out
+        stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger), read_skill_terms(spark, tables_dir), out
     )
     return current_ranking(spark, out)
 
@@ -258,11 +262,12 @@ def _compact_counts(spark: SparkSession, out_dir: str, batch_id: int) -> None:
     )
 
 
-def stream_weekly_skill_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_weekly_skill_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Skill mentions per Monday-starting capture week, late records included."""
     out = out_dir or job_dir(spark, "stream_weekly_skill_counts")
     weekly_skill_counts_stream(
-        stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA), read_skill_terms(spark, tables_dir), out
+        stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger), read_skill_terms(spark, tables_dir), out
     )
     return weekly_counts_table(spark, out)
 
@@ -297,12 +302,13 @@ def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.orderBy(order).select("metric", "value")
 
 
-def stream_labor_market_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_labor_market_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Supply and demand report kept current as lines stream in."""
     out = out_dir or job_dir(spark, "stream_labor_market_report")
     labor_report_stream(
-        stream_table(spark, tables_dir, "graduation_lines", LINE_SCHEMA),
-        stream_table(spark, tables_dir, "employment_lines", LINE_SCHEMA),
+        stream_table(spark, tables_dir, "graduation_lines", LINE_SCHEMA, max_files_per_trigger),
+        stream_table(spark, tables_dir, "employment_lines", LINE_SCHEMA, max_files_per_trigger),
         out,
     )
     return current_report(spark, out)

@@ -56,3 +56,16 @@ def test_ingest_job_writes_rows_and_quarantine(spark, tables_root, scratch):
     summary = spark.read.parquet(os.path.join(out, "summary")).collect()
     assert sum(r.parsed for r in summary) == rows.count()
     assert sum(r.lines for r in summary) == lines.count()
+
+
+def test_only_one_complete_object_counts(spark):
+    lines = {
+        '{"id":"b1"} xyz': None, '{"id":"b2"}{"id":"b3"}': None, '{"id":"b4"},{"id":"b5"}': None, "null": None, "1": None,
+        '{"id":"c1","title":"a","title":"b"}': None, '{"id":"c2","skills":[7,8]}': None, '{"id":"c3","skills":[{"a":1}]}': None,
+        '{"id":"c4","skills":["a",null]}': ["a", None], '{"id":"c5","skills":[]}': [], '{"id":"c6","skills":["a",1]}': None,
+    }
+    parsed = feed.parse_feed_lines(spark.createDataFrame([(FILE, v) for v in lines], "file string, value string"))
+    rows = {r.id: r for r in feed.posting_rows(parsed).collect()}
+    assert sorted(rows) == ["c1", "c2", "c3", "c4", "c5", "c6"] and rows["c1"].title == "b"
+    assert [rows[f"c{i}"].skills for i in range(2, 7)] == list(lines.values())[6:]
+    assert sorted(r.value for r in feed.quarantined_lines(parsed).collect()) == sorted(list(lines)[:5])

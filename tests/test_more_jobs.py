@@ -112,8 +112,7 @@ def test_clusters_group_similar_skill_profiles(sf001):
     clusters = ml.cluster_postings_by_skills(postings, dictionary, k=6)
     rows = clusters.collect()
     assert rows and all(0 <= r.cluster < 6 for r in rows)
-    docs_with_terms = skills.tag_postings_with_skills(postings, dictionary).filter(F.col("n_tags") > 0).count()
-    assert len(rows) == docs_with_terms
+    assert len(rows) == ops.computing_postings(postings).count()
     from pyspark.ml.feature import CountVectorizer, Normalizer
 
     bags = clusters.withColumn("skills_found", F.col("skills"))

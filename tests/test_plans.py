@@ -53,24 +53,6 @@ def test_results_do_not_depend_on_partitioning(inputs, build):
     assert not differences(shuffled, base)
 
 
-def test_dictionary_over_the_bound_is_not_broadcast(spark):
-    from pyspark.sql import functions as F
-
-    from laborlens.operators.dictionary import bounded_broadcast
-
-    big = spark.range(1000).select(F.concat(F.lit("t"), F.col("id").cast("string")).alias("term"))
-    facts = spark.range(5000).select(F.concat(F.lit("t"), (F.col("id") % 2000).cast("string")).alias("term"))
-    with_hint = facts.join(bounded_broadcast(big, max_rows=2000), "term")
-    without = facts.join(bounded_broadcast(big, max_rows=10), "term")
-    assert "BroadcastHashJoin" in _plan(with_hint)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in _plan(without)
-        assert without.count() == with_hint.count() == 3000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_scalar_reaches_every_row_of_a_large_frame(spark):
     from pyspark.sql import functions as F
 

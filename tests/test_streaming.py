@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laborlens.operators import market
 from laborlens.operators.postings import late_postings
+from laborlens.plans import feeds, labor, ranking
 from laborlens.plans.feeds import latest_per_id
 from laborlens.plans.ranking import rank_skills_per_term
 from laborlens.schema import FEED_LINE_SCHEMA, LINE_SCHEMA, POSTINGS_SCHEMA
@@ -120,3 +121,26 @@ def test_labor_report_stream(spark, tables, scratch):
     got = jobs.current_report(spark, out).collect()
     expected = market.labor_market_report(grads, emps).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+
+
+@pytest.mark.parametrize("files_at_once", [None, 2])
+def test_streams_read_tables_stored_as_folders(spark, tables_root, scratch, files_at_once):
+    source = os.path.join(tables_root, "sf0.001")
+    for name in ("postings", "posting_feed", "skill_terms", "graduation_lines", "employment_lines"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+
+    def same(streamed, batch):
+        streamed = streamed.select(*batch.columns)
+        assert streamed.count() == batch.count() > 0
+        assert streamed.exceptAll(batch).count() == 0
+
+    def run(job):
+        return job(spark, scratch, max_files_per_trigger=files_at_once)
+
+    same(run(jobs.stream_labor_market_report), labor.labor_market_report(spark, scratch))
+    assert run(jobs.stream_ingest_posting_feed).count() == feeds.ingest_posting_feed(spark, scratch).count() > 0
+    assert run(jobs.stream_latest_postings).count() == spark.read.parquet(f"{scratch}/postings.parquet").select("id").distinct().count()
+    assert run(jobs.stream_late_arrivals).count() == late_postings(spark.read.parquet(f"{scratch}/postings.parquet")).count() > 0
+    ranked = {r.term: r.score for r in run(jobs.stream_rank_skills).collect()}
+    assert ranked == pytest.approx({r.term: r.score for r in ranking.rank_skills_by_term(spark, scratch).collect()})
+    assert run(jobs.stream_weekly_skill_counts).count() > 0
