@@ -2,7 +2,8 @@
 
 One zstandard dictionary is built from good and one from bad labelled text.  A text that compresses
 better with the good one resembles good text: the difference in compressed size per byte, turned into
-a probability by a logistic curve fitted to labelled rows, is its score.
+a probability by a logistic curve fitted to labelled rows, is its score.  The curve also knows the
+text's length, since a short text gives little evidence.
 """
 
 from __future__ import annotations
@@ -28,8 +29,7 @@ SMOOTHING = 64  # bytes added to each text's size, against chance in very short
 class QualityModel:
     good: bytes
     bad: bytes
-    slope: float
-    intercept: float
+    weights: tuple[float, ...]  # of the difference, of the length, and the constant
 
 
 def size_difference(good: bytes, bad: bytes):
@@ -53,19 +53,27 @@ def size_difference(good: bytes, bad: bytes):
     return difference
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression, lightly regularized so that separable rows have an answer."""
-    scale = float(x.std()) or 1.0
-    features = np.column_stack([x / scale, np.ones(len(x))])
-    weights = np.zeros(2)
+def length_share(text: Column) -> Column:
+    """Rises from 0 for an empty text towards 1."""
+    size = F.octet_length(F.coalesce(text, F.lit("")))
+    return size / (size + SMOOTHING)
+
+
+def fit_curve(features: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    """Weights of a logistic regression with a constant, lightly regularized so that separable rows have an answer."""
+    scale = np.append(features.std(axis=0), 1.0)
+    scale[scale == 0] = 1.0
+    features = np.column_stack([features, np.ones(len(features))]) / scale
+    penalty = np.array([0.1] * (len(scale) - 1) + [1e-3])
+    weights = np.zeros(len(scale))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        hessian = (features * (p * (1 - p))[:, None]).T @ features + np.diag([0.1, 1e-3])
-        step = np.linalg.solve(hessian, features.T @ (y - p) - np.array([0.1, 1e-3]) * weights)
+        hessian = (features * (p * (1 - p))[:, None]).T @ features + np.diag(penalty)
+        step = np.linalg.solve(hessian, features.T @ (y - p) - penalty * weights)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
-    return float(weights[0] / scale), float(weights[1])
+    return tuple((weights / scale).tolist())
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
@@ -92,13 +100,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
         for k in (1, 0)
     ]
     if not all(any(s) for s in samples):
-        return QualityModel(b"", b"", 0.0, 30.0)
+        return QualityModel(b"", b"", ())
     good, bad = (dictionary(s) for s in samples)
     rest = with_text(known.filter(~takes_part).orderBy(order))
-    curve = rest.select(size_difference(good, bad)("text").alias("x"), F.col("quality").cast("double").alias("y")).toPandas()
+    curve = rest.select(
+        size_difference(good, bad)("text").alias("gained"), length_share(F.col("text")).alias("length"),
+        F.col("quality").cast("double").alias("y")).toPandas()
     if curve["y"].nunique() < 2:
-        return QualityModel(b"", b"", 0.0, 30.0)
-    return QualityModel(good, bad, *fit_curve(curve["x"].to_numpy(), curve["y"].to_numpy()))
+        return QualityModel(b"", b"", ())
+    return QualityModel(good, bad, fit_curve(curve[["gained", "length"]].to_numpy(), curve["y"].to_numpy()))
 
 
 def dictionary(samples: list[bytes]) -> bytes:
@@ -113,7 +123,8 @@ def quality_score(model: QualityModel, text: Column) -> Column:
     """Probability that a text is good; null counts as empty."""
     if not model.good:
         return F.lit(1.0)
-    return 1 / (1 + F.exp(-(size_difference(model.good, model.bad)(text) * model.slope + model.intercept)))
+    gained, length, constant = model.weights
+    return 1 / (1 + F.exp(-(size_difference(model.good, model.bad)(text) * gained + length_share(text) * length + constant)))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,7 +185,7 @@ def test_quality_on_held_out_texts(spark):
         own = [rng.choice(words) for _ in range(rng.randrange(20, 200))]
         texts.append((i, " ".join(own) if good else " ".join(f"{w.upper()}$$!" for w in own)))
         labels.append((i, int(good), "x"))
-    df = frame(spark, [*texts, (700, None), (701, ""), (702, "the resting " * 20_000), (None, "x")])
+    df = frame(spark, [*texts, (700, None), (701, ""), (702, " ".join(rng.choices(words, k=30_000))), (None, "x")])
     known = spark.createDataFrame([*labels[:400], (None, 1, "x"), (5, None, "x"), (999, 1, "x")], "doc_id long, quality int, text string")
     got = {r.doc_id: r.s for r in df.select("doc_id", quality_score(fit_quality(df, known), F.col("text")).alias("s")).collect()}
     assert len(got) == 604 and all(0 <= s <= 1 for s in got.values())
