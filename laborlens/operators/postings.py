@@ -249,7 +249,8 @@ def employer_posting_counts(postings: DataFrame) -> DataFrame:
 
 def openings_by_region(postings: DataFrame) -> DataFrame:
     """Openings of computing postings per state, each id once at its latest capture."""
-    latest = latest_posting_versions(postings).filter(P.matches_occupation())
+    needed = postings.select("id", "capturedAt", "feedMonth", "occupationalCategory", "jobLocation", "numberOfOpenings")
+    latest = latest_posting_versions(needed).filter(P.matches_occupation())
     return latest.groupBy(P.region().alias("region")).agg(
         F.count(F.lit(1)).alias("postings"),
         F.coalesce(F.sum("numberOfOpenings"), F.lit(0)).cast("long").alias("openings"),

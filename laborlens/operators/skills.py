@@ -279,8 +279,8 @@ def salary_by_skill(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def openings_by_skill(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Openings of the latest capture of each computing posting id, per term."""
-    latest = latest_posting_versions(postings)
-    docs = documents(latest, keep=("numberOfOpenings",))
+    needed = postings.select("id", "capturedAt", "feedMonth", "occupationalCategory", "skills", "numberOfOpenings")
+    docs = documents(latest_posting_versions(needed), keep=("numberOfOpenings",))
     m = document_mentions(docs, dictionary, keep=("numberOfOpenings",))
     return m.groupBy("term").agg(
         F.count(F.lit(1)).alias("postings"),
