@@ -39,15 +39,6 @@ REPORT_METRICS = (
 
 # ---------------------------------------------------------------- completions lines
 
-def graduation_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_fields", split_fields("value", ","))
-
-
-def filter_program(lines: DataFrame, family: str = COMPUTING_FAMILY) -> DataFrame:
-    """Lines whose program code (field 1, first character skipped) is of ``family``."""
-    return lines.filter(counts_as_computing_graduate(split_fields("value", ","), family))
-
-
 def classify_graduation_lines(lines: DataFrame, family: str = COMPUTING_FAMILY) -> DataFrame:
     """Every line with the family it shows and whether the supply count takes it."""
     f = split_fields("value", ",")

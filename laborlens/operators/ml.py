@@ -14,6 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,3 +146,39 @@ def score_new_postings(postings: DataFrame, dictionary: DataFrame, idf_path: str
     return weighted.groupBy("doc_key", "id", "feedMonth", "term").agg(F.sum("_w").alias("weight")).select(
         "id", "feedMonth", "term", "weight"
     )
+
+
+def _pay_terms() -> F.Column:
+    """The words of a posting that say most about its pay: its occupations, their major groups, and its title's words."""
+    codes = F.transform(F.array_compact(F.coalesce("occupationalCategory", F.array().cast("array<string>"))), P.strip_ws)
+    words = F.filter(F.transform(tokenize(F.coalesce("title", F.lit(""))), clean_term), lambda t: t != "")
+    return F.concat(
+        F.transform(codes, lambda c: F.concat(F.lit("occupation "), c)),
+        F.transform(codes, lambda c: F.concat(F.lit("group "), F.substring(c, 1, 2))),
+        words,
+    )
+
+
+def predict_missing_pay(postings: DataFrame, model_path: str, num_features: int = 1 << 16) -> tuple[DataFrame, float | None]:
+    """Estimate annual pay in USD for every posting; returns the rows and the median error on held-out ids.
+
+    The model is linear in the logarithm of pay, with a loss that grows only linearly for far-off offers, so
+    absurd ones hardly move it, and rare words are held near zero.  It is fitted on about four fifths of the ids that state their pay, and saved.
+    The error is that of the logarithm, null without held-out rows.  Some posting has to state its pay.
+    """
+    part = F.when(F.col("annual").isNull(), "missing").when(in_training_split(F.col("id")), "train").otherwise("test")
+    data = postings.select("id", _pay_terms().alias("terms"), P.annual_pay().alias("annual")).withColumn("part", part)
+    pipeline = Pipeline(stages=[
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True),
+        LinearRegression(labelCol="log_pay", loss="huber", regParam=0.01, maxIter=100,
+                         standardization=False, predictionCol="log_predicted"),
+    ])
+    train = data.filter("part = 'train'").withColumn("log_pay", F.log("annual"))
+    model = pipeline.fit(train)
+    model.write().overwrite().save(model_path)
+    # Pay between one and a billion dollars a year: a text unlike all others can't overflow.
+    log_pay = F.greatest(F.lit(0.0), F.least(F.lit(math.log(1e9)), F.col("log_predicted")))
+    predicted = model.transform(data).select("id", "part", "annual", F.exp(log_pay).alias("predicted"))
+    off = F.abs(F.log("predicted") - F.log("annual"))
+    error = predicted.filter("part = 'test'").agg(F.percentile_approx(off, 0.5, 10_000)).first()[0]
+    return predicted, error

@@ -42,7 +42,7 @@ def filter_has_skills(postings: DataFrame) -> DataFrame:
 
 def computing_postings(postings: DataFrame, code: str = P.COMPUTING_CODE) -> DataFrame:
     """Computing postings that list at least one skill, all columns, repeats kept."""
-    return postings.filter(P.is_document("occupationalCategory", "skills", code))
+    return filter_has_skills(filter_occupation(postings, code))
 
 
 def documents(postings: DataFrame, keep: Iterable[str] = ("id",), code: str = P.COMPUTING_CODE, doc_key: bool = False) -> DataFrame:
@@ -134,13 +134,17 @@ def posting_field_profile(postings: DataFrame) -> DataFrame:
 
     The table is unpivoted once into (field, canonical value) and grouped by
     that pair with map-side combining; the per-field totals come from the much
-    smaller grouped result.  One scan, one shuffle.
+    smaller grouped result.  One scan, one shuffle; long values are shuffled as
+    256-bit digests.
     """
+    def key(value: F.Column) -> F.Column:
+        return F.when(F.length(value) > 40, F.sha2(value, 256)).otherwise(value)
+
     cells = F.explode(
         F.array(*[
             F.struct(
                 F.lit(f.name).alias("field"),
-                _canonical_text(f.dataType, F.col(f.name)).alias("value"),
+                key(_canonical_text(f.dataType, F.col(f.name))).alias("value"),
                 _is_empty(f.dataType, F.col(f.name)).alias("empty"),
             )
             for f in postings.schema.fields
@@ -173,6 +177,12 @@ def posting_field_profile(postings: DataFrame) -> DataFrame:
 _CODE = r"^[0-9]{2}-[0-9]{4}(\.[0-9]{2})?\z"
 
 
+def occupation_code(raw: F.Column) -> F.Column:
+    """An occupation code in the form ``NN-NNNN.NN``, or null when it cannot be read."""
+    t = strip_ws(raw)
+    return F.when(t.rlike(_CODE), F.when(F.length(t) == 7, F.concat(t, F.lit(".00"))).otherwise(t))
+
+
 def normalize_occupation_codes(postings: DataFrame) -> DataFrame:
     """One row per occupation code element, normalized to ``NN-NNNN.NN``.
 
@@ -181,10 +191,8 @@ def normalize_occupation_codes(postings: DataFrame) -> DataFrame:
     null code and ``computing`` false.
     """
     exploded = postings.select("id", F.explode("occupationalCategory").alias("raw"))
-    t = strip_ws(F.col("raw"))
-    code = F.when(t.rlike(_CODE), F.when(F.length(t) == 7, F.concat(t, F.lit(".00"))).otherwise(t))
     return (
-        exploded.withColumn("code", code)
+        exploded.withColumn("code", occupation_code(F.col("raw")))
         .withColumn("major_group", F.substring("code", 1, 2))
         .withColumn("major_group", F.when(F.col("code").isNotNull(), F.col("major_group")))
         .withColumn("computing", F.coalesce(F.col("code").startswith(P.COMPUTING_CODE), F.lit(False)))
@@ -219,19 +227,23 @@ def parse_expiry_dates(postings: DataFrame) -> DataFrame:
 def postings_by_month(postings: DataFrame) -> DataFrame:
     """Per feed month: rows, distinct ids, computing documents, late rows, repeats.
 
-    Repeats need whole-row equality, so rows are first grouped by all columns
-    (map-side combined); every other figure is a function of the row and is
-    summed from those groups.
+    Repeats need whole-row equality, which a 256-bit digest of the columns stands
+    for, so that only short rows are shuffled; every other figure is a function of
+    the row and is summed from those groups.
     """
-    cols = [c for c in POSTING_COLUMNS if c in postings.columns]
+    digest = F.sha2(F.to_json(F.array(*[
+        _canonical_text(f.dataType, F.col(f.name)) for f in POSTINGS_SCHEMA.fields if f.name in postings.columns
+    ])), 256)
     capture_month = P.utc_month("capturedAt")
     late = P.month_index(F.col("feedMonth")) > P.month_index(capture_month)
-    groups = postings.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    groups = postings.select(
+        "feedMonth", "id", digest.alias("row"), P.is_document().alias("computing"), F.coalesce(late, F.lit(False)).alias("late")
+    ).groupBy("feedMonth", "id", "row", "computing", "late").agg(F.count(F.lit(1)).alias("n"))
     return groups.groupBy("feedMonth").agg(
         F.sum("n").alias("rows"),
         F.count_distinct("id").alias("distinct_ids"),
-        F.sum(F.when(P.is_document(), F.col("n")).otherwise(0)).alias("computing"),
-        F.sum(F.when(F.coalesce(late, F.lit(False)), F.col("n")).otherwise(0)).alias("late"),
+        F.sum(F.when(F.col("computing"), F.col("n")).otherwise(0)).alias("computing"),
+        F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).alias("late"),
         (F.sum("n") - F.count(F.lit(1))).alias("repeats"),
     )
 

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions import postings as P
-from laborlens.functions.text import clean_term, tokenize, with_value_counts
-from laborlens.operators.dictionary import dictionary_terms
-from laborlens.operators.postings import documents, first_rows, latest_posting_versions
-from laborlens.operators.stats import join_null_safe, least_squares, lower_median, with_scalar
+from laborlens.functions.text import clean_term, skills_sentence, tokenize, with_value_counts
+from laborlens.operators.dictionary import dictionary_terms, filter_dictionary
+from laborlens.operators.market import GRADUATE_GROWTH, graduates_by_program_family
+from laborlens.operators.postings import documents, first_rows, latest_posting_versions, occupation_code
+from laborlens.operators.stats import least_squares, value_summary, with_scalar, with_totals
+
 
 def _null_str() -> Column:
     return F.lit(None).cast("string")
@@ -39,21 +41,12 @@ def document_mentions(docs: DataFrame, dictionary: DataFrame, keep: Sequence[str
     if marker:
         terms = F.concat(F.array(_null_str()), terms)
     cells = docs.select(*keep, F.explode(terms).alias("term"))
-    d = dictionary_terms(dictionary, with_family).withColumnRenamed("term", "_dict_term")
-    if marker:
-        joined = cells.join(d, F.col("term") == F.col("_dict_term"), "left").filter(
-            F.col("term").isNull() | F.col("_dict_term").isNotNull()
-        )
-    else:
-        joined = cells.join(d, F.col("term") == F.col("_dict_term"), "inner")
-    return joined.drop("_dict_term")
+    return filter_dictionary(cells, dictionary, F.col("term"), F.col("term").isNull() if marker else None, with_family)
 
 
 def _marker_total(df: DataFrame, count_col: str, total_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Move the marker row's count (term null) into ``total_col`` of its group's rows."""
-    w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    total = F.max(F.when(F.col("term").isNull(), F.col(count_col))).over(w)
-    return df.withColumn(total_col, F.coalesce(total, F.lit(0))).filter(F.col("term").isNotNull())
+    return with_totals(df, "term", {total_col: count_col}, group_cols)
 
 
 def skill_posting_counts(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -65,11 +58,15 @@ def skill_posting_counts(postings: DataFrame, dictionary: DataFrame) -> DataFram
     )
 
 
+def _mentions_by_month(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Documents of each feed month mentioning each term; all of the month's documents where the term is null."""
+    m = document_mentions(documents(postings, keep=("feedMonth",)), dictionary, keep=("feedMonth",), marker=True)
+    return m.groupBy("feedMonth", "term").agg(F.count(F.lit(1)).alias("postings"))
+
+
 def skill_counts_by_month(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Documents of each feed month mentioning each term, and the month's total."""
-    m = document_mentions(documents(postings, keep=("feedMonth",)), dictionary, keep=("feedMonth",), marker=True)
-    agg = m.groupBy("feedMonth", "term").agg(F.count(F.lit(1)).alias("postings"))
-    return _marker_total(agg, "postings", "month_total", ["feedMonth"]).select(
+    return _marker_total(_mentions_by_month(postings, dictionary), "postings", "month_total", ["feedMonth"]).select(
         "feedMonth", "term", "postings", "month_total", (F.col("postings") / F.col("month_total")).alias("share")
     )
 
@@ -212,11 +209,10 @@ def skill_location_quotient(postings: DataFrame, dictionary: DataFrame) -> DataF
     docs = documents(postings.withColumn("region", P.region()), keep=("region",)).filter(F.col("region").isNotNull())
     m = document_mentions(docs, dictionary, keep=("region",), marker=True)
     agg = m.groupBy("region", "term").agg(F.count(F.lit(1)).alias("postings"))
-    by_region = _marker_total(agg, "postings", "region_total", ["region"])
-    all_docs = agg.filter(F.col("term").isNull()).agg(F.sum("postings").alias("n"))
-    term_total = F.sum("postings").over(Window.partitionBy("term"))
-    q = with_scalar(by_region.withColumn("_term_total", term_total), all_docs, "_all")
-    return q.select(
+    # At most one row per state and term, so one window over all of them is small.
+    all_docs = F.sum(F.when(F.col("term").isNull(), F.col("postings"))).over(Window.partitionBy())
+    by_region = _marker_total(agg.withColumn("_all", all_docs), "postings", "region_total", ["region"])
+    return by_region.withColumn("_term_total", F.sum("postings").over(Window.partitionBy("term"))).select(
         "region", "term", "postings", "region_total",
         ((F.col("postings") / F.col("region_total")) / (F.col("_term_total") / F.col("_all"))).alias("quotient"),
     )
@@ -226,27 +222,24 @@ def skill_demand_trend(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Least-squares line of each term's monthly share over months since the first.
 
     Months where a term is not mentioned have share 0; they enter only through
-    the x sums, so no month x term grid is built.
+    the x sums, so no month x term grid is built.  The rows that count each
+    month's documents also give those sums: the postings are read once.
     """
-    monthly = skill_counts_by_month(postings, dictionary)
-    months = documents(postings, keep=("feedMonth",)).groupBy("feedMonth").agg(F.count(F.lit(1)).alias("_docs"))
-    idx = P.month_index(F.col("feedMonth"))
-    all_months = Window.partitionBy()
-    months = (
-        months.withColumn("_idx", idx)
+    all_months = Window.partitionBy()  # at most one row per month and term
+    month_x = F.when(F.col("term").isNull(), F.col("x"))
+    monthly = (
+        _mentions_by_month(postings, dictionary)
+        .withColumn("_idx", P.month_index(F.col("feedMonth")))
         .withColumn("x", (F.col("_idx") - F.min("_idx").over(all_months)).cast("double"))
-        .withColumn("_k", F.count(F.lit(1)).over(all_months))
-        .withColumn("_sx", F.sum("x").over(all_months))
-        .withColumn("_sxx", F.sum(F.col("x") * F.col("x")).over(all_months))
+        .withColumn("_k", F.count(month_x).over(all_months))
+        .withColumn("_sx", F.sum(month_x).over(all_months))
+        .withColumn("_sxx", F.sum(month_x * month_x).over(all_months))
         .withColumn("_last", F.max("x").over(all_months))
-        .select("feedMonth", "x", "_k", "_sx", "_sxx", "_last")
     )
-    points = monthly.join(months, "feedMonth")
-    line = least_squares(points, ["term"], "x", "share", "_k", "_sx", "_sxx")
-    latest = points.groupBy("term").agg(
-        F.coalesce(F.max(F.when(F.col("x") == F.col("_last"), F.col("share"))), F.lit(0.0)).alias("latest_share")
-    )
-    return line.join(latest, "term").select("term", "slope", "intercept", "months", "latest_share")
+    points = _marker_total(monthly, "postings", "_docs", ["feedMonth"]).withColumn("share", F.col("postings") / F.col("_docs"))
+    latest = F.max(F.when(F.col("x") == F.col("_last"), F.col("share"))).alias("latest_share")
+    line = least_squares(points, ["term"], "x", "share", "_k", "_sx", "_sxx", latest)
+    return line.select("term", "slope", "intercept", "months", F.coalesce("latest_share", F.lit(0.0)).alias("latest_share"))
 
 
 def salary_documents(postings: DataFrame) -> DataFrame:
@@ -256,15 +249,9 @@ def salary_documents(postings: DataFrame) -> DataFrame:
 def salary_summary_by_occupation(postings: DataFrame) -> DataFrame:
     """Count, mean, min, max and exact lower median of annual pay per major group."""
     rows = salary_documents(postings).select(P.major_group().alias("major_group"), "annual")
-    summary = rows.groupBy("major_group").agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.avg("annual").alias("mean_annual"),
-        F.min("annual").alias("min_annual"),
-        F.max("annual").alias("max_annual"),
-    )
-    med = lower_median(rows, ["major_group"], "annual", "median_annual")
-    return join_null_safe(summary, med, ["major_group"]).select(
-        "major_group", "postings", "mean_annual", "min_annual", "max_annual", "median_annual"
+    return value_summary(rows, ["major_group"], "annual").select(
+        "major_group", F.col("n").alias("postings"), F.col("mean").alias("mean_annual"), F.col("least").alias("min_annual"),
+        F.col("greatest").alias("max_annual"), F.col("median").alias("median_annual"),
     )
 
 
@@ -272,9 +259,9 @@ def salary_by_skill(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Count, mean and exact lower median of annual pay of documents per term."""
     docs = documents(salary_documents(postings), keep=("annual",))
     m = document_mentions(docs, dictionary, keep=("annual",))
-    summary = m.groupBy("term").agg(F.count(F.lit(1)).alias("postings"), F.avg("annual").alias("mean_annual"))
-    med = lower_median(m, ["term"], "annual", "median_annual")
-    return summary.join(med, "term").select("term", "postings", "mean_annual", "median_annual")
+    return value_summary(m, ["term"], "annual").select(
+        "term", F.col("n").alias("postings"), F.col("mean").alias("mean_annual"), F.col("median").alias("median_annual")
+    )
 
 
 def openings_by_skill(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -297,13 +284,39 @@ def skill_pay_premium(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     exact lower medians computed without gathering a group in one task.
     """
     docs = documents(salary_documents(postings), keep=("annual",))
-    m = document_mentions(docs, dictionary, keep=("annual",))
-    per_term = m.groupBy("term").agg(F.count(F.lit(1)).alias("postings")).join(
-        lower_median(m, ["term"], "annual", "median_annual"), "term"
+    per_term = value_summary(document_mentions(docs, dictionary, keep=("annual",), marker=True), ["term"], "annual")
+    return _marker_total(per_term, "median", "all_median_annual").select(
+        "term", F.col("n").alias("postings"), F.col("median").alias("median_annual"), "all_median_annual",
+        (F.col("median") / F.col("all_median_annual")).alias("premium"),
+    )
+
+
+def skill_demand_vs_supply(graduation_lines: DataFrame, postings: DataFrame, dictionary: DataFrame,
+                           programs: DataFrame) -> DataFrame:
+    """Projected graduates of each program family against the postings that ask for each skill family.
+
+    ``programs`` names the program families that lead to each occupation.  An id counts once for a pair of
+    families, when one of its rows leads to the first and mentions a term of the second.
+    """
+    codes = F.array_distinct(F.transform("occupationalCategory", lambda c: F.substring(occupation_code(c), 1, 7)))
+    rows = postings.select("id", codes.alias("codes"), skills_sentence("skills").alias("sentence"))
+    asked = document_mentions(rows, dictionary, keep=("id", "codes"), with_family=True)
+    leads = programs.select(F.col("occupation_code").alias("code"), F.explode(F.array_distinct("program_families")).alias("program_family"))
+    demand = (
+        asked.select("id", F.col("family").alias("skill_family"), F.explode("codes").alias("code"))
+        .filter(F.col("code").isNotNull())
+        .join(leads, "code")
+        .groupBy("program_family", "skill_family")
+        .agg(F.count_distinct("id").alias("postings"))
     )
-    overall = lower_median(docs.withColumn("_all", F.lit(1)), ["_all"], "annual", "all_median_annual")
-    out = with_scalar(per_term, overall.select("all_median_annual"), "all_median_annual")
-    return out.select(
-        "term", "postings", "median_annual", "all_median_annual",
-        (F.col("median_annual") / F.col("all_median_annual")).alias("premium"),
+    graduates = graduates_by_program_family(graduation_lines).select(F.col("family").alias("program_family"), F.col("lines").alias("graduates"))
+    # Every pair of families has a row; both lists are a few dozen names.
+    skill_families = dictionary.agg(F.array_sort(F.collect_set("family")).alias("f"))
+    families = leads.filter(F.col("program_family").isNotNull()).select("program_family").distinct()
+    pairs = with_scalar(families, skill_families, "_f").select("program_family", F.explode("_f").alias("skill_family"))
+    counts = pairs.join(graduates, "program_family", "left").join(demand, ["program_family", "skill_family"], "left").fillna(0)
+    projected = F.col("graduates") + F.col("graduates") * F.lit(GRADUATE_GROWTH)
+    return counts.select(
+        "program_family", "skill_family", "graduates", projected.alias("projected_graduates"), "postings",
+        F.try_divide(projected, F.col("postings")).alias("graduates_per_posting"),
     )

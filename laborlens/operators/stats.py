@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.workspace import ensure_checkpoint_dir
@@ -38,6 +38,24 @@ def with_scalar(rows: DataFrame, scalar: DataFrame, name: str, spread: int = SCA
     )
 
 
+def with_totals(stats: DataFrame, key: str, totals: dict[str, str], group_cols: Sequence[str] = (), spread: int = 1) -> DataFrame:
+    """Move values of each group's row whose ``key`` is null to new columns of the group's other rows.
+
+    ``totals`` maps new columns to those they are taken from.  With ``spread > 1`` the rows are hashed into that
+    many parts and the total's row is copied into each, so that a large group is never one window partition.
+    """
+    keys = list(group_cols)
+    if spread > 1:
+        part = F.array(F.pmod(F.xxhash64(key), F.lit(spread)))
+        every_part = F.sequence(F.lit(0), F.lit(spread - 1))
+        stats = stats.withColumn("_b", F.explode(F.when(F.col(key).isNull(), every_part).otherwise(part)))
+        keys.append("_b")
+    group = Window.partitionBy(*keys)
+    return stats.withColumns({
+        new: F.coalesce(F.max(F.when(F.col(key).isNull(), F.col(old))).over(group), F.lit(0)) for new, old in totals.items()
+    }).filter(F.col(key).isNotNull()).drop("_b")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating null keys as equal; keeps the left key columns."""
     renamed = right
@@ -50,9 +68,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out: str = "median") -> DataFrame:
-    """Exact lower median (the lower middle value for even counts) per group.
+def value_summary(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Per group: n, mean, least, greatest and exact lower median (the lower middle value for even counts).
 
+    Nulls are left out, and ``df`` is read once.
     No group is gathered in one task, however large:
     1. values are counted per (group, value) with map-side combining;
     2. that histogram is range-partitioned by (group, value), so a hot group's
@@ -71,24 +90,28 @@ def lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out:
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    sizes = ranged.groupBy(*g).agg(F.sum("_c").alias("_n"))
+    value = F.col(value_col).cast("double")
+    sizes = ranged.groupBy(*g).agg(
+        F.sum("_c").alias("n"), (F.sum(value * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min(value).alias("least"), F.max(value).alias("greatest"),
+    )
     part_totals = ranged.groupBy("_part", *g).agg(F.sum("_c").alias("_pc"))
     before = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     part_totals = part_totals.withColumn("_before", F.coalesce(F.sum("_pc").over(before), F.lit(0)))
     inside = Window.partitionBy("_part", *g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     ranked = ranged.withColumn("_cum", F.sum("_c").over(inside))
-    k = F.floor((F.col("_n") + 1) / 2)
+    k = F.floor((F.col("n") + 1) / 2)
     return (
         join_null_safe(join_null_safe(ranked, part_totals, ["_part", *g]), sizes, g)
         .withColumn("_hi", F.col("_before") + F.col("_cum"))
         .filter((F.col("_hi") - F.col("_c") < k) & (k <= F.col("_hi")))
-        .select(*g, F.col(value_col).cast("double").alias(out))
+        .select(*g, "n", "mean", "least", "greatest", value.alias("median"))
     )
 
 
 def least_squares(points: DataFrame, group_cols: Sequence[str], x: str, y: str, n_points: str,
-                  sum_x: str, sum_xx: str) -> DataFrame:
-    """Slope and intercept of y on x per group, from sums.
+                  sum_x: str, sum_xx: str, *more: Column) -> DataFrame:
+    """Slope and intercept of y on x per group, from sums, and the aggregates ``more``.
 
     Points with y = 0 need not be present: the x sums (``sum_x``, ``sum_xx``)
     and the number of points ``n_points`` are given per row and cover all
@@ -96,10 +119,11 @@ def least_squares(points: DataFrame, group_cols: Sequence[str], x: str, y: str,
     """
     agg = points.groupBy(*group_cols).agg(
         F.first(n_points).alias("_k"), F.first(sum_x).alias("_sx"), F.first(sum_xx).alias("_sxx"),
-        F.sum(y).alias("_sy"), F.sum(F.col(x) * F.col(y)).alias("_sxy"),
+        F.sum(y).alias("_sy"), F.sum(F.col(x) * F.col(y)).alias("_sxy"), *more,
     )
     k = F.col("_k").cast("double")
     denom = k * F.col("_sxx") - F.col("_sx") * F.col("_sx")
     slope = F.when((F.col("_k") > 1) & (denom != 0), (k * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom)
     intercept = (F.col("_sy") - F.coalesce(slope, F.lit(0.0)) * F.col("_sx")) / k
-    return agg.select(*group_cols, slope.alias("slope"), intercept.alias("intercept"), F.col("_k").cast("int").alias("months"))
+    return agg.withColumns({"slope": slope, "intercept": intercept, "months": F.col("_k").cast("int")}).drop(
+        "_k", "_sx", "_sxx", "_sy", "_sxy")

@@ -41,8 +41,10 @@ from laborlens.functions.text import (
     tokenize,
     value_counts,
 )
-from laborlens.operators.dictionary import dictionary_terms
+from laborlens.operators.dictionary import filter_dictionary
 from laborlens.operators.postings import documents
+from laborlens.operators.stats import with_totals
+
 
 def _null_str() -> Column:
     return F.lit(None).cast("string")
@@ -51,6 +53,9 @@ def _null_str() -> Column:
 # Window partitions over which a vocabulary-sized table shares the document count.
 SPREAD_BUCKETS = 256
 
+# What a cell of a document counts: the document, a hash bucket it uses, a token at a position, a distinct token.
+DOCUMENT, BUCKET, POSITION, TOKEN = range(4)
+
 
 def idf(n_docs: Column, doc_freq: Column) -> Column:
     """Smoothed inverse document frequency ``ln((N + 1) / (df + 1))``."""
@@ -121,46 +126,46 @@ def _cell(kind: int, term: Column, pos: Column, w: Column) -> Column:
     )
 
 
-def _document_cells(tokens: Column, num_buckets: int, with_positions: bool) -> Column:
-    """All cells of one document (see ``_bucket_cells``)."""
+def _document_cells(tokens: Column, num_buckets: int, kinds: Sequence[int]) -> Column:
+    """All cells of one document (see ``_cells``)."""
     def cells(toks: Column) -> Column:
-        counts = bucket_counts(toks, num_buckets)
         parts = [
-            F.array(_cell(0, _null_str(), F.lit(-1), F.lit(0))),
-            F.transform(counts, lambda e: _cell(1, _null_str(), e.getField("bucket"), F.lit(0))),
+            F.array(_cell(DOCUMENT, _null_str(), F.lit(-1), F.lit(0))),
+            F.transform(bucket_counts(toks, num_buckets), lambda e: _cell(BUCKET, _null_str(), e.getField("bucket"), F.lit(0))),
         ]
-        if with_positions:
-            parts.append(_positions(toks, num_buckets, lambda t, i, tf: _cell(2, clean_term(t), i, tf)))
+        if POSITION in kinds:
+            parts.append(_positions(toks, num_buckets, lambda t, i, tf: _cell(POSITION, clean_term(t), i, tf)))
+        if TOKEN in kinds:
+            counts = value_counts(toks, "token", "tf")
+            parts.append(F.transform(counts, lambda e: _cell(TOKEN, e.getField("token"), F.lit(-1), e.getField("tf"))))
         return F.concat(*parts)
     return let(tokens, cells)
 
 
-def _bucket_cells(docs: DataFrame, num_buckets: int, dictionary: DataFrame | None, with_positions: bool) -> DataFrame:
-    """Cells of the positional ranking, aggregated by (kind, term, pos).
+def _cells(docs: DataFrame, num_buckets: int, dictionary: DataFrame | None = None, kinds: Sequence[int] = ()) -> DataFrame:
+    """What documents contribute to rankings, aggregated by (kind, term, pos).
 
-    kind 0: one marker per document (its count is N);
-    kind 1: one cell per bucket a document uses (its count is df);
-    kind 2: one cell per token at position < num_buckets: its cleaned term,
-            its position and tf(d, bucket number = position).
+    DOCUMENT: one cell per document (its count is N);
+    BUCKET: one cell per bucket a document uses (its count is df);
+    POSITION: one cell per token at position < num_buckets: its cleaned term,
+              its position and, as w, tf(d, bucket number = position);
+    TOKEN: one cell per distinct raw token and, as w, its tf.
     """
-    cells = docs.select(F.inline(_document_cells(tokenize("sentence"), num_buckets, with_positions)))
-    if dictionary is not None and with_positions:
-        hits = dictionary_terms(dictionary).select(F.col("term").alias("_dict_term"), F.lit(True).alias("_hit"))
-        cells = (
-            cells.join(hits, F.col("term") == F.col("_dict_term"), "left")
-            .filter((F.col("kind") != 2) | F.col("_hit").isNotNull())
-            .drop("_dict_term", "_hit")
-        )
-    return cells.groupBy("kind", "term", "pos").agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w"))
+    cells = docs.select(F.inline(_document_cells(tokenize("sentence"), num_buckets, kinds)))
+    if dictionary is not None and kinds:
+        cells = filter_dictionary(cells, dictionary, clean_term("term"), always=F.col("kind") <= BUCKET)
+    return cells.groupBy("kind", "term", "pos").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("w"), F.sum(F.col("w") * F.col("w")).alias("w2")
+    )
 
 
 def _idf_from_cells(cells: DataFrame) -> DataFrame:
     """(bucket, df, idf) from aggregated cells; N attached by a window over <= 65 rows."""
-    small = cells.filter(F.col("kind") <= 1)
-    n_docs = F.max(F.when(F.col("kind") == 0, F.col("n"))).over(Window.partitionBy())
+    small = cells.filter(F.col("kind") <= BUCKET)
+    n_docs = F.max(F.when(F.col("kind") == DOCUMENT, F.col("n"))).over(Window.partitionBy())
     return (
         small.withColumn("_N", F.coalesce(n_docs, F.lit(0)))
-        .filter(F.col("kind") == 1)
+        .filter(F.col("kind") == BUCKET)
         .select(F.col("pos").alias("bucket"), F.col("n").alias("df"), idf(F.col("_N"), F.col("n")).alias("idf"))
     )
 
@@ -168,7 +173,7 @@ def _idf_from_cells(cells: DataFrame) -> DataFrame:
 def bucket_idf(postings: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """IDF of each used hash bucket over computing postings (at most 64 rows)."""
     docs = documents(postings, keep=())
-    return _idf_from_cells(_bucket_cells(docs, num_buckets, None, with_positions=False))
+    return _idf_from_cells(_cells(docs, num_buckets))
 
 
 def bucket_weights(postings: DataFrame, num_buckets: int = NUM_BUCKETS, idf_table: DataFrame | None = None) -> DataFrame:
@@ -201,23 +206,53 @@ def positional_token_weights(postings: DataFrame, num_buckets: int = NUM_BUCKETS
     )
 
 
-def _positional_scores(cells: DataFrame) -> DataFrame:
-    """score = sum over positions of idf(pos) * sum tf  /  number of occurrences."""
-    idf_by_pos = F.broadcast(_idf_from_cells(cells).select(F.col("bucket").alias("pos"), "idf"))
-    tokens = cells.filter(F.col("kind") == 2)
+def _with_idf(cells: DataFrame, num_buckets: int, spread: int) -> DataFrame:
+    """POSITION and TOKEN cells with ``idf``, that of the bucket numbered by the position or of the token itself.
+
+    The few rows that count documents and buckets are copied to every position and part they serve and
+    handed over by a window, so the documents are read once and no vocabulary is gathered in one task.
+    """
+    kind = F.col("kind")
+    places = F.when(kind == DOCUMENT, F.sequence(F.lit(-1), F.lit(num_buckets - 1))).otherwise(F.array("pos"))
+    parts = F.when(kind <= BUCKET, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(
+        F.array(F.pmod(F.hash("term"), F.lit(spread)))
+    )
+    place = Window.partitionBy("pos", "_part")
+    bucket_df = F.max(F.when(kind == BUCKET, F.col("n"))).over(place)
     return (
-        tokens.join(idf_by_pos, "pos", "left")
-        .groupBy("term")
-        .agg(
-            (F.sum(F.coalesce(F.col("idf") * F.col("w"), F.lit(0.0))) / F.sum("n")).alias("score"),
-            F.sum("n").alias("occurrences"),
-        )
+        cells.withColumn("pos", F.explode(places))
+        .withColumn("_part", F.explode(parts))
+        .withColumn("_docs", F.max(F.when(kind == DOCUMENT, F.col("n"))).over(place))
+        .withColumn("_df", F.when(kind == TOKEN, F.col("n")).otherwise(bucket_df))
+        .filter(kind > BUCKET)
+        .select("kind", "term", "n", "w", "w2", idf(F.col("_docs"), F.col("_df")).alias("idf"))
     )
 
 
+def _positional_score(weight: Column, n: Column) -> Column:
+    """sum over positions of idf(pos) * sum tf  /  number of occurrences."""
+    return F.sum(F.coalesce(weight, F.lit(0.0))) / F.sum(n)
+
+
 def positional_skill_scores(docs: DataFrame, dictionary: DataFrame | None, num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """(score, term, occurrences) of the positional scoring; ``docs`` has ``sentence``."""
-    return _positional_scores(_bucket_cells(docs, num_buckets, dictionary, with_positions=True))
+    cells = _with_idf(_cells(docs, num_buckets, dictionary, [POSITION]), num_buckets, SPREAD_BUCKETS if dictionary is None else 1)
+    return cells.groupBy("term").agg(
+        _positional_score(F.col("idf") * F.col("w"), F.col("n")).alias("score"), F.sum("n").alias("occurrences")
+    )
+
+
+def both_skill_scores(docs: DataFrame, dictionary: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """(term, positional_score, term_score) of each dictionary term found, from one pass over the documents.
+
+    positional_score is null for terms that stand at no position below ``num_buckets``.
+    """
+    cells = _with_idf(_cells(docs, num_buckets, dictionary, [POSITION, TOKEN]), num_buckets, spread=1)
+    at_position, n = F.col("kind") == POSITION, F.col("n")
+    return cells.groupBy(clean_term("term").alias("term")).agg(
+        _positional_score(F.when(at_position, F.col("idf") * F.col("w")), F.when(at_position, n)).alias("positional_score"),
+        (F.sum(F.when(~at_position, F.col("idf") * F.col("w2"))) / F.sum(F.when(~at_position, F.col("w")))).alias("term_score"),
+    )
 
 
 def term_scores_unfiltered(postings: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
@@ -238,12 +273,7 @@ def term_statistics(docs: DataFrame, dictionary: DataFrame | None, group_cols: S
     counts = value_counts(tokenize("sentence"), "token", "tf")
     cells = docs.select(*group_cols, F.inline(F.concat(marker, counts)))
     if dictionary is not None:
-        hits = dictionary_terms(dictionary).select(F.col("term").alias("_dict_term"), F.lit(True).alias("_hit"))
-        cells = (
-            cells.join(hits, clean_term("token") == F.col("_dict_term"), "left")
-            .filter(F.col("token").isNull() | F.col("_hit").isNotNull())
-            .drop("_dict_term", "_hit")
-        )
+        cells = filter_dictionary(cells, dictionary, clean_term("token"), always=F.col("token").isNull())
     return cells.groupBy(*group_cols, "token").agg(
         F.count(F.lit(1)).alias("df"),
         F.sum("tf").alias("s1"),
@@ -252,23 +282,8 @@ def term_statistics(docs: DataFrame, dictionary: DataFrame | None, group_cols: S
 
 
 def with_document_count(stats: DataFrame, group_cols: Sequence[str] = (), spread: int = 1) -> DataFrame:
-    """Attach N (the marker row's df) to every token row of its group.
-
-    With ``spread > 1`` the token rows are hashed into that many buckets and
-    the marker row is copied into each, so a vocabulary-sized table is never
-    gathered into one window partition.
-    """
-    keys = list(group_cols)
-    if spread > 1:
-        token_bucket = F.array(F.pmod(F.xxhash64("token"), F.lit(spread)))
-        every_bucket = F.sequence(F.lit(0), F.lit(spread - 1))
-        stats = stats.withColumn(
-            "_b", F.explode(F.when(F.col("token").isNull(), every_bucket).otherwise(token_bucket))
-        )
-        keys.append("_b")
-    n_docs = F.max(F.when(F.col("token").isNull(), F.col("df"))).over(Window.partitionBy(*keys))
-    out = stats.withColumn("n_docs", F.coalesce(n_docs, F.lit(0))).filter(F.col("token").isNotNull())
-    return out.drop("_b") if spread > 1 else out
+    """Attach N (the marker row's df) to every token row of its group."""
+    return with_totals(stats, "token", {"n_docs": "df"}, group_cols, spread)
 
 
 def term_skill_scores(docs: DataFrame, dictionary: DataFrame | None, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -283,7 +298,7 @@ def term_skill_scores(docs: DataFrame, dictionary: DataFrame | None, group_cols:
 
 def scores_from_statistics(stats: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """(group..., term, score) from per-token statistics with their marker rows."""
-    stats = with_document_count(stats, group_cols)
+    stats = with_document_count(stats, group_cols, spread=1 if group_cols else SPREAD_BUCKETS)
     w = idf(F.col("n_docs"), F.col("df"))
     return stats.groupBy(*group_cols, clean_term("token").alias("term")).agg(
         (F.sum(w * F.col("s2")) / F.sum("s1")).alias("score")
@@ -295,10 +310,10 @@ def term_idf(postings: DataFrame) -> DataFrame:
     return term_idf_of(documents(postings, keep=()))
 
 
-def term_idf_of(docs: DataFrame) -> DataFrame:
-    d = with_tokens(docs)
-    marker = F.array(_null_str())
-    cells = d.select(F.explode(F.concat(marker, F.array_distinct("tokens"))).alias("token"))
+def term_idf_of(docs: DataFrame, tokens: str | None = None) -> DataFrame:
+    """df and idf of each token of ``docs``: those of ``sentence``, or the elements of the column ``tokens``."""
+    found = F.array_distinct(F.col(tokens) if tokens else tokenize("sentence"))
+    cells = docs.select(F.explode(F.concat(F.array(_null_str()), found)).alias("token"))
     stats = cells.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     # The whole vocabulary: spread N over many window partitions.
     return with_document_count(stats, spread=SPREAD_BUCKETS).select(
@@ -306,36 +321,27 @@ def term_idf_of(docs: DataFrame) -> DataFrame:
     )
 
 
-# Decimal places at which two scores count as tied when ordering.  Scores that
-# are mathematically equal can differ in the last bits depending on summation
-# order; rounding the sort key makes such ties fall back to term order.
-TIE_DECIMALS = 9
-
+def score_order(score: str = "score", ascending: bool = True) -> list[Column]:
+    """Sort keys of a ranking: score, then term.
 
-def score_order(ascending: bool = True) -> list[Column]:
-    """Sort keys of a ranking: score (ties within 1e-9 are ties), then term."""
-    key = F.round("score", TIE_DECIMALS)
-    return [key.asc() if ascending else key.desc(), F.col("term").asc()]
+    Equal scores can differ in their last bits by the order of summation, so 13 significant digits are compared.
+    """
+    key = F.format_string("%.12e", F.col(score)).cast("double")
+    return [key.asc_nulls_last() if ascending else key.desc_nulls_last(), F.col("term").asc()]
 
 
-def rank_within(scores: DataFrame, group_cols: Sequence[str], rank_col: str = "rank") -> DataFrame:
-    """1-based rank of each term within its group, by score then term.
+def rank_within(scores: DataFrame, group_cols: Sequence[str], rank_col: str = "rank", score: str = "score") -> DataFrame:
+    """1-based rank of each term within its group, by score then term; null without a score.
 
     A group holds at most one row per dictionary term, so the window is small.
     """
-    w = Window.partitionBy(*group_cols).orderBy(*score_order())
-    return scores.withColumn(rank_col, F.row_number().over(w))
+    w = Window.partitionBy(*group_cols).orderBy(*score_order(score))
+    return scores.withColumn(rank_col, F.when(F.col(score).isNotNull(), F.row_number().over(w)))
 
 
 def sort_scores(scores: DataFrame, ascending: bool = True) -> DataFrame:
     """(score, term) lowest first (or highest first), ties by term."""
-    return scores.select("score", "term").orderBy(*score_order(ascending))
-
-
-def mean_term_score(weights: DataFrame) -> DataFrame:
-    """Mean ``weight`` per ``term`` over all its rows (zeros included)."""
-    return weights.groupBy("term").agg(F.avg("weight").alias("score"))
-
+    return scores.select("score", "term").orderBy(*score_order(ascending=ascending))
 
 
 def dictionary_bucket_collisions(dictionary: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
@@ -347,8 +353,3 @@ def dictionary_bucket_collisions(dictionary: DataFrame, num_buckets: int = NUM_B
         .withColumn("n_terms", F.size("terms").cast("int"))
         .filter(F.col("n_terms") >= 2)
     )
-
-
-def strip_punctuation(df: DataFrame, col: str = "token", out: str = "term") -> DataFrame:
-    """Add ``out``: ``col`` with the characters ( , : ; . ) deleted anywhere."""
-    return df.withColumn(out, clean_term(col))

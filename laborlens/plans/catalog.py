@@ -57,6 +57,9 @@ JOBS: dict[str, Job] = {
     "employer_posting_counts": postings.employer_posting_counts,
     "openings_by_region": postings.openings_by_region,
     "salary_summary_by_occupation": postings.salary_summary_by_occupation,
+    "employer_repost_rate": postings.employer_repost_rate,
+    "posting_version_history": postings.posting_version_history,
+    "open_vacancies_by_month": postings.open_vacancies_by_month,
     # feeds
     "ingest_posting_feed": feeds.ingest_posting_feed,
     "feed_ingest_summary": feeds.feed_ingest_summary,
@@ -76,6 +79,9 @@ JOBS: dict[str, Job] = {
     "salary_by_skill": skills.salary_by_skill,
     "openings_by_skill": skills.openings_by_skill,
     "skill_pay_premium": skills.skill_pay_premium,
+    "skill_demand_vs_supply": skills.skill_demand_vs_supply,
+    "find_matching_postings": skills.find_matching_postings,
+    "discover_skill_terms": skills.discover_skill_terms,
     # approximate
     "approx_distinct_postings_by_month": skills.approx_distinct_postings_by_month,
     "approx_skill_posting_counts": skills.approx_skill_posting_counts,
@@ -86,6 +92,7 @@ JOBS: dict[str, Job] = {
     "classify_computing_postings": models.classify_computing_postings,
     "cluster_postings_by_skills": models.cluster_postings_by_skills,
     "score_new_postings": models.score_new_postings,
+    "predict_missing_pay": models.predict_missing_pay,
     # streaming
     "stream_ingest_posting_feed": streaming.stream_ingest_posting_feed,
     "stream_latest_postings": streaming.stream_latest_postings,

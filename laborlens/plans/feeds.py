@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laborlens.operators.postings import POSTING_COLUMNS
 from laborlens.plans.tables import fresh_path, read_if_exists
-from laborlens.schema import POSTING_FIELDS
+from laborlens.schema import POSTING_FIELDS, POSTINGS_SCHEMA
 from laborlens.sources import feed
 from laborlens.sources.tables import read_feed_lines, read_postings
 from laborlens.workspace import job_dir
@@ -78,65 +78,69 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
     return latest.select("_row.*")
 
 
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
-    return read_if_exists(spark, f"{target}/_commits")
+def _commit(spark: SparkSession, target: str, month: str, folder: str, whole: bool) -> None:
+    row = spark.range(0, 1, 1, 1).select(
+        F.lit(month).alias("feedMonth"), F.lit(folder).alias("folder"), F.lit(whole).alias("whole")
+    )
+    row.write.mode("append").parquet(f"{target}/_commits")
 
 
-def committed_snapshot(spark: SparkSession, target: str) -> DataFrame | None:
-    """The target table as of its last committed month (None before the first)."""
-    last = _last_commit(spark, target)
-    return spark.read.parquet(last["snapshot"]) if last is not None else None
+def _committed(spark: SparkSession, target: str) -> tuple[str | None, list[str]]:
+    """The last committed month, and the folders whose latest rows are the table.
 
+    The log has a row per month, and one per run for the folder that holds the whole table as of its month.
+    """
+    log = read_if_exists(spark, f"{target}/_commits")
+    commits = [] if log is None else log.orderBy("feedMonth").collect()
+    whole = max((c for c in commits if c.whole), key=lambda c: c.feedMonth, default=None)
+    later = [c.folder for c in commits if not c.whole and (whole is None or c.feedMonth > whole.feedMonth)]
+    return (commits[-1].feedMonth if commits else None), ([whole.folder] if whole else []) + later
 
-def _apply_month(postings: DataFrame, target: str, month: str, current: DataFrame | None) -> DataFrame:
-    """Write the snapshot after ``month`` to a fresh folder, then record the commit."""
-    spark = postings.sparkSession
-    batch = postings.filter(F.col("feedMonth") == month).select(*POSTING_COLUMNS)
-    merged = latest_per_id(batch if current is None else current.unionByName(batch))
-    snapshot = fresh_path(f"{target}/snapshots/feedMonth={month}")
-    merged.write.mode("errorifexists").parquet(snapshot)
-    spark.createDataFrame([(month, snapshot)], "feedMonth string, snapshot string").write.mode("append").parquet(
-        f"{target}/_commits"
-    )
-    return spark.read.parquet(snapshot)
 
+def committed_table(spark: SparkSession, target: str) -> DataFrame:
+    """The target table as of its last committed month."""
+    _, folders = _committed(spark, target)
+    if not folders:
+        return spark.createDataFrame([], POSTINGS_SCHEMA)
+    return latest_per_id(spark.read.schema(POSTINGS_SCHEMA).parquet(*folders))
 
-def _last_commit(spark: SparkSession, target: str):
-    commits = _commits(spark, target)
-    return None if commits is None else commits.orderBy(F.col("feedMonth").desc()).first()
 
+def _commit_months(postings: DataFrame, target: str) -> None:
+    """Split postings by feed month in one pass, then commit the months in order."""
+    spark = postings.sparkSession
+    batches = fresh_path(f"{target}/batches")
+    rows = postings.select(*POSTING_COLUMNS, F.col("feedMonth").alias("batch"))
+    rows.hint("rebalance", "batch").write.partitionBy("batch").parquet(batches)
+    months = spark.read.schema("batch string").parquet(batches).distinct().orderBy("batch").collect()
+    for month in months:
+        _commit(spark, target, month.batch, f"{batches}/batch={month.batch}", whole=False)
 
-def merge_month(postings: DataFrame, target: str, month: str) -> bool:
-    """Upsert one feed month into the target; False when it was already committed.
 
-    The new snapshot is written to a fresh folder and only then recorded in the
-    commit log, so a stop mid-write leaves the last commit intact and a rerun
-    resumes at the first uncommitted month.
-    """
-    spark = postings.sparkSession
-    last = _last_commit(spark, target)
-    if last is not None and last["feedMonth"] >= month:
+def merge_month(postings: DataFrame, target: str, month: str) -> bool:
+    """Upsert one feed month into the target; False when it was already committed."""
+    last, _ = _committed(postings.sparkSession, target)
+    if last is not None and last >= month:
         return False
-    current = spark.read.parquet(last["snapshot"]) if last is not None else None
-    _apply_month(postings, target, month, current)
+    _commit_months(postings.filter(F.col("feedMonth") == month), target)
     return True
 
 
 def merge_posting_feed_into(postings: DataFrame, target: str) -> DataFrame:
     """Apply every uncommitted feed month, in ascending order; return the table.
 
-    The month list is a small driver-side list (one entry per month); each
-    month is one distributed merge of the previous snapshot with that month.
+    A month is committed by adding its folder to the log, and each run ends by writing the whole table, one
+    row per id, once.  Folders count only when the log names them, so after a stop at any point the next run
+    goes on at the first uncommitted month.
     """
     spark = postings.sparkSession
-    months = [r["feedMonth"] for r in postings.select("feedMonth").distinct().orderBy("feedMonth").collect()]
-    last = _last_commit(spark, target)
-    done = last["feedMonth"] if last is not None else None
-    current = spark.read.parquet(last["snapshot"]) if last is not None else None
-    for month in months:
-        if done is None or month > done:
-            current = _apply_month(postings, target, month, current)
-    return current if current is not None else spark.createDataFrame([], postings.select(*POSTING_COLUMNS).schema)
+    last, _ = _committed(spark, target)
+    _commit_months(postings if last is None else postings.filter(F.col("feedMonth") > last), target)
+    last, folders = _committed(spark, target)
+    if len(folders) > 1:
+        snapshot = fresh_path(f"{target}/snapshots")
+        committed_table(spark, target).write.parquet(snapshot)
+        _commit(spark, target, last, snapshot, whole=True)
+    return committed_table(spark, target)
 
 
 def merge_posting_feed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

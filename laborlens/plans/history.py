@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.plans.ranking import rank_skills_by_month_frame
-from laborlens.plans.tables import read_if_exists
+from laborlens.operators.postings import documents
+from laborlens.operators.tfidf import rank_within, scores_from_statistics, term_statistics
+from laborlens.plans.tables import fresh_path, read_if_exists
 from laborlens.sources.tables import read_postings, read_skill_terms
 from laborlens.workspace import job_dir
 
@@ -18,30 +19,33 @@ def processed_months(spark: SparkSession, history: str) -> set[str]:
     return set() if done is None else {r["feedMonth"] for r in done.select("feedMonth").distinct().collect()}
 
 
-def process_months(postings: DataFrame, dictionary: DataFrame, history: str, months: list[str]) -> None:
-    """Rank the given months and replace their partitions of the history table.
+def write_statistics(postings: DataFrame, dictionary: DataFrame, history: str) -> str:
+    """Token statistics of every month of ``postings``, from one pass; returns their folder.
 
-    Dynamic partition overwrite touches only those months' folders, so running
-    a month again replaces its rows and leaves every other month unchanged.
-    The months are recorded as processed only after their rows are written.
+    They hold a few rows for each dictionary term and month.
     """
-    if not months:
-        return
-    spark = postings.sparkSession
-    ranking = rank_skills_by_month_frame(postings.filter(F.col("feedMonth").isin(months)), dictionary)
+    path = fresh_path(f"{history}/statistics")
+    term_statistics(documents(postings, keep=("feedMonth",)), dictionary, ["feedMonth"]).write.parquet(path)
+    return path
+
+
+def process_month(statistics: DataFrame, history: str, month: str) -> None:
+    """One run of the monthly update: rank ``month`` and replace its partition.
+
+    Dynamic partition overwrite touches only that month's folder.  The month is recorded as processed only
+    after its rows are written.
+    """
+    spark = statistics.sparkSession
+    scores = scores_from_statistics(statistics.filter(F.col("feedMonth") == month), ["feedMonth"])
     (
-        ranking.select("term", "score", "rank", "feedMonth")
+        rank_within(scores, ["feedMonth"])
+        .select("term", "score", "rank", "feedMonth")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feedMonth")
         .parquet(f"{history}/rankings")
     )
-    spark.createDataFrame([(m,) for m in months], "feedMonth string").write.mode("append").parquet(f"{history}/_months")
-
-
-def process_month(postings: DataFrame, dictionary: DataFrame, history: str, month: str) -> None:
-    """One run of the monthly update: rank ``month`` and replace its partition."""
-    process_months(postings, dictionary, history, [month])
+    spark.range(0, 1, 1, 1).select(F.lit(month).alias("feedMonth")).write.mode("append").parquet(f"{history}/_months")
 
 
 def missing_months(postings: DataFrame, history: str) -> list[str]:
@@ -51,17 +55,13 @@ def missing_months(postings: DataFrame, history: str) -> list[str]:
     return [m for m in months if m not in done]
 
 
-def next_month(postings: DataFrame, history: str) -> str | None:
-    """The first feed month present in postings and missing from the history."""
-    return next(iter(missing_months(postings, history)), None)
-
-
-def update_history(postings: DataFrame, dictionary: DataFrame, history: str) -> str | None:
-    """One run: process the first missing month; returns it (None when up to date)."""
-    month = next_month(postings, history)
-    if month is not None:
-        process_month(postings, dictionary, history, month)
-    return month
+def update_history(postings: DataFrame, dictionary: DataFrame, history: str, months: list[str]) -> None:
+    """Rank the given months, one run each, from statistics that one pass over their postings gives."""
+    if months:
+        path = write_statistics(postings.filter(F.col("feedMonth").isin(months)), dictionary, history)
+        statistics = postings.sparkSession.read.parquet(path)
+        for month in months:
+            process_month(statistics, history, month)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
@@ -71,22 +71,12 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
     return table.select("feedMonth", "term", "score", F.col("rank").cast("int").alias("rank"))
 
 
-def rank_skills_history(spark: SparkSession, tables_dir: str, history: str | None = None, backfill: bool = False) -> DataFrame:
+def rank_skills_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
     """Bring the history up to date and return it.
 
-    Each missing month is one run that ranks that month alone and replaces its
-    partition, oldest first, so a stop at any point resumes at the first month
-    still missing.  ``backfill=True`` ranks all missing months in one scan
-    instead (same rows per month), for a first load of a long history.  On
-    large tables, store postings partitioned by feedMonth so that a monthly run
-    reads only its own month.
+    Missing months are ranked oldest first, so a stop at any point resumes at the first month still missing.
     """
     path = history or job_dir(spark, "rank_skills_history")
-    postings, dictionary = read_postings(spark, tables_dir), read_skill_terms(spark, tables_dir)
-    missing = missing_months(postings, path)
-    if backfill:
-        process_months(postings, dictionary, path, missing)
-    else:
-        for month in missing:
-            process_month(postings, dictionary, path, month)
+    postings = read_postings(spark, tables_dir)
+    update_history(postings, read_skill_terms(spark, tables_dir), path, missing_months(postings, path))
     return read_history(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import graph, postings as ops, skills
+from laborlens.operators import graph, postings as ops, skills, vacancies
 from laborlens.sources.sinks import write_sentences
 from laborlens.sources.tables import read_postings
 from laborlens.workspace import job_dir
@@ -101,3 +101,20 @@ def openings_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_summary_by_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual pay summary (count, mean, min, max, median) per occupation group."""
     return skills.salary_summary_by_occupation(read_postings(spark, tables_dir))
+
+
+def employer_repost_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each employer's postings that are re-captures or reposts of earlier ones."""
+    return vacancies.employer_repost_rate(read_postings(spark, tables_dir))
+
+
+def posting_version_history(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every posting's history as dated versions, and return the table."""
+    path = out_path or f"{job_dir(spark, 'posting_version_history')}/versions"
+    vacancies.posting_version_history(read_postings(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def open_vacancies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computing vacancies opened, closed and open at the end of each month."""
+    return vacancies.open_vacancies_by_month(read_postings(spark, tables_dir))

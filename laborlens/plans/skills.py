@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import approx, skills as ops, tfidf
-from laborlens.sources.tables import read_postings, read_skill_terms
+from laborlens.operators import approx, matching, skills as ops, tfidf
+from laborlens.sources.tables import read_line_table, read_occupation_programs, read_postings, read_skill_terms
 
 
 def _inputs(spark, tables_dir):
@@ -140,3 +140,21 @@ def dictionary_bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFr
 def skill_pay_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median annual pay of postings per skill against all computing postings with pay."""
     return ops.skill_pay_premium(*_inputs(spark, tables_dir))
+
+
+def skill_demand_vs_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected graduates per program family against the postings that ask for each skill family."""
+    return ops.skill_demand_vs_supply(
+        read_line_table(spark, tables_dir, "graduation_lines"), *_inputs(spark, tables_dir),
+        read_occupation_programs(spark, tables_dir),
+    )
+
+
+def find_matching_postings(spark: SparkSession, tables_dir: str, profile: str = "Java, SQL, Python, Linux", k: int = 20) -> DataFrame:
+    """The ``k`` computing postings that best match a job seeker's skills."""
+    return matching.find_matching_postings(read_postings(spark, tables_dir), profile, k)
+
+
+def discover_skill_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words typical of computing postings that the skill dictionary lacks."""
+    return matching.discover_skill_terms(*_inputs(spark, tables_dir))

@@ -73,6 +73,8 @@ FEED_LINE_SCHEMA = T.StructType([
 
 LINE_SCHEMA = T.StructType([T.StructField("value", _STR)])
 
+OCCUPATION_PROGRAMS_SCHEMA = "occupation_code string, program_families array<string>"
+
 SKILL_TERMS_SCHEMA = T.StructType([
     T.StructField("term", _STR),
     T.StructField("family", _STR),

@@ -38,10 +38,3 @@ def write_sentences(sentences: DataFrame, path: str, num_files: int = 1) -> None
     only the final write runs in ``num_files`` tasks.
     """
     sentence_lines(sentences).repartition(num_files).write.mode("errorifexists").text(path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)

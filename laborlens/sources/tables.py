@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laborlens.schema import (
     FEED_LINE_SCHEMA,
     LINE_SCHEMA,
+    OCCUPATION_PROGRAMS_SCHEMA,
     POSTINGS_SCHEMA,
     SKILL_TERMS_SCHEMA,
 )
@@ -74,6 +75,11 @@ def read_skill_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "skill_terms", SKILL_TERMS_SCHEMA)
 
 
+def read_occupation_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-digit program families whose graduates enter each occupation (``NN-NNNN``)."""
+    return read_table(spark, tables_dir, "occupation_programs", OCCUPATION_PROGRAMS_SCHEMA)
+
+
 def skill_dictionary(spark: SparkSession, terms: Iterable[str] = LEGACY_SKILL_TERMS, family: str | None = None) -> DataFrame:
     """A dictionary DataFrame built from a list of keywords given by the caller."""
     rows = [(t, family) for t in dict.fromkeys(terms)]

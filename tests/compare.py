@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("postings", "posting_feed", "graduation_lines", "employment_lines", "skill_terms")
+TABLES = ("postings", "posting_feed", "graduation_lines", "employment_lines", "skill_terms", "occupation_programs")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

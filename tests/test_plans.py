@@ -6,11 +6,12 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
 from laborlens.operators import market, skills
-from laborlens.plans.ranking import rank_skills_per_term, rank_skills_positional
+from laborlens.plans.ranking import compare_scoring_modes_frame, rank_skills_per_term, rank_skills_positional
 from laborlens.sources.tables import read_line_table, read_postings, read_skill_terms
 from tests.compare import differences
 
@@ -38,6 +39,16 @@ def test_ranking_plans_are_native_pruned_and_broadcast(inputs, build):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+@pytest.mark.parametrize("build", [
+    rank_skills_positional, compare_scoring_modes_frame, skills.skill_demand_trend, skills.skill_location_quotient,
+])
+def test_postings_of_many_files_are_read_once(spark, inputs, scratch, build):
+    postings, dictionary = inputs
+    postings.repartition(8).write.parquet(f"{scratch}/postings")
+    plan = _plan(build(spark.read.parquet(f"{scratch}/postings"), dictionary))
+    assert len(re.findall(r"ReadSchema: .*skills:array", plan)) == 1
+
+
 def test_report_plan_reads_only_the_line_text(spark, tables_root):
     tables = os.path.join(tables_root, "sf0.01")
     plan = _plan(market.labor_market_report(read_line_table(spark, tables, "graduation_lines"),

@@ -75,15 +75,19 @@ def test_merge_is_resumable_and_idempotent(spark, tables_root, scratch):
     expected = {r.id: (r.capturedAt, r.feedMonth) for r in ops.latest_posting_versions(postings).collect()}
     got = {r.id: (r.capturedAt, r.feedMonth) for r in final.collect()}
     assert got == expected and final.count() == len(expected)
+    again = feeds.merge_posting_feed_into(postings, target)
+    assert {r.id: (r.capturedAt, r.feedMonth) for r in again.collect()} == expected
 
 
 def test_history_equals_monthly_ranking(spark, tables_root, scratch):
     tables = os.path.join(tables_root, "sf0.001")
     postings, dictionary = read_postings(spark, tables), read_skill_terms(spark, tables)
     path = os.path.join(scratch, "history")
-    first = history.update_history(postings, dictionary, path)
-    assert first == min(r.feedMonth for r in postings.select("feedMonth").collect())
-    history.process_month(postings, dictionary, path, first)
+    missing = history.missing_months(postings, path)
+    assert missing == sorted({r.feedMonth for r in postings.select("feedMonth").collect()})
+    history.update_history(postings, dictionary, path, missing[:2])
+    history.update_history(postings, dictionary, path, missing[:1])
+    assert history.missing_months(postings, path) == missing[2:]
     table = history.rank_skills_history(spark, tables, path)
     expected = rank_skills_by_month_frame(postings, dictionary)
     assert not differences(table.collect(), expected.collect())

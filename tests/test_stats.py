@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from laborlens.operators import approx, ml, skills
-from laborlens.operators.stats import lower_median
+from laborlens.operators.stats import value_summary
 from laborlens.sources.tables import read_postings, read_skill_terms
 
 
@@ -20,13 +20,18 @@ def test_lower_median_with_a_hot_group(spark):
     rows += [(g, float(rng.randint(0, 9))) for g in ("a", "b", None) for _ in range(rng.randint(1, 40))]
     rows += [("even", 1.0), ("even", 2.0), ("even", 3.0), ("even", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
-    got = {r.g: r.median for r in lower_median(df, ["g"], "v").collect()}
+    summary = value_summary(df, ["g"], "v").collect()
+    got = {r.g: r.median for r in summary}
     groups = defaultdict(list)
     for g, v in rows:
         groups[g].append(v)
     expected = {g: sorted(vs)[(len(vs) + 1) // 2 - 1] for g, vs in groups.items()}
     assert got == expected
     assert got["even"] == 2.0
+    for r in summary:
+        values = groups[r.g]
+        assert (r.n, r.least, r.greatest) == (len(values), min(values), max(values))
+        assert abs(r.mean - sum(values) / len(values)) < 1e-9
 
 
 def test_approximate_counts_within_bounds(spark, tables_root):
@@ -78,3 +83,17 @@ def test_classifier_auc(spark, tables_root, scratch):
     assert len(rows) == unlabelled
     assert all(0.0 <= r.probability <= 1.0 and r.predicted == (r.probability >= 0.5) for r in rows)
     assert ml.load_classifier(os.path.join(scratch, "model")) is not None
+
+
+def test_pay_estimates(spark, tables_root, scratch):
+    postings = read_postings(spark, os.path.join(tables_root, "sf0.01"))
+    predictions, error = ml.predict_missing_pay(postings, os.path.join(scratch, "pay"))
+    assert error <= 0.29
+    rows = predictions.collect()
+    assert len(rows) == postings.count()
+    assert all(r.predicted > 0 and (r.annual is None) == (r.part == "missing") for r in rows)
+    parts = defaultdict(set)
+    for r in rows:
+        if r.annual is not None:
+            parts[r.id].add(r.part)
+    assert all(len(p) == 1 for p in parts.values())
