@@ -18,6 +18,8 @@ DISTINCT_RSD = 0.01
 SKETCH_LOG_SIZE = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Tokens that the sketch of frequent tokens follows: a count is off by far less than a thousandth of all tokens.
+TRACKED_TOKENS = 50_000
 
 
 def approx_distinct_postings_by_month(postings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -56,16 +58,15 @@ def approx_salary_quantiles(postings: DataFrame, accuracy: int = QUANTILE_ACCURA
     )
 
 
-def approx_top_tokens(postings: DataFrame, n: int = 100) -> DataFrame:
+def approx_top_tokens(postings: DataFrame, n: int = 100, tracked: int = TRACKED_TOKENS) -> DataFrame:
     """The ``n`` most frequent cleaned tokens over all postings with skills.
 
-    Counts are exact: a token count is a partial (map-side combined)
-    aggregate, so each map task ships one row per distinct token it saw, and
-    exact counts meet any error bound asked of an estimate.
+    A sketch follows ``tracked`` tokens at a time, so the vocabulary is never shuffled.
     """
-    with_skills = postings.filter(F.coalesce(F.size("skills") > 0, F.lit(False)))
+    with_skills = postings.filter(P.has_skills())
     terms = with_skills.select(
         F.explode(F.transform(tokenize(F.concat_ws(" ", "skills")), clean_term)).alias("term")
     ).filter(F.col("term") != "")
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
-    return counts.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(n)
+    top = terms.agg(F.expr(f"approx_top_k(term, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("term", "est_count").withColumn(
+        "est_count", F.col("est_count").cast("double")).orderBy(F.desc("est_count"), "term")

@@ -116,12 +116,8 @@ def fit_term_idf(postings: DataFrame, cutoff: str) -> DataFrame:
 
 
 def save_term_idf(idf_table: DataFrame, path: str) -> None:
-    """Save a fitted IDF table; N is kept in its own one-row table."""
-    idf_table.select("token", "df", "idf").write.mode("errorifexists").parquet(f"{path}/idf")
-    n = idf_table.sparkSession.createDataFrame([], "n_docs long")
-    idf_table.select("n_docs").unionByName(n).agg(F.coalesce(F.max("n_docs"), F.lit(0)).alias("n_docs")).write.mode(
-        "errorifexists"
-    ).parquet(f"{path}/meta")
+    """Save a fitted IDF table; each row also keeps the number of documents."""
+    idf_table.select("token", "df", "idf", "n_docs").write.mode("errorifexists").parquet(path)
 
 
 def score_new_postings(postings: DataFrame, dictionary: DataFrame, idf_path: str, cutoff: str) -> DataFrame:
@@ -131,10 +127,10 @@ def score_new_postings(postings: DataFrame, dictionary: DataFrame, idf_path: str
     idf(token); a token unseen in training gets ln((N + 1) / 1).
     """
     spark = postings.sparkSession
-    n_docs = spark.read.parquet(f"{idf_path}/meta").first()["n_docs"]
-    unseen = math.log(n_docs + 1)
+    saved = spark.read.parquet(idf_path)
+    unseen = math.log((saved.agg(F.max("n_docs")).first()[0] or 0) + 1)
     terms = dictionary_terms(dictionary)
-    fitted = spark.read.parquet(f"{idf_path}/idf").select("token", "idf")
+    fitted = saved.select("token", "idf")
     fitted = fitted.join(terms.withColumnRenamed("term", "_t"), clean_term("token") == F.col("_t"), "left_semi")
     docs = documents(postings.filter(F.col("feedMonth") >= cutoff), keep=("id", "feedMonth"), doc_key=True)
     docs = with_value_counts(docs.withColumn("_tokens", tokenize("sentence")), "_tokens", "_tf", "token", "tf")
