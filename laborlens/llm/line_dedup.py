@@ -91,9 +91,14 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A line goes if an equal line, or one within EDITS characters, stands before it: in a document with a
     smaller doc_id or further up in its own.  Spaces around lines do not count.  Blank lines stay and
-    count as neither.  Null and empty texts, and documents without doc_id, stay as they are.
+    count as neither.  Null and empty texts, and documents without doc_id, stay as they are.  Rows that repeat a
+    doc_id are copies of one document and end up alike.  The two counts replace columns of the same names.
     """
     ensure_checkpoint_dir(documents.sparkSession)
+    # Other columns travel in one struct, so that their names cannot clash with those used here.
+    columns = documents.columns
+    others = [F.col(f"`{c}`") for c in columns if c not in ("doc_id", "text")]
+    documents = documents.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
     # All joins by doc_id are one query, so that Spark can shuffle the texts once for all of them.
     known = documents.filter(F.col("doc_id").isNotNull())
     firsts = first_lines(known.select("doc_id", "text")).checkpoint()
@@ -116,7 +121,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
             "removed_lines": F.size("gone"),
             "kept_lines": F.size("filled") - F.size("gone"),
         })
-        .select(*documents.columns, "removed_lines", "kept_lines")
+        .select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c)
+                  for c in columns if c not in ("removed_lines", "kept_lines")], "removed_lines", "kept_lines")
     )
 
 

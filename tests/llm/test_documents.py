@@ -154,6 +154,18 @@ def test_lines_equal_brute_force(spark):
     assert all(r.text == "short" for r in got if r.doc_id is None)
 
 
+def test_lines_leave_other_columns_alone(spark):
+    names = ["filled", "gone", "near", "places", "place", "line", "others", "a.b"]  # some are also used inside
+    line = "a line that is long enough to be compared"
+    rows = [(*names, 1, line, 9), (*names, 2, line + "s\nnew", 9), (*names, None, line, 9)]
+    df = spark.createDataFrame(rows, [*names, "doc_id", "text", "kept_lines"])
+    got = remove_repeated_lines(df)
+    assert got.columns == [*names, "doc_id", "text", "removed_lines", "kept_lines"]
+    assert {tuple(r) for r in got.collect()} == {
+        (*names, 1, line, 0, 1), (*names, 2, "new", 1, 1), (*names, None, line, 0, 1)}
+    assert remove_repeated_lines(df.limit(0)).collect() == []
+
+
 def test_licences_are_found_with_their_place(spark):
     notices = list(TEMPLATES.items())
     rng = random.Random(4)
