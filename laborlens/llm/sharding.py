@@ -52,10 +52,11 @@ def assign_shards(rows: DataFrame, key: str, shards: Sequence[str], size: int =
     simple = [F.col(f"`{f.name}`") for f in rows.schema if f.dataType.typeName() not in ("map", "variant")]
     slot = F.pmod(F.when(F.col(key).isNull(), F.xxhash64(*simple)).otherwise(F.xxhash64(key)), F.lit(size))
     names = F.array(*[F.lit(name) for name in shards])
-    table = rows.sparkSession.createDataFrame(list(enumerate(fill_table(shards, size))), "_slot long, _shard int")
+    table = rows.sparkSession.createDataFrame(list(enumerate(fill_table(shards, size))), "slot long, owner int")
+    # The rows travel in a struct, so that their names cannot clash with the table's.
+    placed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), slot.alias("slot"))
     # The table has `size` rows whatever the input holds, which bounds the broadcast.
-    placed = rows.withColumn("_slot", slot).join(F.broadcast(table), "_slot")
-    return placed.withColumn("shard", F.get(names, F.col("_shard"))).drop("_slot", "_shard")
+    return placed.join(F.broadcast(table), "slot").select("row.*", F.get(names, F.col("owner")).alias("shard"))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 256) -> DataFrame:

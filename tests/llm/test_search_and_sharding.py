@@ -67,10 +67,10 @@ def test_bad_tables_are_refused(names, size):
 
 
 def test_rows_are_placed_by_key(spark):
-    rows = [(i % 500 if i % 3 else None, f"t{i}", "old", {"a": 1}) for i in range(3000)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, shard string, extra map<string,int>")
+    rows = [(i % 500 if i % 3 else None, f"t{i}", "old", {"a": 1}, 1) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, slot string, shard string, owner map<string,int>, row int")
     placed = assign_shards(df, "doc_id", [f"s{i}" for i in range(10)], 1009).collect()
-    assert len(placed) == 3000 and placed[0].__fields__ == ["doc_id", "text", "extra", "shard"]
+    assert len(placed) == 3000 and placed[0].__fields__ == ["doc_id", "slot", "owner", "row", "shard"]
     by_key = {}
     for r in placed:
         if r.doc_id is not None:
