@@ -10,10 +10,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def local_folder(application: str) -> str:
+    """A temporary folder for one application that runs without a cluster."""
+    return tempfile.mkdtemp(prefix="laborlens-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -21,8 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.conf.get("spark.master", "")):
-        root = tempfile.mkdtemp(prefix="laborlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = local_folder(spark.sparkContext.applicationId)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
