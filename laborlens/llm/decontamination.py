@@ -26,7 +26,7 @@ EDITS = 0.2  # edits allowed for each word of an item
 SAMPLED = 3  # steps of a walk that must agree
 AGREEMENT = 0.65  # share of steps in which windows with the edits allowed agree, at least on average
 RECALL = 0.99
-ITEM_CHARS = 20_000_000  # of benchmark text that is sent to every executor at once
+ITEM_CHARS = 5_000_000  # of benchmark text in one index; a worker needs about 12 bytes for each
 
 
 def walks(recall: float = RECALL) -> int:
@@ -57,7 +57,7 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, walk: int, sizes: list[int
 class ItemIndex:
     ids: list[int]
     items: list[np.ndarray]  # word hashes
-    tables: dict  # walk and window size: a filter, sorted keys, and the item and offset of each
+    tables: dict  # walk and window size: a filter of bits, sorted keys, and the item and offset of each
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]]) -> ItemIndex:
@@ -79,9 +79,10 @@ class ItemIndex:
             for walk in range(walks()):
                 keys = walk_keys(joined, begins[own] + offset, walk, [size])[size]
                 order = np.argsort(keys)[np.count_nonzero(keys == 0) :]
-                present = np.zeros(1 << max(12, (len(keys) * 100).bit_length()), bool)
+                present = np.zeros(1 << max(12, (len(keys) * 32).bit_length()), bool)
                 present[keys[order] & np.uint64(len(present) - 1)] = True
-                tables[walk, size] = present, keys[order], own[order], offset[order]
+                tables[walk, size] = (np.packbits(present, bitorder="little"), keys[order], own[order].astype(np.int32),
+                                      offset[order].astype(np.int8))
         return cls(ids, items, tables)
 
     def candidates(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -95,7 +96,8 @@ class ItemIndex:
         for walk in range(walks() if sizes else 0):
             for size, keys in walk_keys(hashes, at, walk, sizes).items():
                 present, sorted_keys, item, offset = self.tables[walk, size]
-                hit = np.flatnonzero(present[keys & np.uint64(len(present) - 1)])
+                bit = keys & np.uint64(8 * len(present) - 1)
+                hit = np.flatnonzero(present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1))
                 first, last = (np.searchsorted(sorted_keys, keys[hit], side) for side in ("left", "right"))
                 window = np.repeat(hit, last - first)
                 match = np.arange(len(window)) - np.repeat(np.cumsum(last - first) - last, last - first)
@@ -159,7 +161,7 @@ def benchmark_matches(benchmark: DataFrame, text: Column) -> Column:
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    groups = max(1, math.ceil(size / ITEM_CHARS))  # each small enough to send to every executor
+    groups = max(1, math.ceil(size / ITEM_CHARS))  # so that no single value sent to the workers is large
     kind = "array<struct<item_id:bigint,first_word:int,n_words:int,edits:int>>"
 
     def search(group: int) -> Column:
