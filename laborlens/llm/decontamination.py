@@ -1,14 +1,16 @@
 """Finding passages of benchmark items inside documents, also where a few words were changed.
 
-Documents and items are sequences of words.  A random walk reads a window and repeats or skips words
-by coin tosses that depend only on the word and the step; windows a few edits apart then agree in
-most steps (the CGK embedding).  Windows are looked up by a few sampled steps, with several
-independent walks, and what is found is confirmed by exact edit distance.
+Documents and items are sequences of words.  An item that may have so many edits is cut into one piece
+more: whatever the edits and wherever they are, they leave one piece as it was.  The pieces are looked up
+at every word of a document, and what is found is confirmed by exact edit distance, so no passage is missed.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,46 +20,25 @@ from pyspark.sql import functions as F
 
 from laborlens.llm.texts import mix, slices, words
 
-STRIDE = 8  # a document's windows begin at every eighth word, an item's at each of its first eight
-WINDOWS = (16, 8, 4)  # words; an item uses the largest that fits behind its first eight words
-LEAST_WORDS = WINDOWS[-1] + STRIDE - 1  # shorter items could be chance and take no part
+LEAST_WORDS = 11  # shorter items could be chance and take no part
 MOST_WORDS = 64  # longer items are looked for in parts
 EDITS = 0.2  # edits allowed for each word of an item
-SAMPLED = 3  # steps of a walk that must agree
-AGREEMENT = 0.65  # share of steps in which windows with the edits allowed agree, at least on average
-RECALL = 0.99
-ITEM_CHARS = 5_000_000  # of benchmark text in one index; a worker needs about 12 bytes for each
+ITEM_CHARS = 5_000_000  # of benchmark text in one index; a worker needs about 2.5 bytes for each
 
 
-def walks(recall: float = RECALL) -> int:
-    """Independent walks after which a window with the edits allowed is found with this probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED))
-
-
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, walk: int, sizes: list[int]) -> dict[int, np.ndarray]:
-    """For each window size, a key for the window at each start, from the sampled steps of one walk.
-
-    A walk that leaves its window before the last of them has the key 0.
-    """
-    # A walk reads a word in every other step, so these steps are spread over three quarters of a window.
-    steps = {size: set((np.arange(SAMPLED) * size // 2 + np.random.default_rng([walk, size]).integers(0, size // 2, SAMPLED)).tolist())
-             for size in sizes}
-    tosses = np.concatenate([(mix(hashes + np.uint64(walk + 1)) >> np.uint64(32)).astype(np.uint32), np.zeros(64, np.uint32)])
-    seen = np.concatenate([hashes, np.zeros(64, np.uint64)])
-    at, keys = starts.astype(np.int32), {size: np.zeros(len(starts), np.uint64) for size in sizes}
-    for step in range(1 + max(max(s) for s in steps.values())):
-        for size in sizes:
-            if step in steps[size]:
-                keys[size] = np.where(at < starts + size, mix(keys[size] + seen[at]), np.uint64(0))
-        at += ((tosses[at] >> np.uint32(step)) & np.uint32(1)).astype(np.int32)
-    return keys
+def run_keys(hashes: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each number of words up to ``most``, a key of that many words from each word on."""
+    padded, keys = np.concatenate([hashes, np.zeros(most, np.uint64)]), np.zeros(len(hashes), np.uint64)
+    for size in range(1, most + 1):
+        keys = mix(keys + padded[size - 1 : size - 1 + len(hashes)])
+        yield size, keys
 
 
 @dataclass
 class ItemIndex:
     ids: list[int]
     items: list[np.ndarray]  # word hashes
-    tables: dict  # walk and window size: a filter of bits, sorted keys, and the item and offset of each
+    tables: dict  # words in a piece: a filter of bits, sorted keys, and the item and offset of each
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]]) -> ItemIndex:
@@ -69,65 +50,74 @@ class ItemIndex:
                 if len(part) >= LEAST_WORDS:
                     ids.append(item)
                     items.append(part)
-        sizes = np.array([next(w for w in WINDOWS if len(i) >= w + STRIDE - 1) for i in items], np.int64)
         lengths = np.array([len(i) for i in items], np.int64)
-        begins = np.cumsum(lengths) - lengths
-        joined, tables = np.concatenate([np.zeros(0, np.uint64), *items]), {}
-        for size in sorted(set(sizes.tolist())):
-            own = np.repeat(np.flatnonzero(sizes == size), STRIDE)
-            offset = np.tile(np.arange(STRIDE), len(own) // STRIDE)
-            for walk in range(walks()):
-                keys = walk_keys(joined, begins[own] + offset, walk, [size])[size]
-                order = np.argsort(keys)[np.count_nonzero(keys == 0) :]
+        pieces = (EDITS * lengths).astype(np.int64) + 1
+        own = np.repeat(np.arange(len(items)), pieces)
+        piece = np.arange(len(own)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        offset, end = (lengths[own] * p // pieces[own] for p in (piece, piece + 1))
+        begin, size = (np.cumsum(lengths) - lengths)[own] + offset, end - offset
+        tables = {}
+        for length, keys in run_keys(np.concatenate([np.zeros(0, np.uint64), *items]), int(size.max(initial=0))):
+            chosen = np.flatnonzero(size == length)
+            if len(chosen):
+                chosen = chosen[np.argsort(keys[begin[chosen]])]
+                keys = keys[begin[chosen]]
                 present = np.zeros(1 << max(12, (len(keys) * 32).bit_length()), bool)
-                present[keys[order] & np.uint64(len(present) - 1)] = True
-                tables[walk, size] = (np.packbits(present, bitorder="little"), keys[order], own[order].astype(np.int32),
-                                      offset[order].astype(np.int8))
+                present[keys & np.uint64(len(present) - 1)] = True
+                tables[length] = np.packbits(present, bitorder="little"), keys, own[chosen].astype(np.int32), offset[chosen].astype(np.int8)
         return cls(ids, items, tables)
 
     def candidates(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct rows of text, item and the word at which the item would begin, in steps of STRIDE."""
-        counts = np.diff(starts)
-        windows = -(-counts // STRIDE)
-        text = np.repeat(np.arange(len(counts)), windows)
-        at = starts[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows))
-        sizes = sorted({size for _, size in self.tables})
+        """Distinct rows of text, item and the word at which the item would begin, by the pieces found."""
         found = [np.zeros((0, 3), np.int64)]
-        for walk in range(walks() if sizes else 0):
-            for size, keys in walk_keys(hashes, at, walk, sizes).items():
-                present, sorted_keys, item, offset = self.tables[walk, size]
-                bit = keys & np.uint64(8 * len(present) - 1)
-                hit = np.flatnonzero(present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1))
-                first, last = (np.searchsorted(sorted_keys, keys[hit], side) for side in ("left", "right"))
-                window = np.repeat(hit, last - first)
-                match = np.arange(len(window)) - np.repeat(np.cumsum(last - first) - last, last - first)
-                begin = at[window] - starts[text[window]] - offset[match]
-                found.append(np.column_stack([text[window], item[match], np.floor_divide(begin, STRIDE)]))
+        for size, keys in run_keys(hashes, max(self.tables, default=0)):
+            if size not in self.tables:
+                continue
+            present, sorted_keys, item, offset = self.tables[size]
+            bit = keys & np.uint64(8 * len(present) - 1)
+            hit = np.flatnonzero(present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1))
+            text = np.searchsorted(starts, hit, "right") - 1
+            inside = hit + size <= starts[text + 1]  # a piece does not cross from one text into the next
+            hit, text = hit[inside], text[inside]
+            first, last = (np.searchsorted(sorted_keys, keys[hit], side) for side in ("left", "right"))
+            match = np.arange((last - first).sum()) - np.repeat(np.cumsum(last - first) - last, last - first)
+            found.append(np.column_stack([np.repeat(text, last - first), item[match],
+                                          np.repeat(hit - starts[text], last - first) - offset[match]]))
         return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, every item found in it with where it stands, in words, and its edits."""
         hashes, _, _, starts = words(texts)
-        out: list[list[dict]] = [[] for _ in range(len(texts))]
+        places: dict[tuple[int, int], set[tuple[int, int, int]]] = defaultdict(set)
         for text, item, place in self.candidates(hashes, starts).tolist():
             wanted = self.items[item].tolist()
             most = int(EDITS * len(wanted))
-            begin = max(0, place * STRIDE - most)
-            part = hashes[starts[text] + begin : min(starts[text + 1], starts[text] + place * STRIDE + STRIDE + len(wanted) + most)].tolist()
+            begin = max(0, place - most)
+            part = hashes[starts[text] + begin : min(starts[text + 1], starts[text] + place + len(wanted) + most)].tolist()
             different = set(wanted)
             if len(different.intersection(part)) < len(different) - most:
                 continue  # more words are missing than there may be edits
             edits, end = best_match(wanted, part)
             if edits <= most:
                 _, size = best_match(wanted[::-1], part[:end][::-1])
-                found = {"item_id": self.ids[item], "first_word": begin + end - size, "n_words": size, "edits": edits}
-                same = [f for f in out[text] if f["item_id"] == found["item_id"] and f["first_word"] < begin + end
-                        and found["first_word"] < f["first_word"] + f["n_words"]]
-                if all(edits < f["edits"] for f in same):  # of overlapping places, the closest counts
-                    out[text] = [f for f in out[text] if f not in same] + [found]
+                places[text, self.ids[item]].add((edits, begin + end - size, begin + end))
+        out: list[list[dict]] = [[] for _ in range(len(texts))]
+        for (text, item_id), found in places.items():
+            out[text] += [{"item_id": item_id, "first_word": first, "n_words": end - first, "edits": edits}
+                          for edits, first, end in closest(found)]
         return out
 
 
+def closest(places: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Of places (edits, first word and end) that overlap, the one with the fewest edits; in the order of the text."""
+    kept: list[tuple[int, int, int]] = []
+    for place in sorted(places):
+        at = bisect(kept, place[1], key=lambda k: k[1])
+        if (at == 0 or kept[at - 1][2] <= place[1]) and (at == len(kept) or place[2] <= kept[at][1]):
+            kept.insert(at, place)
+    return kept
+
+
 def best_match(wanted: list[int], text: list[int]) -> tuple[int, int]:
     """Least edit distance between ``wanted`` and any stretch of ``text``, and where the first such stretch ends.
 

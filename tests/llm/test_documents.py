@@ -113,6 +113,32 @@ def test_benchmark_passages_are_found_despite_edits(spark):
     assert {i for i in range(clean, len(texts)) if got[i]} == {clean + 202}
 
 
+def test_benchmark_passages_with_every_edit_allowed_are_found(spark):
+    rng = random.Random(8)
+    items = [(i, sentence(rng, n)) for i, n in enumerate([11, 15, 24, 40, 59, 64, 65, 200])]
+    texts, wanted = [], []
+    for item, text in items:
+        own = text.split()
+        most = len(own) // 5
+        for before in range(16):  # words before the passage
+            changed = rng.sample(range(len(own)), most)
+            middle = rng.randrange(len(own) - most)
+            for planted in (
+                own[most:],  # the beginning is missing
+                own[:-most],
+                [f"x{i}" for i in range(most)] + own[most:],
+                own[:middle] + ["x"] * most + own[middle + most:],
+                [f"x{i}" if i in changed else w for i, w in enumerate(own)],
+                [w for i, w in enumerate(own) if i not in changed],
+                edited(rng, text, most).split(),
+            ):
+                texts.append(" ".join([sentence(rng, before), *planted, sentence(rng, 20)]))
+                wanted.append(item)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = frame(spark, enumerate(texts)).withColumn("found", benchmark_matches(benchmark, F.col("text"))).collect()
+    assert [{f.item_id for f in r.found} for r in sorted(found, key=lambda r: r.doc_id)] == [{item} for item in wanted]
+
+
 def test_edit_distance_within_a_text():
     rng = random.Random(1)
     for _ in range(300):
