@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from laborlens.llm.texts import mix, slices, words
 
-LEAST_WORDS = 11  # shorter items could be chance and take no part
+LEAST_WORDS = 11  # shorter items must stand unchanged: with edits, they could be chance
 MOST_WORDS = 64  # longer items are looked for in parts
 EDITS = 0.2  # edits allowed for each word of an item
 ITEM_CHARS = 5_000_000  # of benchmark text in one index; a worker needs about 2.5 bytes for each
@@ -38,6 +38,7 @@ def run_keys(hashes: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
 class ItemIndex:
     ids: list[int]
     items: list[np.ndarray]  # word hashes
+    most: list[int]  # edits allowed
     tables: dict  # words in a piece: a filter of bits, sorted keys, and the item and offset of each
 
     @classmethod
@@ -47,11 +48,11 @@ class ItemIndex:
         for (item, _), a, b in zip(rows, starts, starts[1:], strict=False):
             parts = math.ceil((b - a) / MOST_WORDS)
             for part in np.array_split(hashes[a:b], parts) if parts else []:
-                if len(part) >= LEAST_WORDS:
-                    ids.append(item)
-                    items.append(part)
+                ids.append(item)
+                items.append(part)
         lengths = np.array([len(i) for i in items], np.int64)
-        pieces = (EDITS * lengths).astype(np.int64) + 1
+        most = np.where(lengths < LEAST_WORDS, 0, EDITS * lengths).astype(np.int64)
+        pieces = most + 1
         own = np.repeat(np.arange(len(items)), pieces)
         piece = np.arange(len(own)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         offset, end = (lengths[own] * p // pieces[own] for p in (piece, piece + 1))
@@ -65,7 +66,7 @@ class ItemIndex:
                 present = np.zeros(1 << max(12, (len(keys) * 32).bit_length()), bool)
                 present[keys & np.uint64(len(present) - 1)] = True
                 tables[length] = np.packbits(present, bitorder="little"), keys, own[chosen].astype(np.int32), offset[chosen].astype(np.int8)
-        return cls(ids, items, tables)
+        return cls(ids, items, most.tolist(), tables)
 
     def candidates(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Distinct rows of text, item and the word at which the item would begin, by the pieces found."""
@@ -90,8 +91,7 @@ class ItemIndex:
         hashes, _, _, starts = words(texts)
         places: dict[tuple[int, int], set[tuple[int, int, int]]] = defaultdict(set)
         for text, item, place in self.candidates(hashes, starts).tolist():
-            wanted = self.items[item].tolist()
-            most = int(EDITS * len(wanted))
+            wanted, most = self.items[item].tolist(), self.most[item]
             begin = max(0, place - most)
             part = hashes[starts[text] + begin : min(starts[text + 1], starts[text] + place + len(wanted) + most)].tolist()
             different = set(wanted)
@@ -147,7 +147,8 @@ def benchmark_matches(benchmark: DataFrame, text: Column) -> Column:
 
     An item is found where its words stand with at most one edit for every five.  Words are runs of bytes other
     than ASCII white space, A-Z read as a-z.  Items over MOST_WORDS words are looked for in equal parts;
-    items under LEAST_WORDS words, without text or without item_id take no part.  A null text holds nothing.
+    items under LEAST_WORDS words must stand unchanged.  Items without words or without item_id take no part.
+    A null text holds nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0

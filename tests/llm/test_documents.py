@@ -139,6 +139,23 @@ def test_benchmark_passages_with_every_edit_allowed_are_found(spark):
     assert [{f.item_id for f in r.found} for r in sorted(found, key=lambda r: r.doc_id)] == [{item} for item in wanted]
 
 
+def test_short_benchmark_items_are_found_where_they_stand_unchanged(spark):
+    rng = random.Random(9)
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 11)]
+    texts, wanted = [], []
+    for n, text in items:
+        for before in range(9):
+            texts.append(" ".join([sentence(rng, before), text.upper(), sentence(rng, before % 3), text]))
+            wanted.append([(n, before, n, 0), (n, before + n + before % 3, n, 0)])
+        texts += [text.replace("w0", "x"), text[:-1], " ".join(text.split()[1:])]
+        wanted += [[], [], []]
+    texts += ["i2w0", "i2w1"]  # an item does not go from one text into the next
+    wanted += [[], []]
+    benchmark = spark.createDataFrame([*items, (20, " \n"), (21, "")], "item_id long, text string")
+    found = frame(spark, enumerate(texts)).withColumn("found", benchmark_matches(benchmark, F.col("text"))).collect()
+    assert [[tuple(f) for f in r.found] for r in sorted(found, key=lambda r: r.doc_id)] == wanted
+
+
 def test_edit_distance_within_a_text():
     rng = random.Random(1)
     for _ in range(300):
