@@ -18,11 +18,6 @@ from laborlens.sources import feed
 from laborlens.sources.tables import read_skill_terms, stream_table
 from laborlens.workspace import job_dir
 
-# How far behind the newest capture time window state is kept: feeds deliver
-# records up to three months after the month they were captured, so a record
-# can be about four months older than the newest one already seen.
-LATE_RECORD_DELAY = "130 days"
-
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Start a query that processes everything available, then stops."""
@@ -212,16 +207,17 @@ def stream_rank_skills(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ---------------------------------------------------------------- weekly skill counts
 
 def weekly_skill_counts_stream(postings: DataFrame, dictionary: DataFrame, out_dir: str,
-                               delay: str = LATE_RECORD_DELAY, compact_every: int = COMPACT_EVERY) -> None:
+                               compact_every: int = COMPACT_EVERY) -> None:
     """Per Monday-starting week of capture and term, documents mentioning it.
 
     Event time is capturedAt; windows start on Mondays (the epoch was a
-    Thursday, hence the 4-day offset) and their state is kept ``delay``
-    behind the newest capture, so late deliveries still count in their week.
+    Thursday, hence the 4-day offset).  Their state, one count per week and
+    term, is kept for good: files may come in any order, and a row counts in
+    its week however late it arrives.
     Each batch writes the windows it updated; every ``compact_every`` batches
     the table is folded into a new base snapshot.
     """
-    docs = documents(postings.withWatermark("capturedAt", delay), keep=("capturedAt",))
+    docs = documents(postings, keep=("capturedAt",))
     mentions = document_mentions(docs, dictionary, keep=("capturedAt",))
     counts = mentions.groupBy(F.window("capturedAt", "7 days", "7 days", "4 days"), "term").agg(
         F.count(F.lit(1)).alias("postings")

@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from laborlens.functions.postings import week_start
 from laborlens.operators import market
-from laborlens.operators.postings import late_postings
+from laborlens.operators.postings import documents, late_postings
+from laborlens.operators.skills import document_mentions
 from laborlens.plans import feeds, labor, ranking
 from laborlens.plans.feeds import latest_per_id
 from laborlens.plans.ranking import rank_skills_per_term
@@ -30,6 +32,11 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def _weekly_counts(postings, dictionary):
+    docs = documents(postings.withColumn("week_start", week_start("capturedAt")), keep=("week_start",))
+    return document_mentions(docs, dictionary, keep=("week_start",)).groupBy("week_start", "term").count()
+
+
 @pytest.fixture(scope="module")
 def tables(tables_root):
     return os.path.join(tables_root, "sf0.001")
@@ -86,13 +93,18 @@ def test_weekly_counts_stream_keeps_late_rows(spark, tables, postings, months, s
     jobs.weekly_skill_counts_stream(_stream(spark, src, POSTINGS_SCHEMA), dictionary, out, compact_every=5)
     assert spark.read.parquet(os.path.join(out, "_bases")).count() == len(months) // 5
     got = jobs.weekly_counts_table(spark, out).collect()
-    from laborlens.functions.postings import week_start
-    from laborlens.operators.postings import documents
-    from laborlens.operators.skills import document_mentions
+    assert not differences(got, _weekly_counts(postings, dictionary).collect())
 
-    docs = documents(postings.withColumn("week_start", week_start("capturedAt")), keep=("week_start",))
-    expected = document_mentions(docs, dictionary, keep=("week_start",)).groupBy("week_start", "term").count()
-    assert not differences(got, expected.collect())
+
+def test_weekly_counts_do_not_depend_on_the_order_of_files(spark, tables, postings, months, scratch):
+    dictionary = read_skill_terms(spark, tables)
+    dictionary.write.parquet(f"{scratch}/skill_terms.parquet")
+    for i in range(3):  # the newest months come first
+        part = postings.filter(F.col("feedMonth").isin(months[::-1][i * len(months) // 3 : (i + 1) * len(months) // 3]))
+        part.coalesce(1).write.parquet(f"{scratch}/postings.parquet/part={i}")
+    got = jobs.stream_weekly_skill_counts(spark, scratch, os.path.join(scratch, "out"), max_files_per_trigger=1)
+    assert spark.read.parquet(os.path.join(scratch, "out", "updates")).select("batch").distinct().count() == 3
+    assert not differences(got.collect(), _weekly_counts(postings, dictionary).collect())
 
 
 def test_feed_ingest_stream_once_per_line(spark, tables, scratch):
