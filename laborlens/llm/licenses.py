@@ -1,7 +1,7 @@
 """Finding licence notices inside documents.
 
-Templates and documents are reduced to selected fingerprints of word triples (winnowing).  An inverted
-index of the templates' fingerprints picks candidates, and an alignment within a band around
+Templates and documents are reduced to selected fingerprints of word triples (winnowing); for short templates,
+every pair of words counts.  An inverted index of the templates' fingerprints picks candidates, and an alignment within a band around
 the place where they meet tells how much of the template is there, and where.
 """
 
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from laborlens.llm.texts import mix, slices, utf8, words
 
-GRAM = 3  # words in a fingerprint
-WINDOW = 3  # of so many neighbouring fingerprints the least is kept: a shared run of five words is always found
+#: Words in a fingerprint, and of how many neighbouring ones the least is kept.  A template over SHORT words with a fifth of
+#: them changed still has a run of four words, which LONG_PRINTS always find; a shorter one may have only a run of two.
+LONG_PRINTS, SHORT_PRINTS = (3, 2), (2, 1)
+SHORT = 15
 BAND = 8  # words by which the alignment may drift
 COVERAGE = 0.8  # share of a template's words that must be matched
 
@@ -57,24 +59,24 @@ TEMPLATES = {
 }
 
 
-def fingerprints(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fingerprints(hashes: np.ndarray, starts: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Selected fingerprints of all texts and the word at which each begins."""
-    count = len(hashes) - GRAM + 1
+    count = len(hashes) - gram + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     grams = np.zeros(count, np.uint64)
-    for i in range(GRAM):
+    for i in range(gram):
         grams = mix(grams + hashes[i : i + count])
     inside = np.ones(count, bool)
-    for i in range(1, GRAM):  # a fingerprint does not cross from one text into the next
+    for i in range(1, gram):  # a fingerprint does not cross from one text into the next
         border = starts[1:-1] - i
         inside[border[(border >= 0) & (border < count)]] = False
     none = np.uint64(2**64 - 1)
     grams[~inside] = none
-    padded = np.concatenate([np.full(WINDOW - 1, none), grams, np.full(WINDOW - 1, none)])
-    least = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(axis=1)
+    padded = np.concatenate([np.full(window - 1, none), grams, np.full(window - 1, none)])
+    least = np.lib.stride_tricks.sliding_window_view(padded, window).min(axis=1)
     chosen = np.zeros(count, bool)
-    for i in range(WINDOW):
+    for i in range(window):
         chosen |= grams == least[i : i + count]
     at = np.flatnonzero(chosen & inside)
     return grams[at], at
@@ -111,24 +113,28 @@ def licence_matches(text: Column, templates: Mapping[str, str] = TEMPLATES) -> C
     names = list(templates)
     hashes, _, _, starts = words(pa.array(list(templates.values()), pa.string()))
     notices = [hashes[a:b].tolist() for a, b in zip(starts, starts[1:], strict=False)]
-    prints, at = fingerprints(hashes, starts)
-    index = defaultdict(list)
-    owner = np.searchsorted(starts, at, "right") - 1
-    for value, notice, place in zip(prints.tolist(), owner.tolist(), (at - starts[owner]).tolist(), strict=True):
-        index[value].append((notice, place))
-    known = np.array(sorted(index), np.uint64)
+    indexes = []
+    for kind in (LONG_PRINTS, SHORT_PRINTS):
+        prints, at = fingerprints(hashes, starts, *kind)
+        index = defaultdict(list)
+        owner = np.searchsorted(starts, at, "right") - 1
+        for value, notice, place in zip(prints.tolist(), owner.tolist(), (at - starts[owner]).tolist(), strict=True):
+            if (len(notices[notice]) <= SHORT) == (kind == SHORT_PRINTS):
+                index[value].append((notice, place))
+        indexes.append((kind, index, np.array(sorted(index), np.uint64)))
     fields = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
 
     def found_in(part: pa.Array) -> list[list[dict]]:
         data, begins = utf8(part)
         hashes, first, end, starts = words(part)
-        prints, at = fingerprints(hashes, starts)
-        hit = np.isin(prints, known)
         shifts = defaultdict(set)
-        for value, word in zip(prints[hit].tolist(), at[hit].tolist(), strict=True):
-            row = int(np.searchsorted(starts, word, "right")) - 1
-            for notice, place in index[value]:
-                shifts[row, notice].add(word - int(starts[row]) - place)
+        for kind, index, known in indexes:
+            prints, at = fingerprints(hashes, starts, *kind)
+            hit = np.isin(prints, known)
+            for value, word in zip(prints[hit].tolist(), at[hit].tolist(), strict=True):
+                row = int(np.searchsorted(starts, word, "right")) - 1
+                for notice, place in index[value]:
+                    shifts[row, notice].add(word - int(starts[row]) - place)
         out: list[list[dict]] = [[] for _ in range(len(part))]
         for (row, notice), places in shifts.items():
             last = None

@@ -231,6 +231,20 @@ def test_licences_are_found_with_their_place(spark):
             assert not names
 
 
+def test_short_licence_notices_are_found_with_any_word_changed(spark):
+    rng = random.Random(10)
+    texts, wanted = [], []
+    for name, text in TEMPLATES.items():
+        own = text.split()
+        for at in range(len(own) if len(own) <= 15 else 0):
+            for _ in range(5):
+                texts.append(" ".join([sentence(rng, 5), *own[:at], "changed", *own[at + 1:], sentence(rng, 5)]))
+                wanted.append(name)
+    got = frame(spark, enumerate(texts)).withColumn("found", licence_matches(F.col("text"))).collect()
+    missed = [texts[r.doc_id] for r in got if wanted[r.doc_id] not in {f.license for f in r.found}]
+    assert len(texts) == 205 and not missed, len(missed)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     words = [f"{a}{b}{c}" for a in ("the", "on", "in") for b in ("re", "st", "al") for c in ("ing", "ed", "er", "")]
