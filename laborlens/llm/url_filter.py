@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from laborlens.workspace import ensure_checkpoint_dir
 #: Host, path and verdict.  A rule fits the host and its subdomains, on paths that begin with its path.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
-DEPTH = 4  # path segments that templates tell apart; what follows is one wildcard
 BRANCHES = 20  # a place with more different values is variable
 PRIOR, WEIGHT = 0.8, 5.0  # share of good pages that a template starts from, worth so many labelled pages
 LEAST_GOOD = 0.5  # templates below this share are blocked
@@ -50,19 +51,19 @@ def path_templates(pages: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(pages.sparkSession)
     parts = F.filter(F.split("path", "/"), lambda part: part != "")
     pages = pages.withColumns({"_parts": parts, "parent": F.lit(""), "template": F.lit("")})
-    for depth in range(DEPTH):
+    done = []
+    for depth in count():
+        done.append(pages.filter(F.size("_parts") <= depth))
+        pages = pages.filter(F.size("_parts") > depth)
+        if pages.isEmpty():
+            return reduce(DataFrame.union, done).drop("_parts")
         part = F.get("_parts", F.lit(depth))
         places = pages.groupBy("host", "template").agg((F.approx_count_distinct(part) > BRANCHES).alias("_varies"))
         step = F.when(F.col("_varies"), "*").otherwise(part)
-        pages = pages.join(places, ["host", "template"]).withColumns({
-            "parent": F.when(part.isNull(), F.col("parent")).otherwise(F.col("template")),
-            "template": F.when(part.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), step)),
-        }).drop("_varies").checkpoint()  # the next step reads this one twice
-    deeper = F.size("_parts") > DEPTH
-    return pages.withColumns({
-        "parent": F.when(deeper, F.col("template")).otherwise(F.col("parent")),
-        "template": F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template")),
-    }).drop("_parts")
+        pages = pages.join(places, ["host", "template"]).select(
+            *[c for c in pages.columns if c not in ("parent", "template")], F.col("template").alias("parent"),
+            F.concat("template", F.lit("/"), step).alias("template"),
+        ).checkpoint()  # the next step reads this one several times
 
 
 def template_purity(pages: DataFrame) -> DataFrame:

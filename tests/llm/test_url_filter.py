@@ -38,8 +38,14 @@ def test_templates_learn_from_labels(spark):
            ("http://h.com/ads/1/go/a/b/c/d/e", None)]
     got = judged(spark, bad + good + few + new)
     assert [r.verdict for r in got[-4:]] == ["block", "allow", "allow", "allow"]
-    assert got[0].template == "/ads/*/go" and got[-1].template == "/ads/*/go/a/**"
+    assert got[0].template == "/ads/*/go" and got[-1].template == "/ads/*/go/a/b/c/d/e"
 
 
 def test_no_pages(spark):
     assert judged(spark, []) == []
+
+
+def test_branches_deep_in_a_path_are_judged_apart(spark):
+    rows = [(i, f"http://a.example/2024/05/12/x/{'news' if i % 2 else 'spam'}/a/b", i % 2 == 1) for i in range(200)]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string, good boolean"), []).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: "allow" if good else "block" for i, _, good in rows}
