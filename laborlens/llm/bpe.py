@@ -125,16 +125,16 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
     space and separates digits.  Control tokens written out in a text count as such.  A null text has no tokens.
     """
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode_all(texts: pa.Array) -> pa.Array:
         run = encoder(tokenizer).encode
         return token_lists([ids for part in slices(texts) for ids in run([t or "" for t in part.to_pylist()])])
 
-    @F.arrow_udf("array<int>")
-    def join(pieces: pa.Array) -> pa.Array:
+    def join_all(pieces: pa.Array) -> pa.Array:
         run = encoder(tokenizer).join_all
         return token_lists([run([(p["piece"], np.array(p["ids"], np.int32)) for p in row.as_py()]) for row in pieces])
 
+    # Spark merges a deterministic function into each later use of its result, and so would encode once for every use.
+    encode, join = (F.arrow_udf(f, "array<int>").asNondeterministic() for f in (encode_all, join_all))
     documents = documents.drop("ids")
     is_long = F.coalesce(F.char_length("text") > PIECE, F.lit(False))
     short = documents.filter(~is_long).withColumn("ids", encode("text"))

@@ -73,3 +73,11 @@ def test_documents_encode_as_the_library_does(spark, monkeypatch):
     digests = bpe.token_digests(bpe.encode_texts(df, FILE), FILE)
     assert digests.filter(F.col("n_tokens") == 0).count() == 3
     assert bpe.encode_texts(df.limit(0), FILE).collect() == []
+
+
+def test_each_text_is_encoded_once(spark):
+    df = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    digests = bpe.token_digests(bpe.encode_texts(df, FILE), FILE)
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"ArrowEvalPython \[([^\]]*)", plan)
+    assert sorted(step.split("(")[0] for step in steps) == ["decode", "decode", "encode_all", "encode_all", "join_all"]
