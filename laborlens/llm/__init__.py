@@ -13,4 +13,7 @@ applies it to a folder of tables:
   licenses          finds licence texts inside documents
   bpe               byte-pair encoding and decoding
   sharding          assigns rows to shards by a lookup table
+  collocations      phrases whose words stand together more often than by chance
+  resampling        draws documents that resemble a target collection
+  hash_forest       approximate nearest neighbours from a forest of hash prefixes
 """

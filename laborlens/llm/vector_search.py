@@ -27,9 +27,9 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.coalesce(bad, F.lit(True))
 
 
-def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
-    lists = column.combine_chunks()
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     out = np.zeros((len(lists), width))
     out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
