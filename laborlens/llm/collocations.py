@@ -29,7 +29,7 @@ LEAST_COUNT = 100
 RANKED = 1 << 18  # runs of each level that have a rank
 TILE = 1024  # ranks along each side of a tile
 FIELD_BITS = 1 << 26  # for runs that may be frequent; 8 MB for each level
-HELD = 4_000_000  # pairs that a task holds before it counts them
+HELD = 2_000_000  # pairs that a task holds before it counts them
 
 BREAKS = b".,;:!?\n\v\f\r"  # between pieces; no phrase crosses them
 SEPARATORS = np.isin(np.arange(256), list(BREAKS + b" \t"))
@@ -236,8 +236,11 @@ def phrases(documents: DataFrame, least: int = LEAST_COUNT, top: int = 2000) ->
         cuts, weakest = weakest_cut(words)
         part = own.join(totals, "lang").withColumn("cuts", cuts).withColumn("cut", weakest).select("lang", "phrase", "n", "total", "cut.*")
         scored = part if scored is None else scored.unionByName(part)
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"), "phrase")
-    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).select(
+    # The best of each language are the best of the best of its parts, so that no task sorts a whole language.
+    order = F.desc("score"), F.desc("n"), "phrase"
+    some, best = (Window.partitionBy("lang", *part).orderBy(*order) for part in ([F.pmod(F.xxhash64("phrase"), F.lit(64))], []))
+    some_best = scored.withColumn("rank", F.row_number().over(some)).filter(F.col("rank") <= top)
+    return some_best.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "l", "r", F.col("total").alias("n"), "score")
 
 
