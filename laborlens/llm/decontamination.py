@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from laborlens.llm.texts import mix, slices, words
 
-LEAST_WORDS = 11  # shorter items must stand unchanged: with edits, they could be chance
+MARKS = 256  # bits that show which words a stretch of text may hold
+HITS = 20_000  # pieces found that are looked at together
 MOST_WORDS = 64  # longer items are looked for in parts
 EDITS = 0.2  # edits allowed for each word of an item
 ITEM_CHARS = 5_000_000  # of benchmark text in one index; a worker needs about 2.5 bytes for each
@@ -34,11 +35,34 @@ def run_keys(hashes: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
         yield size, keys
 
 
+def blocks(counts: np.ndarray) -> list[slice]:
+    """Runs of rows that add up to about HITS, or single rows."""
+    part = np.cumsum(counts) // HITS
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    return [slice(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(counts)], strict=True) if b > a]
+
+
+def marks(hashes: np.ndarray) -> np.ndarray:
+    """One of MARKS bits for each word, in rows of 64 bits each."""
+    out = np.zeros((len(hashes), MARKS // 64), np.uint64)
+    out[np.arange(len(hashes)), (hashes >> np.uint64(32)) % np.uint64(MARKS // 64)] = np.uint64(1) << (hashes & np.uint64(63))
+    return out
+
+
+def joint_marks(own: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The marks of all words from ``first`` to ``end``, for each of these stretches."""
+    size = end - first
+    row = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+    return np.bitwise_or.reduceat(own[row], np.cumsum(size) - size) if len(size) else own[:0]
+
+
 @dataclass
 class ItemIndex:
     ids: list[int]
     items: list[np.ndarray]  # word hashes
-    most: list[int]  # edits allowed
+    sizes: np.ndarray  # in words
+    most: np.ndarray  # edits allowed
+    marks: np.ndarray  # of all words of an item
     tables: dict  # words in a piece: a filter of bits, sorted keys, and the item and offset of each
 
     @classmethod
@@ -51,7 +75,7 @@ class ItemIndex:
                 ids.append(item)
                 items.append(part)
         lengths = np.array([len(i) for i in items], np.int64)
-        most = np.where(lengths < LEAST_WORDS, 0, EDITS * lengths).astype(np.int64)
+        most = lengths * 100 // round(100 / EDITS)
         pieces = most + 1
         own = np.repeat(np.arange(len(items)), pieces)
         piece = np.arange(len(own)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -66,11 +90,16 @@ class ItemIndex:
                 present = np.zeros(1 << max(12, (len(keys) * 32).bit_length()), bool)
                 present[keys & np.uint64(len(present) - 1)] = True
                 tables[length] = np.packbits(present, bitorder="little"), keys, own[chosen].astype(np.int32), offset[chosen].astype(np.int8)
-        return cls(ids, items, most.tolist(), tables)
+        own = marks(np.concatenate([np.zeros(0, np.uint64), *items]))
+        return cls(ids, items, lengths, most, joint_marks(own, np.cumsum(lengths) - lengths, np.cumsum(lengths)), tables)
 
     def candidates(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct rows of text, item and the word at which the item would begin, by the pieces found."""
+        """Distinct rows of text, item and the word at which the item would begin, by the pieces found.
+
+        Many items may share a piece; those whose marks show more words missing than there may be edits are left out.
+        """
         found = [np.zeros((0, 3), np.int64)]
+        own = marks(hashes)
         for size, keys in run_keys(hashes, max(self.tables, default=0)):
             if size not in self.tables:
                 continue
@@ -81,17 +110,30 @@ class ItemIndex:
             inside = hit + size <= starts[text + 1]  # a piece does not cross from one text into the next
             hit, text = hit[inside], text[inside]
             first, last = (np.searchsorted(sorted_keys, keys[hit], side) for side in ("left", "right"))
-            match = np.arange((last - first).sum()) - np.repeat(np.cumsum(last - first) - last, last - first)
-            found.append(np.column_stack([np.repeat(text, last - first), item[match],
-                                          np.repeat(hit - starts[text], last - first) - offset[match]]))
+            for at in blocks(last - first):
+                count = (last - first)[at]
+                match = np.arange(count.sum()) - np.repeat(np.cumsum(count) - last[at], count)
+                row, place = np.repeat(text[at], count), np.repeat(hit[at], count) - offset[match]
+                likely = self.have_words(own, starts, row, item[match], place)
+                found.append(np.column_stack([row, item[match], place - starts[row]])[likely])
         return np.unique(np.concatenate(found), axis=0)
 
+    def have_words(self, own: np.ndarray, starts: np.ndarray, text: np.ndarray, item: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Whether a text has enough of an item's marks around a place; many items at one place are compared with one stretch."""
+        size, most = self.sizes[item], self.most[item]
+        stretch = (place + MOST_WORDS + text * MOST_WORDS) * (2 * MOST_WORDS) + size  # texts apart, as an item may begin before its text
+        _, at, same = np.unique(stretch, return_index=True, return_inverse=True)
+        first = np.maximum(place - most, starts[text])[at]
+        end = np.minimum(place + size + most, starts[text + 1])[at]
+        there = joint_marks(own, first, end)
+        return np.bitwise_count(self.marks[item] & ~there[same]).sum(axis=1, dtype=np.int64) <= most
+
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, every item found in it with where it stands, in words, and its edits."""
         hashes, _, _, starts = words(texts)
         places: dict[tuple[int, int], set[tuple[int, int, int]]] = defaultdict(set)
         for text, item, place in self.candidates(hashes, starts).tolist():
-            wanted, most = self.items[item].tolist(), self.most[item]
+            wanted, most = self.items[item].tolist(), int(self.most[item])
             begin = max(0, place - most)
             part = hashes[starts[text] + begin : min(starts[text + 1], starts[text] + place + len(wanted) + most)].tolist()
             different = set(wanted)
@@ -146,9 +188,9 @@ def benchmark_matches(benchmark: DataFrame, text: Column) -> Column:
     """The items of ``benchmark`` (item_id, text) found in a text: item_id, first_word, n_words and edits of each.
 
     An item is found where its words stand with at most one edit for every five.  Words are runs of bytes other
-    than ASCII white space, A-Z read as a-z.  Items over MOST_WORDS words are looked for in equal parts;
-    items under LEAST_WORDS words must stand unchanged.  Items without words or without item_id take no part.
-    A null text holds nothing.
+    than ASCII white space, A-Z read as a-z.  Items over MOST_WORDS words are looked for in equal parts.
+    Short items with an edit can be chance: ``edits`` tells them apart.  Items without words or without item_id take
+    no part; repeated items are found once for each item_id.  A null text, or an empty benchmark, gives nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0

@@ -98,7 +98,7 @@ def test_signature_chunks_find_every_pair_within_the_threshold():
 def test_benchmark_passages_are_found_despite_edits(spark):
     rng = random.Random(5)
     items = [(i, sentence(rng, n)) for i, n in enumerate([11, 15, 22, 23, 40, 59, 64, 200])]
-    benchmark = spark.createDataFrame([*items, (90, "too short"), (91, None), (None, sentence(rng, 20)), (92, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items, (90, "too short to be chance"), (91, None), (None, sentence(rng, 20)), (92, "")], "item_id long, text string")
     texts, wanted = [], {}
     for copy in range(20):
         for item, text in items:
@@ -139,21 +139,35 @@ def test_benchmark_passages_with_every_edit_allowed_are_found(spark):
     assert [{f.item_id for f in r.found} for r in sorted(found, key=lambda r: r.doc_id)] == [{item} for item in wanted]
 
 
-def test_short_benchmark_items_are_found_where_they_stand_unchanged(spark):
+def test_items_of_all_lengths_may_have_one_edit_in_five_words(spark):
     rng = random.Random(9)
-    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 11)]
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 13)]
     texts, wanted = [], []
     for n, text in items:
-        for before in range(9):
+        own = text.split()
+        for before in range(5):
             texts.append(" ".join([sentence(rng, before), text.upper(), sentence(rng, before % 3), text]))
-            wanted.append([(n, before, n, 0), (n, before + n + before % 3, n, 0)])
-        texts += [text.replace("w0", "x"), text[:-1], " ".join(text.split()[1:])]
-        wanted += [[], [], []]
+            wanted.append([(n, 0), (n, 0)])
+        for edits in (n // 5, n // 5 + 1):
+            changed = rng.sample(range(n), min(n, edits))
+            texts.append(" ".join(["before", *(f"x{i}" if i in changed else w for i, w in enumerate(own)), "after"]))
+            wanted.append([(n, edits)] if edits <= n // 5 else [])
     texts += ["i2w0", "i2w1"]  # an item does not go from one text into the next
     wanted += [[], []]
     benchmark = spark.createDataFrame([*items, (20, " \n"), (21, "")], "item_id long, text string")
     found = frame(spark, enumerate(texts)).withColumn("found", benchmark_matches(benchmark, F.col("text"))).collect()
-    assert [[tuple(f) for f in r.found] for r in sorted(found, key=lambda r: r.doc_id)] == wanted
+    assert [[(f.item_id, f.edits) for f in r.found] for r in sorted(found, key=lambda r: r.doc_id)] == wanted
+
+
+def test_items_with_a_common_beginning_and_repeated_items(spark):
+    rng = random.Random(12)
+    head = "which of the following is the "
+    items = [(i, head + sentence(rng, 20)) for i in range(3000)]
+    df = frame(spark, [(0, " ".join(head + sentence(rng, 25) for _ in range(50))), (1, f"{head}{items[7][1]} x"), (2, None)])
+    benchmark = spark.createDataFrame([*items, items[7], (9000, items[7][1])], "item_id long, text string")
+    got = {r.doc_id: [f.item_id for f in r.found] for r in df.withColumn("found", benchmark_matches(benchmark, F.col("text"))).collect()}
+    assert got == {0: [], 1: [7, 9000], 2: []}
+    assert df.select(F.size(benchmark_matches(benchmark.limit(0), F.col("text"))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
 def test_edit_distance_within_a_text():
