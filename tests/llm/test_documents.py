@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -223,40 +224,48 @@ def test_lines_leave_other_columns_alone(spark):
     assert remove_repeated_lines(df.limit(0)).collect() == []
 
 
+def licences_in(spark, texts):
+    found = frame(spark, enumerate(texts)).withColumn("found", licence_matches(F.col("text"))).collect()
+    return [[f.license for f in r.found] for r in sorted(found, key=lambda r: r.doc_id)]
+
+
 def test_licences_are_found_with_their_place(spark):
-    notices = list(TEMPLATES.items())
+    notices = [(name, " ".join(re.sub("[{}]", "", text).split())) for name, text in TEMPLATES.items()]
     rng = random.Random(4)
-    texts = []
-    for name, text in notices:
-        own = " ".join(text.split())
-        texts.append(f"é {sentence(rng, 30)}\n{own} {sentence(rng, 30)}")
-        texts.append(f"{sentence(rng, 9)} {edited(rng, own, len(own.split()) // 20)}")
-    texts += ["", None, "License", sentence(rng, 5000), notices[1][1] * 2]
+    texts = [f"é {sentence(rng, 30)}\n{text} {sentence(rng, 30)}" for _, text in notices]
     got = frame(spark, enumerate(texts)).withColumn("found", licence_matches(F.col("text"))).collect()
     for r in got:
-        names = {f.license for f in r.found}
-        if r.doc_id < 2 * len(notices):
-            name, text = notices[r.doc_id // 2]
-            assert name in names
-            place = next(f for f in r.found if f.license == name)
-            if r.doc_id % 2 == 0:
-                assert r.text[place.start:place.end] == " ".join(text.split()) and place.coverage == 1
-        elif r.doc_id < len(texts) - 1:
-            assert not names
-
-
-def test_short_licence_notices_are_found_with_any_word_changed(spark):
+        (name, text), (place,) = notices[r.doc_id], r.found
+        assert (place.license, place.coverage, r.text[place.start : place.end]) == (name, 1, text.rstrip("./"))
+    twice = notices[1][1]
+    assert licences_in(spark, ["", None, "License", sentence(rng, 5000), f"{twice} {twice}", twice, twice]) == [
+        [], [], [], [], [notices[1][0]] * 2, [notices[1][0]], [notices[1][0]]]
+
+
+def test_licences_with_other_words_changed(spark):
     rng = random.Random(10)
     texts, wanted = [], []
     for name, text in TEMPLATES.items():
-        own = text.split()
-        for at in range(len(own) if len(own) <= 15 else 0):
-            for _ in range(5):
-                texts.append(" ".join([sentence(rng, 5), *own[:at], "changed", *own[at + 1:], sentence(rng, 5)]))
-                wanted.append(name)
-    got = frame(spark, enumerate(texts)).withColumn("found", licence_matches(F.col("text"))).collect()
-    missed = [texts[r.doc_id] for r in got if wanted[r.doc_id] not in {f.license for f in r.found}]
-    assert len(texts) == 205 and not missed, len(missed)
+        own = re.sub(r"(?s)\{.*?\}", lambda m: m[0].replace(" ", "~"), " ".join(text.split())).split()
+        free = [i for i, word in enumerate(own) if "{" not in word]
+        for _ in range(5):
+            changed = rng.sample(free, len(text.split()) // 20 or 1)
+            words = [f"x{i}" if i in changed else w for i, w in enumerate(own)]
+            texts.append(f"{sentence(rng, 9)} {re.sub('[{}]', '', ' '.join(words)).replace('~', ' ')} {sentence(rng, 5)}")
+            wanted.append([name])
+    assert licences_in(spark, texts) == wanted
+
+
+def test_other_licences_are_not_misreported(spark):
+    texts = {
+        "Released under the BSD License.": ["BSD mention"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0 mention"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0 mention"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 4.0 International License.": [],
+        "Licensed under the Educational Community License, Version 2.0.": [],
+        "Released under the Zed License.": [],
+    }
+    assert licences_in(spark, texts) == list(texts.values())
 
 
 def test_quality_on_held_out_texts(spark):
