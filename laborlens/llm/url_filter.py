@@ -1,18 +1,16 @@
 """Allowing or blocking page addresses by fixed rules and by learned path templates.
 
 Each host's paths form a tree of segments.  Where a place in the tree takes many different values,
-they become one wildcard.  Sibling branches whose labelled pages do not differ by more than chance
-are judged together, and a template is blocked when its smoothed share of good pages is too low.
+the rare ones become one wildcard; frequent ones are sections of their own.  Sibling branches whose labelled pages do
+not differ by more than chance are judged together, and a template is blocked when its smoothed share of good pages is too low.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.workspace import ensure_checkpoint_dir
@@ -20,7 +18,9 @@ from laborlens.workspace import ensure_checkpoint_dir
 #: Host, path and verdict.  A rule fits the host and its subdomains, on paths that begin with its path.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
-BRANCHES = 20  # a place with more different values is variable
+BRANCHES = 20  # a place with more different values is variable,
+FREQUENT = 10  # and its values with fewer pages than this become a wildcard
+PARTS = 16  # over which the values of one place are spread
 PRIOR, WEIGHT = 0.8, 5.0  # share of good pages that a template starts from, worth so many labelled pages
 LEAST_GOOD = 0.5  # templates below this share are blocked
 SIGNIFICANT = 1.96  # standard errors by which a branch must differ from its siblings to be judged alone
@@ -46,58 +46,65 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
-def path_templates(pages: DataFrame) -> DataFrame:
-    """``pages`` (with host and path) and the columns ``parent`` and ``template`` of their path."""
-    ensure_checkpoint_dir(pages.sparkSession)
+def path_templates(paths: DataFrame) -> DataFrame:
+    """``paths`` (host, path and pages, their number; each path once) and the columns ``parent`` and ``template``.
+
+    All places of all paths are looked at together.  A wildcard joins the places below it, which may then turn out
+    variable too, so there is one round for each wildcard that a path has, however deep it is.
+    """
+    ensure_checkpoint_dir(paths.sparkSession)
     parts = F.filter(F.split("path", "/"), lambda part: part != "")
-    pages = pages.withColumns({"_parts": parts, "parent": F.lit(""), "template": F.lit("")})
-    done = []
-    for depth in count():
-        done.append(pages.filter(F.size("_parts") <= depth))
-        pages = pages.filter(F.size("_parts") > depth)
-        if pages.isEmpty():
-            return reduce(DataFrame.union, done).drop("_parts")
-        part = F.get("_parts", F.lit(depth))
-        places = pages.groupBy("host", "template").agg((F.approx_count_distinct(part) > BRANCHES).alias("_varies"))
-        step = F.when(F.col("_varies"), "*").otherwise(part)
-        pages = pages.join(places, ["host", "template"]).select(
-            *[c for c in pages.columns if c not in ("parent", "template")], F.col("template").alias("parent"),
-            F.concat("template", F.lit("/"), step).alias("template"),
-        ).checkpoint()  # the next step reads this one several times
-
-
-def template_purity(pages: DataFrame) -> DataFrame:
-    """The smoothed share of good pages of each host's templates, from the nullable boolean column ``good``."""
-    siblings = Window.partitionBy("host", "parent")
-    alike = Window.partitionBy("host", "parent", "_alone")
-    share, others = F.try_divide("_good", "_seen"), F.col("_all_seen") - F.col("_seen")
-    pooled = F.try_divide("_all_good", "_all_seen")
-    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "_seen") + F.try_divide(F.lit(1), others)))
-    apart = F.abs(share - F.try_divide(F.col("_all_good") - F.col("_good"), others)) > SIGNIFICANT * error
-    return (
-        pages.groupBy("host", "parent", "template")
-        .agg(F.count("good").alias("_seen"), F.count_if("good").alias("_good"))
-        .withColumns({"_all_seen": F.sum("_seen").over(siblings), "_all_good": F.sum("_good").over(siblings)})
-        .withColumn("_alone", F.when(F.coalesce(apart, F.lit(False)), F.col("template")))
-        .withColumns({"_seen": F.sum("_seen").over(alike), "_good": F.sum("_good").over(alike)})
-        .select("host", "template", ((F.col("_good") + PRIOR * WEIGHT) / (F.col("_seen") + WEIGHT)).alias("purity"))
-    )
+    paths = paths.withColumns({"_row": F.monotonically_increasing_id(), "_parts": parts}).checkpoint()
+    while True:
+        places = F.transform("_parts", lambda part, i: F.struct(
+            F.xxhash64("host", F.slice("_parts", 1, i)).alias("place"), part.alias("part"), i.alias("depth")))
+        steps = paths.select("_row", "pages", F.inline(places))
+        values = steps.groupBy("place", "part").agg(F.sum("pages").alias("pages"))
+        variable = values.groupBy("place").agg(F.count("*").alias("values")).filter(F.col("values") > BRANCHES).select(
+            "place", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("spread"))
+        rare = values.filter((F.col("pages") < FREQUENT) & (F.col("part") != "*")).withColumn(
+            "spread", F.pmod(F.xxhash64("part"), F.lit(PARTS)).cast("int")).join(variable, ["place", "spread"]).select("place", "part")
+        # Only the first of a path: what stands below it has to be counted anew.
+        wild = steps.join(rare, ["place", "part"]).groupBy("_row").agg(F.min("depth").alias("_wild")).checkpoint()
+        if wild.isEmpty():
+            break
+        paths = paths.join(wild, "_row", "left").withColumn("_parts", F.transform(
+            "_parts", lambda part, i: F.when(i == F.col("_wild"), "*").otherwise(part))).drop("_wild").checkpoint()
+    above = F.slice("_parts", 1, F.greatest(F.size("_parts") - 1, F.lit(0)))
+    parent, template = (F.array_join(F.transform(own, lambda part: F.concat(F.lit("/"), part)), "") for own in (above, F.col("_parts")))
+    return paths.withColumns({"parent": parent, "template": template}).drop("_row", "_parts")
+
+
+def template_purity(paths: DataFrame) -> DataFrame:
+    """The smoothed share of good pages of each host's templates, from the numbers ``labelled`` and ``good``."""
+    branches = paths.groupBy("host", "parent", "template").agg(F.sum("labelled").alias("seen"), F.sum("good").alias("good"))
+    siblings = branches.groupBy("host", "parent").agg(F.sum("seen").alias("all_seen"), F.sum("good").alias("all_good"))
+    others = F.col("all_seen") - F.col("seen")
+    pooled = F.try_divide("all_good", "all_seen")
+    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "seen") + F.try_divide(F.lit(1), others)))
+    apart = F.abs(F.try_divide("good", "seen") - F.try_divide(F.col("all_good") - F.col("good"), others)) > SIGNIFICANT * error
+    judged = branches.join(siblings, ["host", "parent"]).withColumn("alone", F.when(F.coalesce(apart, F.lit(False)), F.col("template")).otherwise(""))
+    together = judged.groupBy("host", "parent", "alone").agg(
+        ((F.sum("good") + PRIOR * WEIGHT) / (F.sum("seen") + WEIGHT)).alias("purity"))
+    return judged.select("host", "parent", "alone", "template").join(together, ["host", "parent", "alone"]).select("host", "template", "purity")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """``allow`` or ``block`` for every row of ``pages`` (page_id, url, and good: true, false or, unlabelled, null).
 
     The longest fitting rule decides; elsewhere the page's path template does.  Addresses that are null or
-    without ``://`` have an empty host and path and share one template.
-    Returns page_id, host, path, rule, verdict, template and purity.
+    without ``://`` have an empty host and path and share one template.  Repeated rows count each time.
+    An empty table gives an empty result.  Returns page_id, host, path, rule, verdict, template and purity.
     """
     split = pages.select("page_id", "good", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    placed = path_templates(split)
+    paths = path_templates(split.groupBy("host", "path").agg(
+        F.count("*").alias("pages"), F.count("good").alias("labelled"), F.count_if("good").alias("good")))
+    judged = paths.join(template_purity(paths), ["host", "template"]).select("host", "path", "template", "purity")
     ruled = matching_rule(F.col("host"), F.col("path"), rules)
     learnt = F.when(F.col("purity") < LEAST_GOOD, "block").otherwise("allow")
-    return placed.join(template_purity(placed), ["host", "template"]).withColumn("_ruled", ruled).select(
-        "page_id", "host", "path", F.col("_ruled.rule").alias("rule"),
-        F.coalesce("_ruled.verdict", learnt).alias("verdict"), "template", "purity")
+    return split.join(judged, ["host", "path"]).withColumn("ruled", ruled).select(
+        "page_id", "host", "path", F.col("ruled.rule").alias("rule"),
+        F.coalesce("ruled.verdict", learnt).alias("verdict"), "template", "purity")
 
 
 def filter_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,21 @@ def test_branches_deep_in_a_path_are_judged_apart(spark):
     rows = [(i, f"http://a.example/2024/05/12/x/{'news' if i % 2 else 'spam'}/a/b", i % 2 == 1) for i in range(200)]
     got = judge_urls(spark.createDataFrame(rows, "page_id long, url string, good boolean"), []).collect()
     assert {r.page_id: r.verdict for r in got} == {i: "allow" if good else "block" for i, _, good in rows}
+
+
+def test_a_bad_section_among_many_is_blocked(spark):
+    rows = [(f"http://a.example/section{k}/{i}", True) for k in range(24) for i in range(30)]
+    rows += [(f"http://a.example/spam/{i}", False) for i in range(30)]
+    rows += [(f"http://a.example/user{i}", True) for i in range(60)]
+    got = judged(spark, rows)
+    assert [r.verdict == "allow" for r in got] == [good for _, good in rows]
+    assert got[0].template == "/section0/*" and got[-1].template == "/*"
+
+
+def test_long_addresses_and_repeated_rows(spark):
+    long = "http://a.example" + "/x" * 300
+    rows = [(long + "/" * n, None) for n in range(5)] + [(f"http://a.example/u/{i}/post/{i * 7}", i % 2 == 0) for i in range(50)]
+    rows += [("http://a.example/same", False)] * 40 + [("http://b.example/" + "é" * 50_000, None)]
+    got = judged(spark, rows)
+    assert {r.template for r in got} == {"/x" * 300, "/u/*/post/*", "/same", "/" + "é" * 50_000}
+    assert {r.verdict for r in got if r.template == "/same"} == {"block"}
