@@ -7,6 +7,8 @@ are single-pass aggregations with partial (map-side) combining.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -260,3 +262,28 @@ def filter_industry(df: DataFrame, codes=COMPUTING_INDUSTRIES, col: str = "indus
 def exclude_education(df: DataFrame, levels=GRADUATE_EDUCATION, col: str = "education") -> DataFrame:
     """Rows whose education is known and none of ``levels`` (exact, case-sensitive)."""
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*levels))
+
+
+def labor_market_forecast(graduation_history: DataFrame, employment_history: DataFrame, years: int = 5) -> DataFrame:
+    """Computing graduates, jobs and openings of the coming ``years``, from growth fitted to past ones.
+
+    Both inputs hold lines with the ``year`` of their file.  Growth comes from a straight line through the logarithms of
+    the years' values; it is null with fewer than two years above 0, as are the values then.
+    """
+    _, industry, education, employment = _employment_columns(F.col("value"))
+    graduates = graduation_history.groupBy("year").agg(F.count_if(counts_as_computing_graduate(split_fields("value", ","))).alias("n"))
+    jobs = employment_history.groupBy("year").agg(F.sum(contribution(industry, education, employment)).alias("n"))
+
+    def projected(by_year: DataFrame, shares: dict[str, Callable[[Column], Column]]) -> DataFrame:
+        # One row for each year of history.
+        log = F.when(F.col("n") > 0, F.ln(F.col("n").cast("double")))
+        slope = F.when(F.count(log) > 1, F.regr_slope(log, F.col("year").cast("double")))
+        fitted = by_year.agg(F.max("year").alias("last"), F.max_by("n", "year").alias("value"), (F.exp(slope) - 1).alias("growth")).filter(
+            F.col("last").isNotNull()).withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(years))))
+        value = F.col("value") * F.pow(1 + F.col("growth"), F.col("ahead"))
+        rows = F.array(*[F.struct(F.lit(name).alias("metric"), (F.col("last") + F.col("ahead")).alias("year"), "growth", share(value).alias("value"))
+                         for name, share in shares.items()])
+        return fitted.select(F.inline(rows))
+
+    return projected(graduates, {"graduates": lambda v: v}).unionByName(projected(jobs, {
+        "jobs": lambda v: v, "openings": lambda v: v * OPENINGS_RATE, "entry_openings": lambda v: v * OPENINGS_RATE * ENTRY_SHARE}))

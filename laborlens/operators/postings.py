@@ -259,6 +259,25 @@ def employer_posting_counts(postings: DataFrame) -> DataFrame:
     )
 
 
+def postings_rollup(postings: DataFrame) -> DataFrame:
+    """Rows, distinct ids and employers by state, occupation group and feed month, with every subtotal.
+
+    ``grouped_by`` names the columns that a row is grouped by.  Ids and employers are first counted as values of their
+    own, so that each one is moved once for every subtotal, however often it was captured.
+    """
+    by = ["region", "major_group", "feedMonth"]
+    values = F.array(F.struct(F.lit("id").alias("kind"), F.col("id").alias("value")), F.struct(F.lit("employer").alias("kind"), P.employer().alias("value")))
+    base = postings.select(P.region().alias("region"), P.major_group().alias("major_group"), "feedMonth", F.inline(values)).filter(
+        "value is not null").groupBy(*by, "kind", "value").agg(F.count("*").alias("n"))
+    subsets = [[c for i, c in enumerate(by) if bits >> i & 1] for bits in range(8)]
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    apart = base.groupingSets([[*map(F.col, s), F.col("kind"), F.col("value")] for s in subsets], *map(F.col, [*by, "kind", "value"])).agg(
+        F.sum("n").alias("n"), level.alias("grouped_by"))
+    return apart.groupBy("grouped_by", *by).agg(
+        F.sum(F.when(F.col("kind") == "id", F.col("n"))).alias("rows"),
+        F.count_if(F.col("kind") == "id").alias("distinct_ids"), F.count_if(F.col("kind") == "employer").alias("employers"))
+
+
 def openings_by_region(postings: DataFrame) -> DataFrame:
     """Openings of computing postings per state, each id once at its latest capture."""
     needed = postings.select("id", "capturedAt", "feedMonth", "occupationalCategory", "jobLocation", "numberOfOpenings")

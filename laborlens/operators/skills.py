@@ -58,7 +58,7 @@ def skill_posting_counts(postings: DataFrame, dictionary: DataFrame) -> DataFram
     )
 
 
-def _mentions_by_month(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
+def mentions_by_month(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Documents of each feed month mentioning each term; all of the month's documents where the term is null."""
     m = document_mentions(documents(postings, keep=("feedMonth",)), dictionary, keep=("feedMonth",), marker=True)
     return m.groupBy("feedMonth", "term").agg(F.count(F.lit(1)).alias("postings"))
@@ -66,7 +66,7 @@ def _mentions_by_month(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def skill_counts_by_month(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Documents of each feed month mentioning each term, and the month's total."""
-    return _marker_total(_mentions_by_month(postings, dictionary), "postings", "month_total", ["feedMonth"]).select(
+    return _marker_total(mentions_by_month(postings, dictionary), "postings", "month_total", ["feedMonth"]).select(
         "feedMonth", "term", "postings", "month_total", (F.col("postings") / F.col("month_total")).alias("share")
     )
 
@@ -228,7 +228,7 @@ def skill_demand_trend(postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     all_months = Window.partitionBy()  # at most one row per month and term
     month_x = F.when(F.col("term").isNull(), F.col("x"))
     monthly = (
-        _mentions_by_month(postings, dictionary)
+        mentions_by_month(postings, dictionary)
         .withColumn("_idx", P.month_index(F.col("feedMonth")))
         .withColumn("x", (F.col("_idx") - F.min("_idx").over(all_months)).cast("double"))
         .withColumn("_k", F.count(month_x).over(all_months))

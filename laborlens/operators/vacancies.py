@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions import postings as P
 from laborlens.functions.text import skills_sentence
-from laborlens.operators.postings import parse_expiry_date
+from laborlens.operators.postings import occupation_code, parse_expiry_date
+from laborlens.operators.stats import with_scalar
 
 
 def employer_repost_rate(postings: DataFrame) -> DataFrame:
@@ -81,18 +85,72 @@ def _month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def offer_periods(postings: DataFrame, *more: Column) -> DataFrame:
+    """For each id, the dates of its first and last capture (``opens``, ``last``) and its latest expiry date (``expires``)."""
+    captured = P.utc_date("capturedAt")
+    return postings.groupBy("id").agg(
+        F.min(captured).alias("opens"), F.max(captured).alias("last"),
+        F.max(parse_expiry_date(F.col("dateExpires"))).alias("expires"), *more)
+
+
+def vacancy_survival(postings: DataFrame) -> DataFrame:
+    """How long vacancies stay open, per occupation group: the Kaplan-Meier estimate.
+
+    A vacancy ends on its expiry date, if that lies between its last capture and the last capture of all.  Others are
+    known to have been open up to their last capture, or to the last of all if they expire later; they count as at
+    risk until then.  One row for each number of days after which vacancies ended.
+    """
+    codes = F.filter(F.transform(F.coalesce("occupationalCategory", F.array().cast("array<string>")), occupation_code), lambda c: c.isNotNull())
+    groups = F.array_distinct(F.flatten(F.collect_set(F.transform(codes, lambda c: F.substring(c, 1, 2)))))
+    periods = offer_periods(postings, groups.alias("groups"))
+    periods = with_scalar(periods, periods.agg(F.max("last").alias("until")), "until")
+    ended = F.coalesce((F.col("expires") >= F.col("last")) & (F.col("expires") <= F.col("until")), F.lit(False))
+    end = F.when(ended, F.col("expires")).when(F.col("expires") > F.col("until"), F.col("until")).otherwise(F.col("last"))
+    counts = (
+        periods.select(F.explode("groups").alias("major_group"), F.datediff(end, F.col("opens")).alias("days"), ended.alias("did_end"))
+        .groupBy("major_group", "days").agg(F.count("*").alias("left"), F.count_if("did_end").alias("ended"))
+    )
+    # From here on a group has at most one row for each day of the time observed.
+    by_days = Window.partitionBy("major_group").orderBy("days")
+    at_risk = F.sum("left").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    rates = counts.withColumn("at_risk", at_risk).filter("ended > 0")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return rates.select("major_group", "days", "at_risk", "ended", survival.alias("survival"))
+
+
+def month_ends(postings: DataFrame) -> list[dt.date]:
+    """The last day of every calendar month in which postings were captured, and of those between."""
+    first, last = postings.agg(*[F.last_day(P.utc_date(f("capturedAt"))) for f in (F.min, F.max)]).first()
+    days = []
+    while first and first <= last:
+        days.append(first)
+        after = first + dt.timedelta(days=1)
+        first = dt.date(after.year + after.month // 12, after.month % 12 + 1, 1) - dt.timedelta(days=1)
+    return days
+
+
+def offers_on_day(postings: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """What every posting that was open on each of these days offered then; by default on the last day of every month.
+
+    A posting is open from its first capture until its last one or its expiry date, whichever is later.  Each version
+    of an offer looks up the days that it covers, so no day's postings come together in one task.
+    """
+    days = sorted(set(month_ends(postings) if days is None else days))
+    listed = F.array(*[F.lit(day) for day in days]).cast("array<date>")
+    periods = offer_periods(postings).select("id", "opens", F.greatest("last", "expires").alias("closes"))
+    versions = posting_version_history(postings).withColumns({
+        "first": P.utc_date("valid_from"), "next": P.utc_date("valid_to")}).join(periods, "id")
+    covered = F.filter(listed, lambda day: (F.col("first") <= day) & F.coalesce(F.col("next") > day, F.lit(True))
+                       & (F.col("opens") <= day) & (F.col("closes") > day))
+    return versions.select(F.explode(covered).alias("day"), "id", "version", "skills", "min_pay", "max_pay", "pay_unit", "openings")
+
+
 def open_vacancies_by_month(postings: DataFrame) -> DataFrame:
     """Computing vacancies opened, closed and still open at the end of each calendar month.
 
     A vacancy opens with its first capture and closes on its last capture or expiry date, whichever is later.
     """
-    captured = P.utc_date("capturedAt")
-    vacancies = postings.groupBy("id").agg(
-        F.max(P.matches_occupation()).alias("computing"),
-        F.min(captured).alias("opens"),
-        F.max(captured).alias("last"),
-        F.max(parse_expiry_date(F.col("dateExpires"))).alias("expires"),
-    ).filter("computing")
+    vacancies = offer_periods(postings, F.max(P.matches_occupation()).alias("computing")).filter("computing")
 
     def event(date: Column, opened: int, closed: int, seen: int) -> Column:
         return F.struct(_month_number(date).alias("m"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"),

@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
     "parse_employment_lines": labor.parse_employment_lines,
     "employment_by_industry_education": labor.employment_by_industry_education,
     "project_jobs_by_industry": labor.project_jobs_by_industry,
+    "labor_market_forecast": labor.labor_market_forecast,
     # postings
     "computing_postings": postings.computing_postings,
     "skill_sentences": postings.skill_sentences,
@@ -60,6 +61,9 @@ JOBS: dict[str, Job] = {
     "employer_repost_rate": postings.employer_repost_rate,
     "posting_version_history": postings.posting_version_history,
     "open_vacancies_by_month": postings.open_vacancies_by_month,
+    "vacancy_survival": postings.vacancy_survival,
+    "offers_on_day": postings.offers_on_day,
+    "postings_rollup": postings.postings_rollup,
     # feeds
     "ingest_posting_feed": feeds.ingest_posting_feed,
     "feed_ingest_summary": feeds.feed_ingest_summary,
@@ -82,6 +86,9 @@ JOBS: dict[str, Job] = {
     "skill_demand_vs_supply": skills.skill_demand_vs_supply,
     "find_matching_postings": skills.find_matching_postings,
     "discover_skill_terms": skills.discover_skill_terms,
+    "frequent_skill_sets": skills.frequent_skill_sets,
+    "learning_path": skills.learning_path,
+    "skill_demand_breaks": skills.skill_demand_breaks,
     # approximate
     "approx_distinct_postings_by_month": skills.approx_distinct_postings_by_month,
     "approx_skill_posting_counts": skills.approx_skill_posting_counts,

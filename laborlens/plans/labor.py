@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlens.operators import market
-from laborlens.sources.tables import read_line_table, read_lines
+from laborlens.schema import HISTORY_SCHEMA
+from laborlens.sources.tables import read_line_table, read_lines, read_table
 
 
 def _grads(spark, tables_dir):
@@ -69,3 +70,9 @@ def employment_by_industry_education(spark: SparkSession, tables_dir: str) -> Da
 def project_jobs_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs, projected jobs and openings for every industry code."""
     return market.project_jobs_by_industry(_jobs(spark, tables_dir))
+
+
+def labor_market_forecast(spark: SparkSession, tables_dir: str, years: int = 5) -> DataFrame:
+    """Computing graduates, jobs and openings of the coming years, from growth fitted to past years."""
+    return market.labor_market_forecast(
+        read_table(spark, tables_dir, "graduation_history", HISTORY_SCHEMA), read_table(spark, tables_dir, "employment_history", HISTORY_SCHEMA), years)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlens.operators import graph, postings as ops, skills, vacancies
@@ -118,3 +121,18 @@ def posting_version_history(spark: SparkSession, tables_dir: str, out_path: str
 def open_vacancies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Computing vacancies opened, closed and open at the end of each month."""
     return vacancies.open_vacancies_by_month(read_postings(spark, tables_dir))
+
+
+def vacancy_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long vacancies stay open in each occupation group."""
+    return vacancies.vacancy_survival(read_postings(spark, tables_dir))
+
+
+def offers_on_day(spark: SparkSession, tables_dir: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """What every open posting offered on given days, by default on the last day of each month."""
+    return vacancies.offers_on_day(read_postings(spark, tables_dir), days)
+
+
+def postings_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings, distinct ids and employers by state, occupation group and month, with every subtotal."""
+    return ops.postings_rollup(read_postings(spark, tables_dir))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import approx, matching, skills as ops, tfidf
+from laborlens.operators import approx, demand, matching, skills as ops, tfidf
 from laborlens.sources.tables import read_line_table, read_occupation_programs, read_postings, read_skill_terms
 
 
@@ -158,3 +160,18 @@ def find_matching_postings(spark: SparkSession, tables_dir: str, profile: str =
 def discover_skill_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words typical of computing postings that the skill dictionary lacks."""
     return matching.discover_skill_terms(*_inputs(spark, tables_dir))
+
+
+def frequent_skill_sets(spark: SparkSession, tables_dir: str, least_share: float = 0.02, least_postings: int = 5) -> DataFrame:
+    """Three or more skills that computing postings often ask for together."""
+    return demand.frequent_skill_sets(*_inputs(spark, tables_dir), least_share, least_postings)
+
+
+def learning_path(spark: SparkSession, tables_dir: str, known: Iterable[str] = ("java", "sql"), steps: int = 10) -> DataFrame:
+    """The order in which to learn further skills so that each opens the most computing postings."""
+    return demand.learning_path(*_inputs(spark, tables_dir), known, steps)
+
+
+def skill_demand_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which demand for a skill moved to a new level, and the levels before and after."""
+    return demand.skill_demand_breaks(*_inputs(spark, tables_dir))

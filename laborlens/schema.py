@@ -73,6 +73,9 @@ FEED_LINE_SCHEMA = T.StructType([
 
 LINE_SCHEMA = T.StructType([T.StructField("value", _STR)])
 
+# Lines of past years' files.
+HISTORY_SCHEMA = "year bigint, value string"
+
 OCCUPATION_PROGRAMS_SCHEMA = "occupation_code string, program_families array<string>"
 
 SKILL_TERMS_SCHEMA = T.StructType([

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborlens.operators.tfidf import score_order
+
 
 def score_lines(ranking: DataFrame) -> DataFrame:
     """``(score,term)`` text, the score in Java's double form (1.0E-4 below 0.001)."""
@@ -18,12 +20,12 @@ def score_lines(ranking: DataFrame) -> DataFrame:
 
 
 def write_scores(ranking: DataFrame, path: str) -> None:
-    """Write a ranking as ``(score,term)`` lines, lowest score first.
+    """Write a ranking as ``(score,term)`` lines in the order of the rankings: lowest score first, ties by term.
 
     A ranking has at most one row per dictionary term, so the global sort is
     small; Spark writes sorted partitions to part files in order.
     """
-    lines = score_lines(ranking.orderBy(F.round("score", 9), "term"))
+    lines = score_lines(ranking.orderBy(*score_order()))
     lines.write.mode("errorifexists").text(path)
 
 

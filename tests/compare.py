@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("postings", "posting_feed", "graduation_lines", "employment_lines", "skill_terms", "occupation_programs")
+TABLES = ("postings", "posting_feed", "graduation_lines", "employment_lines", "skill_terms", "occupation_programs",
+          "graduation_history", "employment_history")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
