@@ -22,7 +22,7 @@ from laborlens.llm.features import split_words, word_hashes
 from laborlens.llm.texts import mix, slices, utf8
 
 #: Words in a fingerprint, and of how many neighbouring ones the least is kept.  A long text with a fifth of its words
-#: changed still has a run of four words, in which TEXT_PRINTS find one.  Names are looked up by every pair of words.
+#: changed still has a run of four words, in which TEXT_PRINTS find one.  A name is looked up by its first two words.
 TEXT_PRINTS, NAME_PRINTS = (3, 2), (2, 1)
 BAND = 8  # words by which the alignment may drift; a quarter of the template, if that is less
 COVERAGE = 0.8  # share of a template's words that must be matched
@@ -171,12 +171,12 @@ class Template:
         return cls(name, hashes.tolist(), [(int(starts[i]), int(starts[i + 1])) for i in range(1, len(pieces), 2)])
 
     def prints(self) -> dict[int, list[int]]:
-        """The places of the template's fingerprints; where it names a licence, of those in the names."""
+        """The places of the template's fingerprints; where it names a licence, the first of the first name is enough."""
         own = np.array(self.words, np.uint64)
         values, at = fingerprints(own, np.array([0, len(own)]), *(NAME_PRINTS if self.named else TEXT_PRINTS))
         out = defaultdict(list)
         for value, place in zip(values.tolist(), at.tolist(), strict=True):
-            if not self.named or any(a <= place and place + NAME_PRINTS[0] <= b for a, b in self.named):
+            if not self.named or place == self.named[0][0]:
                 out[value].append(place)
         return out
 
@@ -232,6 +232,8 @@ def licence_matches(text: Column, templates: Mapping[str, str] = TEMPLATES) -> C
                     continue  # the alignment around the last shift covers this one
                 last, low = shift, max(0, shift - band)
                 text = hashes[starts[row] + low : min(starts[row + 1], starts[row] + shift + len(notice.words) + band)].tolist()
+                if not notice.is_named_in(text):
+                    continue
                 matched, a, b = align(notice.words, text, shift - low, band)
                 if matched >= COVERAGE * len(notice.words) and notice.is_named_in(text[a:b]):
                     found[row].append((matched, i, int(starts[row]) + low + a, int(starts[row]) + low + b))
