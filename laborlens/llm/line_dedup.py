@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from laborlens.functions.text import let
 from laborlens.workspace import ensure_checkpoint_dir
 
-EDITS = 2  # characters
-LEAST_CHARS = 20  # shorter lines are compared exactly: two edits could make any other of them
+EDITS = 2  # characters, at most
+CHARS = 10  # of the shorter line for each edit
 
 
-def segment(length: Column, i: int) -> tuple[Column, Column]:
+def allowed(length: Column) -> Column:
+    """Characters that may differ: one in CHARS, and no more than EDITS."""
+    return F.least(F.floor(length / CHARS).cast("int"), F.lit(EDITS))
+
+
+def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     """Where segment ``i`` of a line of this length begins (from 1), and its length."""
-    short, longer = F.floor(length / (EDITS + 1)).cast("int"), (length % (EDITS + 1)).cast("int")
-    first_longer = F.lit(EDITS + 1) - longer  # the last segments take the remainder
+    short, longer = F.floor(length / (edits + 1)).cast("int"), (length % (edits + 1)).cast("int")
+    first_longer = F.lit(edits + 1) - longer  # the last segments take the remainder
     return short * i + F.greatest(F.lit(i) - first_longer, F.lit(0)) + 1, short + (F.lit(i) >= first_longer).cast("int")
 
 
@@ -31,18 +36,23 @@ def line_keys(line: Column, length: Column) -> Column:
     segment of another line: segment i moves by no more than the edits before it and those after it allow.
     """
 
-    def key(i: int, length: Column, move: int) -> Column:
-        start, size = segment(length, i)
-        return F.xxhash64(F.lit(i), length, F.substring(line, start + move, size))
+    def key(i: int, length: Column, move: int, edits: int) -> Column:
+        start, size = segment(length, i, edits)
+        return F.struct(F.xxhash64(F.lit(i), length, F.substring(line, start + move, size)).alias("key"),
+                        F.lit(shorter > 0 or move > 0).alias("moved"))
 
-    keys = [F.struct(key(i, length, 0).alias("key"), F.lit(False).alias("moved")) for i in range(EDITS + 1)]
+    keys = []
     for shorter in range(EDITS + 1):
-        for i in range(EDITS + 1):
-            after = EDITS - i
-            for move in range(max(-i, shorter - after), min(i, shorter + after) + 1):
-                if shorter or move > 0:  # of two lines of one length, one finds the other
-                    keys.append(F.struct(key(i, length - shorter, move).alias("key"), F.lit(True).alias("moved")))
-    return F.array(*keys)
+        other = length - shorter
+        for edits in range(max(1, shorter), EDITS + 1):
+            found = []
+            for i in range(edits + 1):
+                after = edits - i
+                for move in range(max(-i, shorter - after), min(i, shorter + after) + 1):
+                    if shorter or move >= 0:  # of two lines of one length, one finds the other
+                        found.append(key(i, other, move, edits))
+            keys.append(F.when(allowed(other) == edits, F.array(*found)).otherwise(F.array().cast("array<struct<key:bigint,moved:boolean>>")))
+    return F.concat(*keys)
 
 
 def lines_at(text: Column, places: Column) -> Column:
@@ -63,9 +73,9 @@ def first_lines(documents: DataFrame) -> DataFrame:
 
 
 def nearly_repeated_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Of those lines, by doc_id, the places of the ones with another before them within EDITS characters."""
+    """Of those lines, by doc_id, the places of the ones with another before them that differs in no more characters than allowed."""
     lines = documents.join(firsts, "doc_id").select("doc_id", lines_at(F.col("text"), F.col("places"))).withColumn(
-        "length", F.char_length("line")).filter(F.col("length") >= LEAST_CHARS)
+        "length", F.char_length("line")).filter(F.col("length") >= CHARS)
     keys = lines.select("doc_id", "place", F.inline(line_keys(F.col("line"), F.col("length"))))
 
     # Only the keys that lines share need the lines' text.
@@ -76,12 +86,12 @@ def nearly_repeated_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     shared = shared.groupBy("doc_id", "place").agg(F.collect_list(F.struct("key", "moved")).alias("keys")).filter(F.size("keys") > 0)
     wanted = shared.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     texts = documents.join(wanted, "doc_id").select("doc_id", lines_at(F.col("text"), F.col("places")))
-    found = shared.join(texts, ["doc_id", "place"]).select("doc_id", "place", "line", F.inline("keys"))
+    found = shared.join(texts, ["doc_id", "place"]).select("doc_id", "place", "line", allowed(F.char_length("line")).alias("edits"), F.inline("keys"))
 
     # A semi-join looks for one earlier line and so keeps hot keys from growing into pairs.
     x, y = found.alias("x"), found.alias("y")
     before = F.struct("y.doc_id", "y.place") < F.struct("x.doc_id", "x.place")
-    near = F.levenshtein("x.line", "y.line", EDITS) >= 0
+    near = F.levenshtein("x.line", "y.line", EDITS).between(0, F.least("x.edits", "y.edits"))
     later = x.join(y, (F.col("x.key") == F.col("y.key")) & ~(F.col("x.moved") & F.col("y.moved")) & before & near, "left_semi")
     return later.groupBy("doc_id").agg(F.collect_set("place").alias("near"))
 
@@ -89,10 +99,10 @@ def nearly_repeated_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without their repeated lines, and how many each lost (``removed_lines``) and kept (``kept_lines``).
 
-    A line goes if an equal line, or one within EDITS characters, stands before it: in a document with a
-    smaller doc_id or further up in its own.  Spaces around lines do not count.  Blank lines stay and
+    A line goes if an equal line, or one with at most one different character for every CHARS (and no more than EDITS),
+    stands before it: in a document with a smaller doc_id or further up in its own.  Spaces around lines do not count.  Blank lines stay and
     count as neither.  Null and empty texts, and documents without doc_id, stay as they are.  Rows that repeat a
-    doc_id are copies of one document and end up alike.  The two counts replace columns of the same names.
+    doc_id are copies of one document and end up alike.  An empty table stays empty.  The two counts replace columns of the same names.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     # Other columns travel in one struct, so that their names cannot clash with those used here.

@@ -183,7 +183,7 @@ def test_edit_distance_within_a_text():
 def test_lines_equal_brute_force(spark):
     rng = random.Random(2)
     letters = "abcdeé "
-    bases = ["".join(rng.choice(letters) for _ in range(rng.randrange(18, 45))).strip() for _ in range(25)]
+    bases = ["".join(rng.choice(letters) for _ in range(rng.randrange(8, 45))).strip() for _ in range(25)]
 
     def changed(line):
         own = list(line)
@@ -199,7 +199,7 @@ def test_lines_equal_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             own = line.strip(" ")
-            near = own != "" and any(own == o or min(len(own), len(o)) >= 20 and distance(own, o) <= 2 for o in seen)
+            near = own != "" and any(own == o or distance(own, o) <= min(len(own) // 10, len(o) // 10, 2) for o in seen)
             if own:
                 seen.append(own)
             if not near:
