@@ -100,11 +100,14 @@ JOBS: dict[str, Job] = {
     "cluster_postings_by_skills": models.cluster_postings_by_skills,
     "score_new_postings": models.score_new_postings,
     "predict_missing_pay": models.predict_missing_pay,
+    "forecast_openings": models.forecast_openings,
+    "suggest_employer_skills": models.suggest_employer_skills,
     # streaming
     "stream_ingest_posting_feed": streaming.stream_ingest_posting_feed,
     "stream_latest_postings": streaming.stream_latest_postings,
     "stream_late_arrivals": streaming.stream_late_arrivals,
     "stream_rank_skills": streaming.stream_rank_skills,
     "stream_weekly_skill_counts": streaming.stream_weekly_skill_counts,
+    "stream_silent_employers": streaming.stream_silent_employers,
     "stream_labor_market_report": streaming.stream_labor_market_report,
 }

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.operators import market
+from laborlens.operators import employers, market
 from laborlens.operators.postings import documents, late_postings
 from laborlens.operators.skills import document_mentions
 from laborlens.operators.tfidf import score_order, scores_from_statistics, sort_scores, term_statistics
@@ -268,6 +268,55 @@ def stream_weekly_skill_counts(spark: SparkSession, tables_dir: str, out_dir: st
     return weekly_counts_table(spark, out)
 
 
+# ---------------------------------------------------------------- silent employers
+
+def employer_runs_table(spark: SparkSession, out_dir: str, quiet_days: int, up_to_batch: int | None = None) -> DataFrame:
+    """Each employer's times of activity so far: the base snapshot merged with newer batches."""
+    base, base_batch = _latest_base(spark, out_dir)
+    rows = spark.createDataFrame([], "employer string, first timestamp, last timestamp") if base is None else base
+    updates = read_if_exists(spark, f"{out_dir}/updates")
+    if updates is not None:
+        newer = updates.filter(F.col("batch") > base_batch)
+        if up_to_batch is not None:
+            newer = newer.filter(F.col("batch") <= up_to_batch)
+        rows = rows.unionByName(newer.drop("batch"))
+    return employers.activity_runs(rows, quiet_days)
+
+
+def silent_employers_stream(postings: DataFrame, out_dir: str, quiet_days: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Report in ``changes/batch=<id>`` the silences that each batch begins, ends or undoes.
+
+    What is kept of an employer is only its times of activity, so postings may come in any order and however late.
+    Every ``compact_every`` batches those before are folded into a new base snapshot; the batch at hand never is,
+    so that it finds the same state when it is run again after a failure.
+    """
+    write_updates = _batch_writer(
+        f"{out_dir}/updates", lambda b: employers.activity_runs(employers.employer_days(b), quiet_days))
+
+    def silences(spark: SparkSession, batch_id: int) -> DataFrame:
+        return employers.employer_silences(employer_runs_table(spark, out_dir, quiet_days, batch_id), quiet_days)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            snapshot = fresh_path(f"{out_dir}/base")
+            employer_runs_table(spark, out_dir, quiet_days, batch_id - 1).write.parquet(snapshot)
+            spark.createDataFrame([(batch_id - 1, snapshot)], "batch long, path string").write.mode("append").parquet(f"{out_dir}/_bases")
+        write_updates(batch, batch_id)
+        changes = employers.silence_changes(silences(spark, batch_id - 1), silences(spark, batch_id))
+        changes.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+
+    run_until_caught_up(postings.writeStream.foreachBatch(report), f"{out_dir}/_checkpoint")
+
+
+def stream_silent_employers(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                max_files_per_trigger: int | None = None, quiet_days: int = 60) -> DataFrame:
+    """Employers without postings for more than ``quiet_days``, and when they resumed, kept from a stream."""
+    out = out_dir or job_dir(spark, "stream_silent_employers")
+    silent_employers_stream(stream_table(spark, tables_dir, "postings", POSTINGS_SCHEMA, max_files_per_trigger), out, quiet_days)
+    return employers.employer_silences(employer_runs_table(spark, out, quiet_days), quiet_days)
+
+
 # ---------------------------------------------------------------- live labor market report
 
 def labor_report_stream(graduation_lines: DataFrame, employment_lines: DataFrame, out_dir: str) -> None:
