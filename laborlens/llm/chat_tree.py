@@ -70,9 +70,11 @@ def chat_tree(conversations: DataFrame) -> DataFrame:
         .withColumn("segment", F.monotonically_increasing_id())
         .checkpoint()
     )
-    nodes = ranked.select("segment", F.posexplode("path").alias("depth", "node"))
-    owners = nodes.groupBy("node").agg(F.min("segment").alias("owner"))
-    spans = nodes.join(owners, "node").groupBy("segment", "owner").agg(F.min("depth").alias("first"), F.max("depth").alias("last"))
+    nodes = ranked.select("segment", F.shiftright("segment", 33).alias("block"), F.posexplode("path").alias("depth", "node"))
+    # A turn that very many conversations begin with is looked up once in each sorted block, so they never meet in one task.
+    owners = nodes.groupBy("node", "block").agg(F.min("segment").alias("owner")).withColumn(
+        "owner", F.min("owner").over(Window.partitionBy("node")))
+    spans = nodes.join(owners, ["node", "block"]).groupBy("segment", "owner").agg(F.min("depth").alias("first"), F.max("depth").alias("last"))
 
     own = spans.filter("segment = owner").select("segment", "first")
     new_turns = F.when(F.col("first").isNull(), F.slice("turns", 1, 0)).otherwise(
