@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "vacancy_survival": postings.vacancy_survival,
     "offers_on_day": postings.offers_on_day,
     "postings_rollup": postings.postings_rollup,
+    "match_employer_names": postings.match_employer_names,
     # feeds
     "ingest_posting_feed": feeds.ingest_posting_feed,
     "feed_ingest_summary": feeds.feed_ingest_summary,

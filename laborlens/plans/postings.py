@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import graph, postings as ops, skills, vacancies
+from laborlens.operators import employer_names, graph, postings as ops, skills, vacancies
 from laborlens.sources.sinks import write_sentences
 from laborlens.sources.tables import read_postings
 from laborlens.workspace import job_dir
@@ -136,3 +136,8 @@ def offers_on_day(spark: SparkSession, tables_dir: str, days: Sequence[dt.date]
 def postings_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings, distinct ids and employers by state, occupation group and month, with every subtotal."""
     return ops.postings_rollup(read_postings(spark, tables_dir))
+
+
+def match_employer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of an employer's name with the employer that it means."""
+    return employer_names.match_employer_names(read_postings(spark, tables_dir))
