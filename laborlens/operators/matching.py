@@ -12,6 +12,9 @@ from laborlens.operators.postings import documents
 from laborlens.operators.stats import with_scalar, with_totals
 from laborlens.operators.tfidf import SPREAD_BUCKETS, term_idf_of
 
+# Parts of the documents that look their terms' weights up apart from each other, so that no common term is one task's work.
+TERM_COPIES = 16
+
 
 def _terms(text: Column) -> Column:
     return F.filter(F.transform(tokenize(text), clean_term), lambda t: t != "")
@@ -28,9 +31,12 @@ def find_matching_postings(postings: DataFrame, profile: str, k: int = 20) -> Da
     docs = documents(postings, keep=("id",), doc_key=True).withColumn("terms", _terms(F.col("sentence")))
     idfs = term_idf_of(docs, "terms").select(F.col("token").alias("term"), "idf")
     matching = docs.filter(F.arrays_overlap("terms", _terms(F.lit(profile))))
-    cells = matching.select("doc_key", "id", F.inline(value_counts(F.col("terms"), "term", "n")))
+    # The profile's own terms stand in every matching document.  Each part of the documents gets its own copy of them.
+    part = F.pmod(F.xxhash64("doc_key"), F.lit(TERM_COPIES)).cast("int")
+    cells = matching.select("doc_key", "id", part.alias("part"), F.inline(value_counts(F.col("terms"), "term", "n")))
+    copies = idfs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TERM_COPIES - 1))))
     weight, wish = F.col("n") * F.col("idf"), F.col("wanted") * F.col("idf")
-    similar = cells.join(idfs, "term").join(wanted, "term", "left").groupBy("doc_key", "id").agg(
+    similar = cells.join(copies, ["term", "part"]).join(F.broadcast(wanted), "term", "left").groupBy("doc_key", "id").agg(
         F.sum(weight * wish).alias("dot"), F.sqrt(F.sum(weight * weight)).alias("length")
     )
     profile_length = idfs.join(wanted, "term").agg(F.sqrt(F.sum(wish * wish)).alias("l"))
