@@ -61,7 +61,7 @@ class Level:
 def words_with_language(table: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For bounded parts of a batch: languages, bytes, each word's first byte, end, text and hash, and whether the next word continues its piece.
 
-    Words of different languages have different hashes.
+    Words of different languages have different hashes, also where a word is another language's name.
     """
     at = 0
     for part in slices(table["text"]):
@@ -73,7 +73,7 @@ def words_with_language(table: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.nd
         names = langs.dictionary_encode()
         own = np.array([hash_text(name) for name in names.dictionary.to_pylist()], np.uint64)
         owner = np.repeat(np.arange(len(part)), np.diff(starts))
-        hashes = mix(word_hashes(data, first, end) + own[names.indices.to_numpy()][owner])
+        hashes = pair_hash(own[names.indices.to_numpy()][owner], word_hashes(data, first, end))
         broken = np.concatenate([[0], np.cumsum(SEPARATORS[data] & (data != 32) & (data != 9))])
         together = np.append((owner[1:] == owner[:-1]) & (broken[first[1:]] == broken[end[:-1]]), False)
         yield langs, data, first, end, owner, hashes, together

@@ -72,6 +72,12 @@ def test_phrases_equal_plain_python(spark, monkeypatch, ranked, bits):
     assert {t for c, t in got.dtypes if c not in ("lang", "phrase")} == {"bigint"}
 
 
+def test_words_that_are_names_of_languages(spark):
+    documents = [("de", "es es ja " * 9), ("es", "de no de " * 7)]
+    df = spark.createDataFrame(documents, "lang string, text string")
+    assert sorted(tuple(r) for r in collocations.phrases(df, least=5, top=60).collect()) == plain(documents, 5, 60)
+
+
 def test_scores_beyond_64_bits(spark):
     n = 4_000_000_000_000_000
     row = spark.createDataFrame([([n, n // 3], [n, n // 3], n // 3, 7 * n)], "heads array<long>, tails array<long>, n long, total long")
