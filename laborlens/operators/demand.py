@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,28 +17,85 @@ from laborlens.operators.dictionary import dictionary_terms
 from laborlens.operators.skills import mentions_by_month, tag_postings_with_skills
 from laborlens.workspace import ensure_checkpoint_dir
 
+BITS_HELD = 1 << 25  # by a task while it counts sets: 4 MB
+
+
+def number_terms(terms: list[str]):
+    """A function on batches of skill_tags: the tags as places in ``terms``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = batch["skill_tags"]
+            places = pc.index_in(tags.flatten(), value_set=pa.array(terms, tags.type.value_type))
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(tags).to_numpy())])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), places)], ["places"])
+
+    return run
+
+
+def count_sets(sets: np.ndarray):
+    """A function on batches of places: how many rows hold all places of each row of ``sets``.
+
+    Each place has one bit for every row of the batch, so a set is counted by joining the bits of its places.
+    """
+    used, columns = np.unique(sets, return_inverse=True)
+    columns = columns.reshape(sets.shape)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            places = batch["places"].flatten().to_numpy()
+            rows = pc.list_parent_indices(batch["places"]).to_numpy()
+            at = np.minimum(np.searchsorted(used, places), len(used) - 1)
+            known = used[at] == places
+            held = np.zeros((len(used), -(-len(batch) // 64) * 64), bool)
+            held[at[known], rows[known]] = True
+            bits = np.packbits(held, axis=1).view(np.uint64)
+            step = max(1, BITS_HELD // held.shape[1])
+            for start in range(0, len(sets), step):
+                part = columns[start : start + step]
+                together = bits[part[:, 0]]
+                for column in part.T[1:]:
+                    together &= bits[column]
+                counts[start : start + step] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["at", "n"])
+
+    return run
+
+
+def longer_sets(sets: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets with one place more, all of whose parts are among ``sets`` (sorted places, all of one size)."""
+    known, ends = set(sets), defaultdict(list)
+    for own in sorted(known):
+        ends[own[:-1]].append(own[-1])
+    grown = ((*start, a, b) for start, last in ends.items() for a, b in combinations(last, 2))
+    return [own for own in grown if all(part in known for part in combinations(own, len(own) - 1))]
+
 
 def frequent_skill_sets(postings: DataFrame, dictionary: DataFrame, least_share: float = 0.02, least_postings: int = 5) -> DataFrame:
     """Sets of three or more terms that at least this share and number of computing postings mention together.
 
-    Found by frequent-pattern growth, which spreads the search over the sets' last terms.  ``lift`` compares a set's
-    share with what it would be if its terms had nothing to do with each other.
+    Sets grow by one term at a time, as a set is only frequent if all its parts are.  The text is read once; each
+    further size counts its sets in one pass over the documents' term numbers.  ``lift`` compares a set's share with
+    what it would be if its terms had nothing to do with each other.
     """
-    tags = tag_postings_with_skills(postings, dictionary).select("skill_tags")
+    spark = postings.sparkSession
+    ensure_checkpoint_dir(spark)
+    terms = sorted(r.term for r in dictionary_terms(dictionary).collect())
+    tags = tag_postings_with_skills(postings, dictionary).select("skill_tags").mapInArrow(number_terms(terms), "places array<int>").checkpoint()
     total = tags.count()
     least = max(least_postings, math.ceil(least_share * total * (1 - 1e-12)))
-    # Half a posting less keeps rounding from leaving out sets that just reach the least number.
-    share = min(1.0, (least - 0.5) / total) if total else 1.0
-    sets = FPGrowth(itemsCol="skill_tags", minSupport=share).fit(tags).freqItemsets.select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("postings")).filter(F.col("postings") >= least)
-    own = sets.filter(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("term"), (F.col("postings") / total).alias("own_share"))
-    large = sets.filter(F.size("items") > 2)
-    return (
-        large.withColumn("term", F.explode("items")).join(own, "term")
-        .groupBy("items", "postings").agg(F.product("own_share").alias("expected"))
-        .select(F.array_join("items", " ").alias("skills"), F.size("items").alias("size"), "postings",
-                (F.col("postings") / total).alias("share"), (F.col("postings") / total / F.col("expected")).alias("lift"))
-    )
+    single = tags.select(F.explode("places").alias("place")).groupBy("place").count().filter(F.col("count") >= least).collect()
+    own_share = {r.place: r["count"] / total for r in single}
+    rows, sets = [], longer_sets((place,) for place in own_share)
+    while sets:
+        counted = tags.mapInArrow(count_sets(np.array(sets, np.int32)), "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
+        frequent = {sets[r.at]: r.n for r in counted.filter(F.col("n") >= least).collect()}
+        rows += [(" ".join(terms[i] for i in own), len(own), n, n / total, n / total / math.prod(own_share[i] for i in own))
+                 for own, n in frequent.items() if len(own) > 2]
+        sets = longer_sets(frequent)
+    return spark.createDataFrame(rows, "skills string, size int, postings long, share double, lift double")
 
 
 def learning_path(postings: DataFrame, dictionary: DataFrame, known: Iterable[str] = ("java", "sql"), steps: int = 10) -> DataFrame:

@@ -108,6 +108,22 @@ def test_frequent_sets_equal_search_by_size(spark, tables_root, scale):
         assert r.lift == pytest.approx(r.share / math.prod(single[t] / len(tags) for t in r.skills.split(" ")))
 
 
+def test_frequent_sets_read_the_postings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = postings(spark, *({"id": str(i), "occupationalCategory": ["15-1132.00"], "skills": ["a b", "c d" if i % 2 else "c"]} for i in range(12)))
+    terms = spark.createDataFrame([(t,) for t in "abcdx"], "term string")
+    got = demand.frequent_skill_sets(rows.mapInArrow(counted, rows.schema), terms).collect()
+    assert {(r.skills, r.size, r.postings) for r in got} == {
+        ("a b c", 3, 12), ("a b d", 3, 6), ("a c d", 3, 6), ("b c d", 3, 6), ("a b c d", 4, 6)}
+    assert read.value == 12
+
+
 def test_learning_path_equals_brute_force(spark, tables_root):
     tables = os.path.join(tables_root, "sf0.001")
     rows, terms = read_postings(spark, tables), read_skill_terms(spark, tables)
