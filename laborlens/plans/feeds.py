@@ -85,8 +85,8 @@ def _commit(spark: SparkSession, target: str, month: str, folder: str, whole: bo
     row.write.mode("append").parquet(f"{target}/_commits")
 
 
-def _committed(spark: SparkSession, target: str) -> tuple[str | None, list[str]]:
-    """The last committed month, and the folders whose latest rows are the table.
+def _committed(spark: SparkSession, target: str) -> tuple[str | None, str | None, list[str]]:
+    """The last committed month, the folder that holds the whole table, and those of the months since then.
 
     The log has a row per month, and one per run for the folder that holds the whole table as of its month.
     """
@@ -94,23 +94,27 @@ def _committed(spark: SparkSession, target: str) -> tuple[str | None, list[str]]
     commits = [] if log is None else log.orderBy("feedMonth").collect()
     whole = max((c for c in commits if c.whole), key=lambda c: c.feedMonth, default=None)
     later = [c.folder for c in commits if not c.whole and (whole is None or c.feedMonth > whole.feedMonth)]
-    return (commits[-1].feedMonth if commits else None), ([whole.folder] if whole else []) + later
+    return (commits[-1].feedMonth if commits else None), (whole.folder if whole else None), later
 
 
 def committed_table(spark: SparkSession, target: str) -> DataFrame:
     """The target table as of its last committed month."""
-    _, folders = _committed(spark, target)
-    if not folders:
+    _, whole, later = _committed(spark, target)
+    if not whole and not later:
         return spark.createDataFrame([], POSTINGS_SCHEMA)
-    return latest_per_id(spark.read.schema(POSTINGS_SCHEMA).parquet(*folders))
+    rows = spark.read.schema(POSTINGS_SCHEMA).parquet(*([whole] if whole else []), *later)
+    return latest_per_id(rows) if later else rows  # the whole table already has one row per id
 
 
 def _commit_months(postings: DataFrame, target: str) -> None:
-    """Split postings by feed month in one pass, then commit the months in order."""
+    """Split postings by feed month in one pass, then commit the months in order.
+
+    Each task writes its own file for a month, so no row is moved between workers.
+    """
     spark = postings.sparkSession
     batches = fresh_path(f"{target}/batches")
     rows = postings.select(*POSTING_COLUMNS, F.col("feedMonth").alias("batch"))
-    rows.hint("rebalance", "batch").write.partitionBy("batch").parquet(batches)
+    rows.write.partitionBy("batch").parquet(batches)
     months = spark.read.schema("batch string").parquet(batches).distinct().orderBy("batch").collect()
     for month in months:
         _commit(spark, target, month.batch, f"{batches}/batch={month.batch}", whole=False)
@@ -118,7 +122,7 @@ def _commit_months(postings: DataFrame, target: str) -> None:
 
 def merge_month(postings: DataFrame, target: str, month: str) -> bool:
     """Upsert one feed month into the target; False when it was already committed."""
-    last, _ = _committed(postings.sparkSession, target)
+    last, *_ = _committed(postings.sparkSession, target)
     if last is not None and last >= month:
         return False
     _commit_months(postings.filter(F.col("feedMonth") == month), target)
@@ -133,10 +137,10 @@ def merge_posting_feed_into(postings: DataFrame, target: str) -> DataFrame:
     goes on at the first uncommitted month.
     """
     spark = postings.sparkSession
-    last, _ = _committed(spark, target)
+    last, *_ = _committed(spark, target)
     _commit_months(postings if last is None else postings.filter(F.col("feedMonth") > last), target)
-    last, folders = _committed(spark, target)
-    if len(folders) > 1:
+    last, _, later = _committed(spark, target)
+    if later:
         snapshot = fresh_path(f"{target}/snapshots")
         committed_table(spark, target).write.parquet(snapshot)
         _commit(spark, target, last, snapshot, whole=True)

@@ -79,6 +79,16 @@ def test_merge_is_resumable_and_idempotent(spark, tables_root, scratch):
     assert {r.id: (r.capturedAt, r.feedMonth) for r in again.collect()} == expected
 
 
+def test_merged_table_is_read_without_another_merge(spark, tables_root, scratch, capsys):
+    postings = read_postings(spark, os.path.join(tables_root, "sf0.001"))
+    table = feeds.merge_posting_feed_into(postings, os.path.join(scratch, "target"))
+    capsys.readouterr()
+    table.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Exchange" not in plan
+    assert table.count() == postings.select("id").distinct().count()
+
+
 def test_history_equals_monthly_ranking(spark, tables_root, scratch):
     tables = os.path.join(tables_root, "sf0.001")
     postings, dictionary = read_postings(spark, tables), read_skill_terms(spark, tables)
