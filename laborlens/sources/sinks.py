@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.operators.tfidf import score_order
+from laborlens.workspace import job_dir
 
 
 def score_lines(ranking: DataFrame) -> DataFrame:
@@ -36,7 +37,12 @@ def sentence_lines(sentences: DataFrame) -> DataFrame:
 def write_sentences(sentences: DataFrame, path: str, num_files: int = 1) -> None:
     """Write ``[sentence]`` lines into ``num_files`` part files (one by default).
 
-    ``repartition`` (not ``coalesce``) keeps the scan and filters parallel;
-    only the final write runs in ``num_files`` tasks.
+    The lines are first written in parallel to a compressed table under the checkpoint folder, so that the few tasks
+    that write the files read little and leave the scan and filters to others.
     """
-    sentence_lines(sentences).repartition(num_files).write.mode("errorifexists").text(path)
+    spark = sentences.sparkSession
+    lines = f"{job_dir(spark, 'sentence_lines')}/lines"
+    sentence_lines(sentences).write.option("compression", "zstd").parquet(lines)
+    staged = spark.read.schema("value string").parquet(lines)
+    staged = staged.coalesce(1) if num_files == 1 else staged.repartition(num_files)
+    staged.write.mode("errorifexists").text(path)

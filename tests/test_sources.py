@@ -54,3 +54,18 @@ def test_sentences_go_to_one_file(spark, scratch):
     parts = glob.glob(os.path.join(path, "part-*"))
     assert len(parts) == 1
     assert sorted(line.rstrip("\n") for line in open(parts[0])) == sorted(f"[s{i}]" for i in range(50))
+
+
+def test_the_task_that_writes_the_sentences_reads_them_compressed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "job_dir", lambda spark, name: os.path.join(scratch, name))
+    df = spark.range(20_000).selectExpr("concat_ws(' ', 'project management and databases', id) AS sentence")
+    sinks.write_sentences(df, os.path.join(scratch, "sentences"))
+    (part,) = glob.glob(os.path.join(scratch, "sentences", "part-*"))
+    read = sum(os.path.getsize(p) for p in glob.glob(os.path.join(scratch, "sentence_lines", "lines", "part-*")))
+    assert 0 < read < os.path.getsize(part) / 3 and sum(1 for _ in open(part)) == 20_000
+
+
+def test_no_sentences_are_one_empty_file(spark, scratch):
+    path = os.path.join(scratch, "sentences")
+    sinks.write_sentences(spark.createDataFrame([], "sentence string"), path)
+    assert [os.path.getsize(p) for p in glob.glob(os.path.join(path, "part-*"))] == [0]
