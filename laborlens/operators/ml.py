@@ -23,6 +23,7 @@ from laborlens.functions.text import clean_term, tokenize, with_value_counts
 from laborlens.operators.dictionary import dictionary_terms
 from laborlens.operators.postings import documents
 from laborlens.operators.tfidf import term_idf_of
+from laborlens.workspace import ensure_checkpoint_dir
 
 # Share of distinct labelled ids used for training; the rest is held out.
 TRAIN_SHARE = 0.8
@@ -89,14 +90,17 @@ def cluster_postings_by_skills(postings: DataFrame, dictionary: DataFrame, k: in
     Each document's vector holds the counts of the dictionary terms it
     mentions (cleaned tokens), weighted by IDF and scaled to unit length, so
     clusters group postings with similar skill mixes.  Documents without any
-    dictionary term share the vector of zeros.
+    dictionary term share the vector of zeros.  The text is read once; every
+    step of the fit starts from the terms found.
     """
+    ensure_checkpoint_dir(postings.sparkSession)
     docs = documents(postings, keep=("id",), doc_key=True).withColumn(
         "_terms", F.transform(tokenize("sentence"), clean_term)
     )
     cells = docs.select("doc_key", "id", F.explode_outer("_terms").alias("term"))
     terms = dictionary_terms(dictionary).withColumn("_found", F.col("term"))
     bags = cells.join(terms, "term", "left").groupBy("doc_key", "id").agg(F.collect_list("_found").alias("skills_found"))
+    bags = bags.drop("doc_key").checkpoint()
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="skills_found", outputCol="tf", vocabSize=max(1, dictionary.count())),
         IDF(inputCol="tf", outputCol="tfidf"),

@@ -121,6 +121,20 @@ def test_clusters_group_similar_skill_profiles(sf001):
     assert ClusteringEvaluator(metricName="silhouette", distanceMeasure="cosine").evaluate(vec) > 0
 
 
+def test_clusters_read_the_postings_once(spark, sf001):
+    postings, dictionary = sf001
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = postings.mapInArrow(counted, postings.schema)
+    assert ml.cluster_postings_by_skills(rows, dictionary, k=3).count() == ops.computing_postings(postings).count()
+    assert read.value == postings.count()
+
+
 def test_preview_is_the_first_twenty_by_capture_time(sf001):
     postings, _ = sf001
     got = ops.preview_postings(postings).collect()
