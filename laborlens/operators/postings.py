postings_rollup: count distinct ids and employers without repeating them for every subtotal

Symptom: With 7.8 million postings the rollup spilled 16,051 MB from memory (1,780 MB on disk), and one task held up to 1,426 MB.
Evidence: Each id and employer was copied for all eight subtotals before it was counted: 13.7 million values became 64 million shuffled rows, and both stages that held these spilled.
Fix: Mark the first group of each value within a subtotal, with one shuffle and three sorts, then add up counts per group; only these counts are repeated for subtotals.
Effect: at 1 GB of input CPU 1086 -> 447 s, shuffle 2.47 -> 0.85 GB, spill 1.48 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 839 -> 571 MB; at 6 GB of input CPU 4723 -> 1512 s, shuffle 13.47 -> 4.77 GB, spill 8.62 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 75 -> 24 s, peak JVM execution memory of a task 1577 -> 1040 MB; with hot keys, at 1 GB of input CPU 992 -> 433 s, shuffle 2.47 -> 0.85 GB, spill 1.48 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 839 -> 571 MB.

@@ -262,20 +262,37 @@ def employer_posting_counts(postings: DataFrame) -> DataFrame:
 def postings_rollup(postings: DataFrame) -> DataFrame:
     """Rows, distinct ids and employers by state, occupation group and feed month, with every subtotal.
 
-    ``grouped_by`` names the columns that a row is grouped by.  Ids and employers are first counted as values of their
-    own, so that each one is moved once for every subtotal, however often it was captured.
+    ``grouped_by`` names the columns that a row is grouped by.  Ids and employers are first counted as values of their own.
+    Within each subtotal, a value then counts only in the first of its groups.  So its distinct values are the sum over
+    the groups, and only counts, not values, are repeated for every subtotal.
     """
     by = ["region", "major_group", "feedMonth"]
     values = F.array(F.struct(F.lit("id").alias("kind"), F.col("id").alias("value")), F.struct(F.lit("employer").alias("kind"), P.employer().alias("value")))
-    base = postings.select(P.region().alias("region"), P.major_group().alias("major_group"), "feedMonth", F.inline(values)).filter(
+    found = postings.select(P.region().alias("region"), P.major_group().alias("major_group"), "feedMonth", F.inline(values)).filter(
         "value is not null").groupBy(*by, "kind", "value").agg(F.count("*").alias("n"))
-    subsets = [[c for i, c in enumerate(by) if bits >> i & 1] for bits in range(8)]
-    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
-    apart = base.groupingSets([[*map(F.col, s), F.col("kind"), F.col("value")] for s in subsets], *map(F.col, [*by, "kind", "value"])).agg(
-        F.sum("n").alias("n"), level.alias("grouped_by"))
-    return apart.groupBy("grouped_by", *by).agg(
+
+    # In each of three orders, a value's groups by the first one and two columns stand together.
+    for one, two, three in (by, by[1:] + by[:1], by[2:] + by[:2]):
+        own = Window.partitionBy("kind", "value").orderBy(one, two, three)
+        found = found.withColumns({"start": F.row_number().over(own) == 1, "last_one": F.lag(one).over(own), "last_two": F.lag(two).over(own)})
+        new_one = F.col("start") | ~F.col("last_one").eqNullSafe(F.col(one))
+        new_two = new_one | ~F.col("last_two").eqNullSafe(F.col(two))
+        found = found.withColumns({f"first_{_grouping_number(by, [one])}": new_one, f"first_{_grouping_number(by, [one, two])}": new_two})
+    found = found.withColumns({f"first_{_grouping_number(by, [])}": F.col("start"), f"first_{_grouping_number(by, by)}": F.lit(True)})
+
+    groups = found.groupBy(*by).agg(
         F.sum(F.when(F.col("kind") == "id", F.col("n"))).alias("rows"),
-        F.count_if(F.col("kind") == "id").alias("distinct_ids"), F.count_if(F.col("kind") == "employer").alias("employers"))
+        *[F.count_if((F.col("kind") == kind) & F.col(f"first_{i}")).alias(f"{kind}_{i}") for kind in ("id", "employer") for i in range(8)])
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    ids, employers = (F.get(F.array(*[F.sum(f"{kind}_{i}") for i in range(8)]), F.grouping_id().cast("int")) for kind in ("id", "employer"))
+    return groups.cube(*by).agg(
+        level.alias("grouped_by"), F.sum("rows").alias("rows"), ids.alias("distinct_ids"), employers.alias("employers")
+    ).select("grouped_by", *by, "rows", "distinct_ids", "employers")
+
+
+def _grouping_number(by: list[str], own: list[str]) -> int:
+    """What ``grouping_id()`` returns for the subtotal by the columns ``own`` of ``by``."""
+    return sum(1 << i for i, c in enumerate(reversed(by)) if c not in own)
 
 
 def openings_by_region(postings: DataFrame) -> DataFrame:

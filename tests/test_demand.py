@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -73,6 +74,39 @@ def test_rollup_by_hand(spark):
     assert got["region", None] == (3, 2, 1)
 
 
+def test_rollup_equals_sets_of_values(spark):
+    """Made-up rows with missing places, ids and employers, and with values that come back in other groups."""
+    rng, rows = random.Random(5), []
+    for _ in range(300):
+        region, code, name = rng.choice(["TX", " tx", "CA", "", None]), rng.choice(["15-1132.00", "29-1141.00", None]), rng.choice(["X", "x ", "Y", "", None])
+        rows.append({
+            "id": rng.choice([None, *"abcdefghijklmnopqrst"]), "feedMonth": rng.choice(["2018-01", "2018-02", "2018-03"]),
+            "occupationalCategory": code and [code], "hiringOrganization": {"name": name, "sameAs": None},
+            "jobLocation": {"address": {"addressLocality": None, "addressRegion": region, "postalCode": None, "addressCountry": None}}})
+    rows.append({"feedMonth": "2018-04", "hiringOrganization": {"name": "only an employer", "sameAs": None}})
+    wanted = defaultdict(lambda: ([], set()))
+    for r in rows + rows[:40]:
+        region, codes = (r.get("jobLocation") or {"address": {"addressRegion": None}})["address"]["addressRegion"], r.get("occupationalCategory", ["15-1132.00"])
+        place = {"region": (region or "").strip().upper() or None, "major_group": codes and codes[0][:2], "feedMonth": r["feedMonth"]}
+        employer = (r["hiringOrganization"]["name"] or "").strip().lower()
+        for n in range(4):
+            for own in combinations(place, n):
+                if r.get("id") or employer:
+                    ids, employers = wanted[",".join(own), *[place[c] if c in own else None for c in place]]
+                    ids.extend([r["id"]] if r.get("id") else [])
+                    employers.update([employer] if employer else [])
+    got = postings_rollup(postings(spark, *rows, *rows[:40])).collect()
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in got} == {k: (len(ids) or None, len(set(ids)), len(employers)) for k, (ids, employers) in wanted.items()}
+    assert len(got) == len(wanted)
+    assert postings_rollup(postings(spark, *rows).limit(0)).collect() == []
+
+
+def test_rollup_repeats_no_values_for_subtotals(spark):
+    plan = postings_rollup(postings(spark, {"id": "a"}))._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert repeated and not any("value#" in line for line in repeated)
+
+
 def test_rankings_are_written_in_their_order(spark, scratch):
     rows = [(0.1 + 2e-11, "a"), (0.1 + 1e-11, "b"), (0.1, "c"), (0.1, "aa")]  # closer than nine places
     write_scores(spark.createDataFrame(rows, "score double, term string"), f"{scratch}/scores")
