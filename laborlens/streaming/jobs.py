stream_latest_postings: read the table without a second merge when one batch or snapshot holds it all

Symptom: For 780,000 postings (70 MB) the job shuffled 709 MB, ten times what it reads.
Evidence: Each batch is reduced to one row per id before it is written (365 MB), and reading the table then shuffled the same whole rows again (344 MB), although a single batch or snapshot cannot hold an id twice.
Fix: Count the batches since the last snapshot, and merge by id only where the table is spread over more than one of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 679 s, shuffle 7.13 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 3145 -> 2673 s, shuffle 42.79 -> 22.04 GB, spill 0.87 -> 0.87 GB, read 10.97 -> 10.97 GB, longest task 37 -> 62 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 750 -> 686 s, shuffle 7.12 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -102,22 +102,25 @@ def _latest_base(spark: SparkSession, out_dir: str):
 def latest_postings_table(spark: SparkSession, out_dir: str, up_to_batch: int | None = None) -> DataFrame:
     """The target table: per id the greatest (capturedAt, feedMonth) seen so far.
 
-    Reads the latest compacted base plus the update batches written after it.
+    Reads the latest compacted base plus the update batches written after it.  Each of these has
+    one row per id, so rows are only merged, and moved between workers, where there are several.
     """
     base, base_batch = _latest_base(spark, out_dir)
     updates = read_if_exists(spark, f"{out_dir}/updates")
-    parts = []
+    parts, tables = [], 0
     if updates is not None:
         newer = updates.filter(F.col("batch") > base_batch)
         if up_to_batch is not None:
             newer = newer.filter(F.col("batch") <= up_to_batch)
         parts.append(newer.drop("batch"))
+        tables += newer.select("batch").distinct().count()
     if base is not None:
         parts.append(base)
+        tables += 1
     if not parts:
         return spark.createDataFrame([], POSTINGS_SCHEMA)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_per_id(rows)
+    return latest_per_id(rows) if tables > 1 else rows
 
 
 def compact_latest(spark: SparkSession, out_dir: str, batch_id: int) -> None:

@@ -78,6 +78,31 @@ def test_latest_postings_stream(spark, postings, months, scratch):
     assert got == expected
 
 
+def test_latest_postings_are_merged_only_across_batches(spark, postings, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    nameless = postings.limit(2).withColumn("id", F.lit(None).cast("string"))
+
+    def arrive(rows, name):
+        rows.coalesce(1).write.parquet(os.path.join(src, name))
+        jobs.latest_postings_stream(_stream(spark, src, POSTINGS_SCHEMA), out, compact_every=3)
+        return jobs.latest_postings_table(spark, out)
+
+    def merged(table):
+        return "Exchange" in table._jdf.queryExecution().executedPlan().toString()
+
+    def captures(table):
+        return sorted((r.id or "", r.capturedAt, r.feedMonth) for r in table.collect())
+
+    newest = postings.agg(F.max("feedMonth")).first()[0]
+    late, first = postings.filter(F.col("feedMonth") < newest), postings.filter(F.col("feedMonth") == newest)
+    table = arrive(first.union(first).union(nameless), "a")
+    assert not merged(table) and captures(table) == captures(latest_per_id(first.union(nameless)))
+    table = arrive(late, "b")  # older records come last and must not win
+    assert merged(table) and captures(table) == captures(latest_per_id(postings.union(nameless)))
+    table = arrive(first.limit(0), "c")  # the third batch is folded with the others into one snapshot
+    assert not merged(table) and captures(table) == captures(latest_per_id(postings.union(nameless)))
+
+
 def test_late_arrivals_stream(spark, postings, months, scratch):
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     _split_by_month(postings, src, months)
